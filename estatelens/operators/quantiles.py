@@ -77,10 +77,20 @@ def exact_quantiles(df: DataFrame, column: str, probabilities: list[float],
     ``count(x <= v) >= ceil(p * n)``; ``None`` for every p when n is 0.
     """
     values = present_values(df, column)
-    n = values.count()
+    eps = 1.0 / accuracy
+    edges = []
+    for p in probabilities:
+        edges += [max(0.0, p - 2 * eps), min(1.0, p + 2 * eps)]
+    # One pass: the count and a sketch bracket around every target.
+    row = values.agg(F.count(F.lit(1)).alias("n"),
+                     F.percentile_approx("v", F.array(*[F.lit(e) for e in edges]), accuracy).alias("q")).first()
+    n = int(row["n"])
     if n == 0:
         return [None] * len(probabilities)
-    return values_at_ranks(values, n, [rank_target(p, n) for p in probabilities], accuracy, max_band_rows)
+    qs = [float(x) for x in row["q"]]
+    brackets = [(qs[2 * i], qs[2 * i + 1]) for i in range(len(probabilities))]
+    targets = [rank_target(p, n) for p in probabilities]
+    return values_at_ranks(values, n, targets, accuracy, max_band_rows, brackets)
 
 
 def interpolated_quantiles(df: DataFrame, column: str, probabilities: list[float],
@@ -101,40 +111,93 @@ def interpolated_quantiles(df: DataFrame, column: str, probabilities: list[float
     return n, out
 
 
-def values_at_ranks(values: DataFrame, n: int, targets: list[int],
-                    accuracy: int = BRACKET_ACCURACY, max_band_rows: int = MAX_BAND_ROWS) -> list[float]:
-    """The values at 1-based ``targets`` of the sorted column ``v`` of ``values`` (n rows)."""
+def values_at_ranks(values: DataFrame, n: int, targets: list[int], accuracy: int = BRACKET_ACCURACY,
+                    max_band_rows: int = MAX_BAND_ROWS,
+                    brackets: list[tuple[float | None, float | None]] | None = None) -> list[float]:
+    """The values at 1-based ``targets`` of the sorted column ``v`` of ``values`` (n rows).
+
+    ``brackets`` are sketch values around each target; they are computed when
+    not given.  When the sketch's bracket is certain to be small (about
+    ``4 n / accuracy`` rows), one ranking pass settles every target and checks
+    itself; otherwise brackets are verified and narrowed first.
+    """
     eps = 1.0 / accuracy
+    if brackets is None:
+        edges = []
+        for k in targets:
+            r = (k - 0.5) / n
+            edges += [max(0.0, r - 2 * eps), min(1.0, r + 2 * eps)]
+        qs = [float(x) for x in values.agg(
+            F.percentile_approx("v", F.array(*[F.lit(e) for e in edges]), accuracy)).first()[0]]
+        brackets = [(qs[2 * i], qs[2 * i + 1]) for i in range(len(targets))]
+    if 4 * n * eps > max_band_rows:
+        brackets = _narrow(values, n, targets, brackets, eps, accuracy, max_band_rows)
+    for _ in range(3):
+        found, missed = _rank_in_brackets(values, targets, brackets)
+        if not missed:
+            return [found[i] for i in range(len(targets))]
+        # The sketch missed a target: open that bracket on the side it missed.
+        brackets = [((None if side == "low" else lo), (None if side == "high" else hi)) if i in missed else (lo, hi)
+                    for i, ((lo, hi), side) in enumerate(zip(brackets, [missed.get(i) for i in range(len(targets))]))]
+    found, missed = _rank_in_brackets(values, targets, [(None, None)] * len(targets))
+    return [found[i] for i in range(len(targets))]
 
-    # Pass 1: a sketch bracket [q(r - 2 eps), q(r + 2 eps)] around each target's relative rank r.
-    edges = []
-    for k in targets:
-        r = (k - 0.5) / n
-        edges += [max(0.0, r - 2 * eps), min(1.0, r + 2 * eps)]
-    qs = [float(x) for x in values.agg(
-        F.percentile_approx("v", F.array(*[F.lit(e) for e in edges]), accuracy)).first()[0]]
-    brackets: list[tuple[float | None, float | None]] = [(qs[2 * i], qs[2 * i + 1]) for i in range(len(targets))]
-
-    # Pass 2 (repeated only if needed): verify each bracket holds its target
-    # rank, widen it to an open side if the sketch missed, and narrow brackets
-    # that still hold too many rows with a sketch of just their own rows.
-    settled = False
+
+def _rank_in_brackets(values: DataFrame, targets: list[int], brackets) -> tuple[dict[int, float], dict[int, str]]:
+    """One pass: rank the values inside each bracket, counting the values below it as one group.
+
+    Values below a bracket collapse into a single NULL-valued group whose count
+    is the bracket's offset, so a running sum ordered with NULL first gives
+    every in-bracket value its global rank.  Returns the found values and, for
+    brackets that did not hold their target, which side was missed.
+    """
+    tags = []
+    for i, (lo, hi) in enumerate(brackets):
+        below = F.lit(False) if lo is None else (F.col("v") < F.lit(lo))
+        inside = _in_band(lo, hi)
+        tags.append(F.when(below, F.struct(F.lit(i).alias("b"), F.lit(None).cast("double").alias("w")))
+                    .when(inside, F.struct(F.lit(i).alias("b"), F.col("v").alias("w"))))
+    tagged = values.select(F.explode(F.filter(F.array(*tags), lambda t: t.isNotNull())).alias("t"))
+    per_value = tagged.groupBy(F.col("t.b").alias("b"), F.col("t.w").alias("w")).agg(F.count(F.lit(1)).alias("c"))
+    running = Window.partitionBy("b").orderBy(F.col("w").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    k_of = F.element_at(F.array(*[F.lit(k) for k in targets]), F.col("b") + 1)
+    summary = (per_value
+               .withColumn("cum", F.sum("c").over(running))
+               .groupBy("b").agg(
+                   F.min(F.when(F.col("w").isNotNull() & (F.col("cum") >= k_of), F.col("w"))).alias("value"),
+                   F.sum(F.when(F.col("w").isNull(), F.col("c")).otherwise(0)).alias("below"),
+                   F.max("cum").alias("upto"))
+               .collect())
+    found, missed = {}, {}
+    by_bracket = {int(r["b"]): r for r in summary}
+    for i, k in enumerate(targets):
+        r = by_bracket.get(i)
+        below = int(r["below"]) if r is not None else 0
+        upto = int(r["upto"]) if r is not None else 0
+        if below >= k:
+            missed[i] = "low"
+        elif upto < k or r is None or r["value"] is None:
+            missed[i] = "high"
+        else:
+            found[i] = float(r["value"])
+    return found, missed
+
+
+def _narrow(values: DataFrame, n: int, targets: list[int], brackets, eps: float, accuracy: int,
+            max_band_rows: int):
+    """Verify brackets with counts and re-sketch those still holding too many rows (very large inputs)."""
     for _ in range(8):
         counts = _bracket_counts(values, brackets)
         fixed = []
         for (lo, hi), (below, upto), k in zip(brackets, counts, targets):
-            if lo is not None and below >= k:
-                lo = None
-            if hi is not None and upto < k:
-                hi = None
-            fixed.append((lo, hi))
+            fixed.append((None if lo is not None and below >= k else lo, None if hi is not None and upto < k else hi))
         if fixed != brackets:
             brackets = fixed
             continue
         wide = [i for i, (below, upto) in enumerate(counts) if upto - below > max_band_rows]
         if not wide:
-            settled = True
-            break
+            return brackets
         narrowed = list(brackets)
         for i in wide:
             below, upto = counts[i]
@@ -143,29 +206,7 @@ def values_at_ranks(values: DataFrame, n: int, targets: list[int],
                 "v", F.array(F.lit(max(0.0, rel - 2 * eps)), F.lit(min(1.0, rel + 2 * eps))), accuracy)).first()[0]
             narrowed[i] = (float(sub[0]), float(sub[1]))
         brackets = narrowed
-    if not settled:
-        # Fall back to fully open brackets, which always hold the target.
-        brackets = [(None, None)] * len(targets)
-        counts = [(0, n)] * len(targets)
-
-    # Pass 3: rank the distinct values inside every bracket at once.  Each
-    # bracket is small by construction, so its window partition is bounded.
-    band_tags = [
-        F.when(_in_band(*brackets[i]),
-               F.struct(F.lit(i).alias("b"), F.lit(counts[i][0]).alias("below"), F.lit(targets[i]).alias("k")))
-        for i in range(len(targets))
-    ]
-    tagged = values.select("v", F.explode(F.filter(F.array(*band_tags), lambda t: t.isNotNull())).alias("t"))
-    per_value = tagged.groupBy(F.col("t.b").alias("b"), F.col("t.below").alias("below"),
-                               F.col("t.k").alias("k"), "v").agg(F.count(F.lit(1)).alias("c"))
-    running = Window.partitionBy("b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    answers = (per_value
-               .withColumn("cum", F.col("below") + F.sum("c").over(running))
-               .where(F.col("cum") >= F.col("k"))
-               .groupBy("b").agg(F.min("v").alias("v"))
-               .collect())
-    found = {int(r["b"]): float(r["v"]) for r in answers}
-    return [found[i] for i in range(len(targets))]
+    return brackets
 
 
 def _in_band(lo: float | None, hi: float | None):

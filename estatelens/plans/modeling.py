@@ -81,13 +81,17 @@ ROUNDED_COLUMN_MEANS_SQL = TRIMMED_CTE_SQL + "\nUNION ALL\n".join(
     for c in ("acre_lot", "house_size", "price"))
 
 
-def imputed_listings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, impute.ListingImputerModel]:
-    """Trimmed listings with gaps filled and the previous-sale date dropped (lazy), plus the fitted imputer."""
-    rows = trimmed(spark, data_dir)
+def impute_trimmed(rows: DataFrame) -> tuple[DataFrame, impute.ListingImputerModel]:
+    """Fill the gaps of trimmed listings and drop the previous-sale date (lazy), plus the fitted imputer."""
     model = impute.ListingImputer(drop=["prev_sold_date"]).fit(rows)
     return model.transform(rows).select(*IMPUTED_COLUMNS), model
 
 
+def imputed_listings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, impute.ListingImputerModel]:
+    """Trimmed listings of ``data_dir`` with gaps filled, plus the fitted imputer."""
+    return impute_trimmed(trimmed(spark, data_dir))
+
+
 def impute_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the gaps of the trimmed listings and write the imputed table for feature preparation."""
     imputed, _ = imputed_listings(spark, data_dir)
@@ -348,7 +352,13 @@ class Prepared:
 
 def prepare(spark: SparkSession, data_dir: str) -> Prepared:
     """Trim, impute, encode and split the listings; write the assembled rows as a table and read it back."""
-    imputed, imputer, plan = _feature_plan(spark, data_dir)
+    return prepare_trimmed(spark, trimmed(spark, data_dir))
+
+
+def prepare_trimmed(spark: SparkSession, rows: DataFrame) -> Prepared:
+    """Impute, encode and split already trimmed listings, materialising the assembled rows."""
+    imputed, imputer = impute_trimmed(rows)
+    plan = features.fit_feature_plan(imputed)
     assembled = features.assign_split(plan.transform(imputed)).select("listing_id", "features", "label",
                                                                       "split", "fold")
     path = f"{run_dir(spark, 'model-rows')}/table"
@@ -434,7 +444,11 @@ def tuned_linear_price_model_metrics(spark: SparkSession, data_dir: str) -> Data
 
 def price_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four price models fitted on one split and ranked by held-out RMSE."""
-    prep = prepare(spark, data_dir)
+    return leaderboard(prepare(spark, data_dir))
+
+
+def leaderboard(prep: Prepared) -> DataFrame:
+    """Fit the four models on the prepared training rows and rank them on the held-out rows."""
     rows = [
         _metrics_row("linear", prep.train, fit_linear(prep).transform(prep.test)),
         _tuned_row(prep).select(*MODEL_METRIC_SCHEMA),
