@@ -25,7 +25,7 @@ from estatelens.sources.tables import LISTING_COLUMNS, ROW_IMAGE_COLUMNS
 DEFAULT_BUCKETS = 32
 
 
-def dedupe_changes(changes: DataFrame) -> DataFrame:
+def dedupe_changes(changes: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``change_id``: the earliest-received copy, ``first_received_at`` and ``n_copies``.
 
     Copies are expected to agree; when a redelivered copy differs (a gap
@@ -33,9 +33,10 @@ def dedupe_changes(changes: DataFrame) -> DataFrame:
     what a consumer reading the feed in arrival order would have applied.
     Rows equal in (change_id, received_at) are exact copies, so the choice is
     deterministic.  One aggregate keyed by change_id, partially combined
-    before the shuffle.
+    before the shuffle.  ``columns`` limits the carried values to what the
+    caller needs, so the scan reads only those.
     """
-    values = [c for c in ["listing_id", "op", "changed_at", *ROW_IMAGE_COLUMNS]]
+    values = [c for c in ["listing_id", "op", "changed_at", *ROW_IMAGE_COLUMNS] if columns is None or c in columns]
     first = F.min_by(F.struct(*[F.col(c) for c in values]), F.col("received_at"))
     return (changes.groupBy("change_id")
             .agg(first.alias("_first"), F.min("received_at").alias("first_received_at"),
@@ -119,9 +120,13 @@ class CurrentListings:
         """Apply a batch of changes (copies allowed, any order); returns the number of buckets rewritten."""
         decided = (deciding_changes(dedupe_changes(changes))
                    .withColumn("bucket", bucket_of(F.col("listing_id"), self.buckets)))
-        touched = decided.select("bucket").distinct()
-        # Only the touched buckets are read (dynamic partition pruning on the semi-join).
-        current = self.table().join(touched, "bucket", "left_semi")
+        # At most ``buckets`` small integers: which buckets this batch touches.  As a literal list they
+        # prune the table scan to those bucket folders.
+        touched = [r[0] for r in changes.select(bucket_of(F.col("listing_id"), self.buckets).alias("b"))
+                   .distinct().collect()]
+        if not touched:
+            return 0
+        current = self.table().where(F.col("bucket").isin(touched))
         c, d = current.alias("c"), decided.alias("d")
         joined = c.join(d, on=[F.col("c.listing_id") == F.col("d.listing_id")], how="full_outer")
         incoming = F.struct(F.col("d.changed_at"), F.col("d.change_id"), arrival_rank(F.col("d.first_received_at")))
@@ -144,10 +149,9 @@ class CurrentListings:
         rewritten = joined.select(*cols)
         # Cut the lineage back to the files being replaced, in the shared checkpoint folder.
         staged = rewritten.repartition("bucket").checkpoint(eager=True)
-        n_buckets = staged.select("bucket").distinct().count()
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.path))
-        return n_buckets
+        return len(touched)
 
 
 def apply_changes(spark: SparkSession, snapshot: DataFrame, changes: DataFrame, path: str,

@@ -70,7 +70,7 @@ APPLY_LISTING_CHANGES_SQL = APPLIED_CTE_SQL + f"SELECT {', '.join(CURRENT_COLUMN
 
 def late_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per calendar day of the change: changes, changes over a day late, the longest delay, redeliveries."""
-    distinct = ops.dedupe_changes(listing_changes(spark, data_dir))
+    distinct = ops.dedupe_changes(listing_changes(spark, data_dir), ["changed_at"])
     late = F.col("first_received_at") > F.col("changed_at") + F.expr("INTERVAL 24 HOURS")
     return (distinct.groupBy(F.to_date("changed_at").alias("change_date")).agg(
         F.count(F.lit(1)).alias("n_changes"),
@@ -89,14 +89,15 @@ FROM distinct_changes GROUP BY change_date
 """
 
 
-def _ordered_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct upserts (earliest-received copy of each change)."""
-    return ops.dedupe_changes(listing_changes(spark, data_dir)).where(F.col("op") == "upsert")
+def _ordered_upserts(spark: SparkSession, data_dir: str, value: str) -> DataFrame:
+    """Distinct upserts (earliest-received copy of each change) with one attribute of the row image."""
+    columns = ["listing_id", "op", "changed_at", value]
+    return ops.dedupe_changes(listing_changes(spark, data_dir), columns).where(F.col("op") == "upsert")
 
 
 def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listing, how its asking price moved over its upserts (ordered by change time, then id)."""
-    rows = _ordered_upserts(spark, data_dir).where(is_present("price"))
+    rows = _ordered_upserts(spark, data_dir, "price").where(is_present("price"))
     order = Window.partitionBy("listing_id").orderBy("changed_at", "change_id")
     moved = rows.withColumn("_prev", F.lag("price").over(order))
     first = F.min_by(F.col("price"), ops.change_order())
@@ -131,7 +132,7 @@ FROM g
 
 def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of consecutive status changes (from, to) across each listing's upserts."""
-    rows = _ordered_upserts(spark, data_dir)
+    rows = _ordered_upserts(spark, data_dir, "status")
     order = Window.partitionBy("listing_id").orderBy("changed_at", "change_id")
     steps = (rows.select("listing_id", F.lag("status").over(order).alias("from_status"),
                          F.col("status").alias("to_status"),
