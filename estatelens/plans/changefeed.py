@@ -168,3 +168,47 @@ SELECT CAST(row_number() OVER (ORDER BY median_price DESC, state ASC NULLS FIRST
        state, median_price, n_rows
 FROM m
 """
+
+
+def listing_price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity intervals of each listing's row images: one row per distinct upsert.
+
+    An upsert is valid from its ``changed_at`` until the listing's next change
+    (upsert or delete, ordered by change time then id); the last one is
+    current (``valid_to`` NULL).  Lets analysts look up any listing's price
+    and status as of a point in time.
+    """
+    distinct = ops.dedupe_changes(listing_changes(spark, data_dir), ["listing_id", "op", "changed_at", "status", "price"])
+    order = Window.partitionBy("listing_id").orderBy("changed_at", "change_id")
+    with_next = distinct.withColumn("valid_to", F.lead("changed_at").over(order))
+    return with_next.where(F.col("op") == "upsert").select(
+        "listing_id", "change_id", F.col("changed_at").alias("valid_from"), "valid_to", "status", "price",
+        F.col("valid_to").isNull().alias("is_current"))
+
+
+LISTING_PRICE_INTERVALS_SQL = DISTINCT_CHANGES_CTE_SQL + """
+, w AS (SELECT *, lead(changed_at) OVER (PARTITION BY listing_id ORDER BY changed_at, change_id) AS valid_to
+        FROM distinct_changes)
+SELECT listing_id, change_id, changed_at AS valid_from, valid_to, status, price, valid_to IS NULL AS is_current
+FROM w WHERE op = 'upsert'
+"""
+
+
+def price_drop_alerts(spark: SparkSession, data_dir: str, min_drop_pct: float = 10.0) -> DataFrame:
+    """Upserts whose asking price fell at least ``min_drop_pct`` percent below the listing's previous price."""
+    rows = _ordered_upserts(spark, data_dir, "price").where(is_present("price"))
+    order = Window.partitionBy("listing_id").orderBy("changed_at", "change_id")
+    steps = rows.select("listing_id", "change_id", "changed_at", F.lag("price").over(order).alias("previous_price"),
+                        "price")
+    drop = 100 * (F.col("previous_price") - F.col("price")) / F.col("previous_price")
+    return (steps.where(F.col("previous_price") > 0).withColumn("drop_pct", drop)
+            .where(F.col("drop_pct") >= min_drop_pct))
+
+
+PRICE_DROP_ALERTS_SQL = DISTINCT_CHANGES_CTE_SQL + """
+, s AS (SELECT listing_id, change_id, changed_at,
+               lag(price) OVER (PARTITION BY listing_id ORDER BY changed_at, change_id) AS previous_price, price
+        FROM distinct_changes WHERE op = 'upsert' AND price IS NOT NULL AND NOT isnan(price)),
+d AS (SELECT *, 100 * (previous_price - price) / previous_price AS drop_pct FROM s WHERE previous_price > 0)
+SELECT * FROM d WHERE drop_pct >= 10.0
+"""

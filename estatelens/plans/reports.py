@@ -460,3 +460,29 @@ SELECT count(*) AS n,
             THEN corr(price, house_size) END AS correlation
 FROM r
 """
+
+
+def broker_listing_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brokerage: rows, distinct listings and how often price and floor area are missing or junk.
+
+    Junk prices are 0 and 1, placeholders some brokers type instead of leaving the field empty.
+    """
+    rows = listings(spark, data_dir)
+    missing_price = F.col("price").isNull() | F.isnan("price")
+    missing_size = F.col("house_size").isNull() | F.isnan("house_size")
+    return rows.groupBy("broker_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.countDistinct("listing_id").alias("n_listings"),
+        F.count(F.when(missing_price, 1)).alias("n_missing_price"),
+        F.count(F.when(F.col("price").isin(0.0, 1.0), 1)).alias("n_junk_price"),
+        F.count(F.when(missing_size, 1)).alias("n_missing_house_size"),
+        (F.count(F.when(missing_price, 1)) / F.count(F.lit(1))).alias("missing_price_rate"))
+
+
+BROKER_LISTING_QUALITY_SQL = """
+SELECT broker_id, count(*) AS n_rows, count(DISTINCT listing_id) AS n_listings,
+       count(*) FILTER (WHERE price IS NULL OR isnan(price)) AS n_missing_price,
+       count(*) FILTER (WHERE price IN (0.0, 1.0)) AS n_junk_price,
+       count(*) FILTER (WHERE house_size IS NULL OR isnan(house_size)) AS n_missing_house_size,
+       count(*) FILTER (WHERE price IS NULL OR isnan(price)) / count(*) AS missing_price_rate
+FROM listings GROUP BY broker_id
+"""

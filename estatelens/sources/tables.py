@@ -7,6 +7,8 @@ column pruning and predicate pushdown available to every job.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -59,6 +61,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read one table of a data set folder as a stream of its files.
+
+    A table stored as a folder of part files is streamed directly; a table
+    stored as one local file is streamed from its folder with a name filter.
+    """
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    local = path.removeprefix("file:") if "://" not in path or path.startswith("file:") else None
+    if local is not None and os.path.isfile(local):
+        return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data set folder."""
     return spark.read.parquet(table_path(data_dir, name))

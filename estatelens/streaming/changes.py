@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from estatelens.functions.missing import is_present
 from estatelens.operators import changes as ops
 from estatelens.session import run_dir
-from estatelens.sources.tables import CHANGE_SCHEMA, listings
+from estatelens.sources.tables import CHANGE_SCHEMA, listings, stream_table
 
 # Days after the end of a change's day during which it still counts in the daily activity.
 ALLOWANCE_DAYS = 2
@@ -36,10 +36,7 @@ REDELIVERY_HORIZON = "7 days"
 
 def change_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The ``listing_changes`` table of ``data_dir`` read as a stream of its files."""
-    reader = spark.readStream.schema(CHANGE_SCHEMA).option("pathGlobFilter", "listing_changes.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir.rstrip("/"))
+    return stream_table(spark, data_dir, "listing_changes", CHANGE_SCHEMA, max_files_per_trigger)
 
 
 def _run_to_end(writer, available_now: bool = True):

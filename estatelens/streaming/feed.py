@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 from estatelens.plans.ingest import INGESTED_COLUMNS, QUARANTINE_COLUMNS
 from estatelens.session import run_dir
 from estatelens.sources.feed import parse_feed_lines
-from estatelens.sources.tables import FEED_SCHEMA
+from estatelens.sources.tables import FEED_SCHEMA, stream_table
 from estatelens.streaming.changes import _run_to_end, read_if_exists
 
 
 def feed_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``listing_files`` table of ``data_dir`` (lines of whole files) read as a stream."""
-    return (spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", "listing_files.parquet")
-            .parquet(data_dir.rstrip("/")))
+    return stream_table(spark, data_dir, "listing_files", FEED_SCHEMA)
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, work: str) -> None:

@@ -16,6 +16,8 @@ CHECKED = [
     (changefeed.price_change_history, changefeed.PRICE_CHANGE_HISTORY_SQL),
     (changefeed.status_transition_counts, changefeed.STATUS_TRANSITION_COUNTS_SQL),
     (changefeed.rank_states_after_changes, changefeed.RANK_STATES_AFTER_CHANGES_SQL),
+    (changefeed.listing_price_intervals, changefeed.LISTING_PRICE_INTERVALS_SQL),
+    (changefeed.price_drop_alerts, changefeed.PRICE_DROP_ALERTS_SQL),
 ]
 
 

@@ -28,6 +28,7 @@ CHECKED = [
     (reports.median_price_per_sqft_by_state, reports.MEDIAN_PRICE_PER_SQFT_BY_STATE_SQL),
     (reports.median_price_by_status, reports.MEDIAN_PRICE_BY_STATUS_SQL),
     (reports.house_size_price_line, reports.HOUSE_SIZE_PRICE_LINE_SQL),
+    (reports.broker_listing_quality, reports.BROKER_LISTING_QUALITY_SQL),
 ]
 
 
