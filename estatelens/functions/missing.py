@@ -1,8 +1,7 @@
 """Missing-value predicates.
 
-The listing data has both SQL NULLs and floating NaNs.  Profiles that follow
-the original null count treat only NULL as missing; statistics and fills treat
-both as missing.
+The listing data has both SQL NULLs and floating NaNs.  The raw null profile
+counts the two apart; statistics, fills and trimming treat both as missing.
 """
 
 from __future__ import annotations

@@ -2,8 +2,7 @@
 
 :class:`ListingImputer` is an ``pyspark.ml`` Estimator whose fitted
 :class:`ListingImputerModel` fills gaps with per-column constants, so it can
-sit in a ``Pipeline`` ahead of the encoders.  Three strategies are supported,
-matching the original analysis:
+sit in a ``Pipeline`` ahead of the encoders.  Three strategies are supported:
 
 * ``median`` - the lower median, the smallest present value with at least
   half of the present values at or below it (an observed value);
@@ -25,7 +24,7 @@ from pyspark.sql import types as T
 from estatelens.functions.missing import is_floating, is_present
 from estatelens.operators import profile, quantiles
 
-# The original analysis fills these listing columns, each with its own strategy.
+# Fill strategy of each listing column that the price models need complete.
 LISTING_FILL_STRATEGIES = {
     "bed": "median",
     "bath": "median",

@@ -223,7 +223,7 @@ def exact_quantile(df: DataFrame, column: str, p: float) -> float | None:
 
 
 def priced(listings: DataFrame, price: str = "price") -> DataFrame:
-    """Rows whose target price is neither NULL nor NaN (the original's ``na.drop``)."""
+    """Rows whose target price is neither NULL nor NaN."""
     return listings.where(is_present(price))
 
 

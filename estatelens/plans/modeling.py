@@ -59,7 +59,7 @@ IMPUTATION_FILL_VALUES_SQL = FILL_VALUES_CTE_SQL + "SELECT column_name, number_v
 
 
 def approx_bed_bath_medians(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Sketch medians of bedrooms and bathrooms, as the original fills use (accuracy 10,000)."""
+    """Sketch medians of bedrooms and bathrooms (accuracy 10,000), the cheap form of the bed and bath fills."""
     rows = trimmed(spark, data_dir)
     aggs = []
     for c in ("bed", "bath"):
@@ -402,7 +402,7 @@ def random_forest_price_model_metrics(spark: SparkSession, data_dir: str) -> Dat
 
 
 def gradient_boosted_price_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted trees with the original default settings: held-out metrics."""
+    """Boosted trees with MLlib's default settings (20 rounds, depth 5, step 0.1): held-out metrics."""
     prep = prepare(spark, data_dir)
     return _metrics_row("gradient_boosting", prep.train, fit_boosting(prep).transform(prep.test))
 

@@ -4,7 +4,7 @@ Each public function is one named job: it takes the session and the folder
 holding the tables and returns a DataFrame.  "Trimmed" listings are the rows
 whose price is present and strictly below the exact 0.9 price quantile (the
 smallest price with at least 90% of priced rows at or below it); the
-original analysis publishes its segment charts over that population.
+segment reports describe that population, the market without its top tenth.
 
 Constants ending in ``_SQL`` state what a job returns in plain SQL over the
 tables ``listings`` and ``states``; the test-suite runs them in DuckDB and
@@ -25,7 +25,7 @@ from estatelens.sources.tables import LISTING_COLUMNS, NUMERIC_ATTRIBUTES, listi
 
 TRIM_PROBABILITY = 0.9
 QUANTILE_PROBABILITIES = [0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99]
-# Columns correlated by the original heat map, in its order.
+# Numeric attributes correlated with price, in report order.
 CORRELATED_COLUMNS = ["bed", "bath", "acre_lot", "zip_code", "house_size", "price"]
 # Columns whose gaps are profiled per state.
 PROFILED_COLUMNS = ["broker_id", "status", "price", "bed", "bath", "acre_lot", "city", "zip_code",

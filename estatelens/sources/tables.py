@@ -53,7 +53,7 @@ FEED_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
-# Numeric attributes the original analysis profiles and correlates.
+# Numeric listing attributes that the profiles summarise.
 NUMERIC_ATTRIBUTES = ["price", "bed", "bath", "acre_lot", "zip_code", "house_size"]
 
 

@@ -1,4 +1,4 @@
-"""Helpers shared by the tests: DuckDB reference runs and row comparison."""
+"""Helpers shared by the tests: DuckDB runs of the SQL statements and row comparison."""
 
 from __future__ import annotations
 
