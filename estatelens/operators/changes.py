@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from estatelens.session import ensure_local_folder
 from estatelens.sources.tables import LISTING_COLUMNS, ROW_IMAGE_COLUMNS
 
-DEFAULT_BUCKETS = 32
+# Bucket sizing: about this many listings per bucket, as a power of two within the bounds.
+ROWS_PER_BUCKET = 250_000
+MIN_BUCKETS, MAX_BUCKETS = 4, 8192
 
 
 def dedupe_changes(changes: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -74,26 +76,43 @@ def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-STATE_COLUMNS = [*LISTING_COLUMNS, "last_changed_at", "last_change_id", "last_received_at", "deleted"]
+def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Power-of-two bucket count giving about ``rows_per_bucket`` listings per bucket."""
+    wanted = max(1, -(-rows // rows_per_bucket))
+    return min(MAX_BUCKETS, max(MIN_BUCKETS, 1 << (wanted - 1).bit_length()))
+
+
+STATE_COLUMNS = [*LISTING_COLUMNS, "last_changed_at", "last_change_id", "last_received_at", "deleted", "n_buckets"]
 
 
 class CurrentListings:
     """The current listings as a bucketed Parquet table that change batches are merged into."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        """``buckets`` is fixed when the table is initialised; an existing table keeps its own."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.buckets = buckets
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "CurrentListings":
+        """An existing table, with the bucket count it was written with."""
+        table = cls(spark, path)
+        table.buckets = int(table.table().select("n_buckets").first()[0])
+        return table
+
     # -- creation ---------------------------------------------------------------
     def initialize(self, snapshot: DataFrame) -> "CurrentListings":
         """Write the snapshot (one row per listing) as the starting table."""
+        if self.buckets is None:
+            # The row count of a Parquet scan comes from file footers, not a full read.
+            self.buckets = bucket_count(snapshot.count())
         rows = (snapshot.dropDuplicates(["listing_id"])
                 .select(*LISTING_COLUMNS,
                         F.lit(None).cast("timestamp_ntz").alias("last_changed_at"),
                         F.lit(None).cast("bigint").alias("last_change_id"),
                         F.lit(None).cast("timestamp_ntz").alias("last_received_at"),
-                        F.lit(False).alias("deleted"))
+                        F.lit(False).alias("deleted"), F.lit(self.buckets).alias("n_buckets"))
                 .withColumn("bucket", bucket_of(F.col("listing_id"), self.buckets)))
         ensure_local_folder(self.path)
         rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(self.path)
@@ -145,6 +164,7 @@ class CurrentListings:
                  F.when(newer, F.col("d.first_received_at")).otherwise(F.col("c.last_received_at"))
                  .alias("last_received_at"),
                  F.when(newer, is_delete).otherwise(F.col("c.deleted")).alias("deleted"),
+                 F.lit(self.buckets).alias("n_buckets"),
                  F.coalesce(F.col("d.bucket"), F.col("c.bucket")).alias("bucket")]
         rewritten = joined.select(*cols)
         # Cut the lineage back to the files being replaced, in the shared checkpoint folder.
@@ -155,7 +175,7 @@ class CurrentListings:
 
 
 def apply_changes(spark: SparkSession, snapshot: DataFrame, changes: DataFrame, path: str,
-                  buckets: int = DEFAULT_BUCKETS) -> CurrentListings:
+                  buckets: int | None = None) -> CurrentListings:
     """Start a current-listings table at ``path`` from ``snapshot`` and merge ``changes`` into it."""
     table = CurrentListings(spark, path, buckets).initialize(snapshot)
     table.merge(changes)

@@ -39,7 +39,7 @@ WITH distinct_changes AS (
 DEDUPE_LISTING_CHANGES_SQL = DISTINCT_CHANGES_CTE_SQL + f"SELECT {', '.join(DEDUPED_COLUMNS)} FROM distinct_changes"
 
 
-def current_listings(spark: SparkSession, data_dir: str, buckets: int = ops.DEFAULT_BUCKETS) -> ops.CurrentListings:
+def current_listings(spark: SparkSession, data_dir: str, buckets: int | None = None) -> ops.CurrentListings:
     """A fresh current-listings table: the snapshot with the whole change feed merged in."""
     path = f"{run_dir(spark, 'current-listings')}/table"
     return ops.apply_changes(spark, listings(spark, data_dir), listing_changes(spark, data_dir), path, buckets)

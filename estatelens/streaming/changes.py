@@ -9,7 +9,7 @@ effect, which together gives exactly-once results across stops and restarts.
   current-listings table (idempotent and order-free, see
   :class:`estatelens.operators.changes.CurrentListings`).
 * :func:`run_daily_change_activity` keeps a durable table of first arrivals,
-  partitioned by the day of the change; a batch only reads the days it
+  partitioned by the month of the change; a batch only reads the months it
   touches, and a day's on-time counts stop changing once its two-day
   allowance has passed.
 * :func:`run_change_price_quantile` de-duplicates redeliveries within a
@@ -78,24 +78,27 @@ def _first_arrivals(batch: DataFrame) -> DataFrame:
     return (batch.groupBy("change_id")
             .agg(first.alias("f"), F.min("received_at").alias("first_received_at"))
             .select("change_id", "f.listing_id", "f.op", "f.changed_at", "first_received_at")
-            .withColumn("change_date", F.to_date("changed_at")))
+            .withColumn("change_date", F.to_date("changed_at"))
+            .withColumn("change_month", F.trunc("change_date", "month")))
 
 
 def record_first_arrivals(batch: DataFrame, batch_id: int, path: str) -> None:
     """Append the batch's changes not seen in earlier batches to the first-arrival table at ``path``.
 
-    Output of batch N goes to ``batch=N`` and is overwritten if the batch is
-    replayed; earlier arrivals are looked up only in the days the batch touches.
+    Output of batch N goes to ``batch=N``, partitioned by month of the change,
+    and is overwritten if the batch is replayed; earlier arrivals are looked up
+    only in the months the batch touches (a literal list of at most a few
+    months, pruning the scan to those folders).
     """
     spark = batch.sparkSession
     firsts = _first_arrivals(batch)
-    days = [r[0] for r in firsts.select("change_date").distinct().collect()]
+    months = [r[0] for r in firsts.select("change_month").distinct().collect()]
     prior = read_if_exists(spark, path)
     if prior is not None:
-        known = prior.where((F.col("batch") < batch_id) & F.col("change_date").isin(days)).select(
-            "change_date", "change_id")
-        firsts = firsts.join(known, ["change_date", "change_id"], "left_anti")
-    firsts.write.mode("overwrite").partitionBy("change_date").parquet(f"{path}/batch={batch_id}")
+        known = prior.where((F.col("batch") < batch_id) & F.col("change_month").isin(months)).select(
+            "change_month", "change_id")
+        firsts = firsts.join(known, ["change_month", "change_id"], "left_anti")
+    firsts.write.mode("overwrite").partitionBy("change_month").parquet(f"{path}/batch={batch_id}")
 
 
 def daily_activity(first_arrivals: DataFrame, allowance_days: int = ALLOWANCE_DAYS) -> DataFrame:

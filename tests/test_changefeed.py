@@ -48,3 +48,15 @@ def test_merge_is_idempotent_and_order_free(spark, odd):
     for chunk in chunks + chunks[:1]:
         table2.merge(feed.where(F.to_date("received_at").isin(chunk)))
     assert_same_rows(*_rows(table2.listings()), *expected)
+
+
+def test_bucket_count_scales_and_reopens(spark, sf0001):
+    assert ops.bucket_count(0) == ops.MIN_BUCKETS
+    assert ops.bucket_count(3_000_000) == 16
+    assert ops.bucket_count(10 ** 13) == ops.MAX_BUCKETS
+    path = f"{run_dir(spark, 'reopen')}/t"
+    first = ops.CurrentListings(spark, path, buckets=16).initialize(listings(spark, sf0001))
+    again = ops.CurrentListings.open(spark, path)
+    assert again.buckets == first.buckets == 16
+    again.merge(listing_changes(spark, sf0001))
+    assert again.table().select("bucket").distinct().count() <= 16
