@@ -97,12 +97,25 @@ def interpolated_quantiles(df: DataFrame, column: str, probabilities: list[float
                            accuracy: int = BRACKET_ACCURACY) -> tuple[int, list[float | None]]:
     """Linear-interpolation quantiles (position ``(n - 1) p`` of the sorted values), and n."""
     values = present_values(df, column)
-    n = values.count()
+    eps = 1.0 / accuracy
+    edges = []
+    for p in probabilities:
+        edges += [max(0.0, p - 2 * eps), min(1.0, p + 2 * eps)]
+    # One pass: the count and a sketch bracket around each position.
+    row = values.agg(F.count(F.lit(1)).alias("n"),
+                     F.percentile_approx("v", F.array(*[F.lit(e) for e in edges]), accuracy).alias("q")).first()
+    n = int(row["n"])
     if n == 0:
         return 0, [None] * len(probabilities)
+    qs = [float(x) for x in row["q"]]
     positions = [Fraction(str(p)) * (n - 1) for p in probabilities]
-    ranks = sorted({math.floor(x) + 1 for x in positions} | {math.ceil(x) + 1 for x in positions})
-    found = dict(zip(ranks, values_at_ranks(values, n, ranks, accuracy)))
+    # Both neighbours of a position share its probability's bracket.
+    ranks, brackets = [], []
+    for i, x in enumerate(positions):
+        for r in {math.floor(x) + 1, math.ceil(x) + 1}:
+            ranks.append(r)
+            brackets.append((qs[2 * i], qs[2 * i + 1]))
+    found = dict(zip(ranks, values_at_ranks(values, n, ranks, accuracy, brackets=brackets)))
     out = []
     for x in positions:
         lo, hi = found[math.floor(x) + 1], found[math.ceil(x) + 1]

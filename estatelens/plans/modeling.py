@@ -363,7 +363,11 @@ def prepare_trimmed(spark: SparkSession, rows: DataFrame) -> Prepared:
                                                                       "split", "fold")
     path = f"{run_dir(spark, 'model-rows')}/table"
     parallelism = spark.sparkContext.defaultParallelism
-    assembled.repartition(parallelism).write.parquet(path)
+    if assembled.rdd.getNumPartitions() < parallelism:
+        # Small inputs arrive in few splits; spread them so every core trains.  Large inputs
+        # already have at least as many splits and are written as they are read.
+        assembled = assembled.repartition(parallelism)
+    assembled.write.parquet(path)
     return Prepared(spark.read.parquet(path), plan, imputer.fills)
 
 
