@@ -107,3 +107,20 @@ def test_feed_stream_survives_restart(spark, sf0001, tmp_path):
     feed_streams.run_feed_ingest(stream(), work)
     got = feed_streams.ingested_listings(spark, work)
     assert_matches_sql(got, sf0001, ingest.INGEST_LISTING_FILES_SQL)
+
+
+def test_quantile_stream_ignores_copies_across_batches(spark, sf001, tmp_path):
+    staged = _stage_changes(spark, sf001, str(tmp_path / "staged"), 4)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    # Redeliver the first delivery again as a later file: every change in it arrives twice.
+    os.rename(staged[0], inbox / "part-000")
+    spark.read.parquet(str(inbox / "part-000")).write.parquet(str(inbox / "part-999"))
+    for path in staged[1:]:
+        os.rename(path, inbox / os.path.basename(path))
+    work = run_dir(spark, "quantile-copies")
+    path = streams.run_change_price_quantile(_staged_stream(spark, str(inbox)), work)
+    n = spark.read.parquet(path).first()["n"]
+    _, rows = duckdb_rows(sf001, """SELECT count(DISTINCT change_id) FROM listing_changes
+                                    WHERE op = 'upsert' AND price IS NOT NULL AND NOT isnan(price)""")
+    assert n == rows[0][0]
