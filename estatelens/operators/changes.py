@@ -10,12 +10,15 @@ bucketed by a hash of ``listing_id``.  A merge rewrites only the buckets its
 changes touch (dynamic partition overwrite).  Every stored row remembers the
 change that decided it, and deleted listings stay as tombstones, so applying
 the same changes again - in any batches, in any order - leaves the table as
-it is.  The new bucket contents are checkpointed to the shared folder before
-the overwrite, which cuts the read-write cycle and survives lost executors.
+it is.  The new bucket contents are staged as a table beside the current one
+(in the shared folder) before the overwrite, which cuts the read-write cycle
+and survives lost executors.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,6 +96,8 @@ class CurrentListings:
         self.spark = spark
         self.path = path.rstrip("/")
         self.buckets = buckets
+        # Staging folder for merges of this process; each merge replaces its previous content.
+        self._staging = f"{self.path}_staging/{uuid.uuid4().hex}"
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "CurrentListings":
@@ -167,9 +172,10 @@ class CurrentListings:
                  F.lit(self.buckets).alias("n_buckets"),
                  F.coalesce(F.col("d.bucket"), F.col("c.bucket")).alias("bucket")]
         rewritten = joined.select(*cols)
-        # Cut the lineage back to the files being replaced, in the shared checkpoint folder.
-        staged = rewritten.repartition("bucket").checkpoint(eager=True)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Stage the new bucket contents as a table beside the current one (shared storage), which
+        # cuts the lineage back to the files about to be replaced; then swap the touched buckets in.
+        rewritten.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(self._staging)
+        (self.spark.read.parquet(self._staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.path))
         return len(touched)
 
