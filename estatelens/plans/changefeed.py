@@ -212,3 +212,39 @@ PRICE_DROP_ALERTS_SQL = DISTINCT_CHANGES_CTE_SQL + """
 d AS (SELECT *, 100 * (previous_price - price) / previous_price AS drop_pct FROM s WHERE previous_price > 0)
 SELECT * FROM d WHERE drop_pct >= 10.0
 """
+
+
+AS_OF_DEFAULT = "2024-07-01 00:00:00"
+
+
+def listings_as_of(snapshot: DataFrame, changes: DataFrame, as_of: str) -> DataFrame:
+    """The listings as they stood at ``as_of``: the snapshot with every change made before then applied.
+
+    Same rules as the merge (deciding change per listing, deletes remove,
+    upserts replace the row image, broker kept from the snapshot) but as one
+    plan with no table writes: two aggregates keyed by listing and a full
+    outer join that reuses their partitioning.
+    """
+    cutoff = F.lit(as_of).cast("timestamp_ntz")
+    decided = ops.deciding_changes(ops.dedupe_changes(changes.where(F.col("changed_at") < cutoff)))
+    base = snapshot.dropDuplicates(["listing_id"])
+    s, d = base.alias("s"), decided.alias("d")
+    joined = s.join(d, F.col("s.listing_id") == F.col("d.listing_id"), "full_outer")
+    changed = F.col("d.listing_id").isNotNull()
+    kept = joined.where(~changed | (F.col("d.op") == "upsert"))
+    cols = [F.coalesce(F.col("d.listing_id"), F.col("s.listing_id")).alias("listing_id"),
+            F.col("s.broker_id").alias("broker_id")]
+    cols += [F.when(changed, F.col(f"d.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in ROW_IMAGE_COLUMNS]
+    cols.append(F.when(changed, F.col("d.changed_at")).alias("last_changed_at"))
+    return kept.select(*cols)
+
+
+def as_of_listing_state(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """The listings at ``as_of`` (default mid-year), rebuilt from the snapshot and the change feed."""
+    return listings_as_of(listings(spark, data_dir), listing_changes(spark, data_dir), as_of)
+
+
+AS_OF_LISTING_STATE_SQL = APPLIED_CTE_SQL.replace(
+    "FROM distinct_changes) WHERE rn = 1",
+    f"FROM distinct_changes WHERE changed_at < TIMESTAMP '{AS_OF_DEFAULT}') WHERE rn = 1") + \
+    f"SELECT {', '.join(CURRENT_COLUMNS)} FROM current"

@@ -18,6 +18,7 @@ CHECKED = [
     (changefeed.rank_states_after_changes, changefeed.RANK_STATES_AFTER_CHANGES_SQL),
     (changefeed.listing_price_intervals, changefeed.LISTING_PRICE_INTERVALS_SQL),
     (changefeed.price_drop_alerts, changefeed.PRICE_DROP_ALERTS_SQL),
+    (changefeed.as_of_listing_state, changefeed.AS_OF_LISTING_STATE_SQL),
 ]
 
 
@@ -60,3 +61,8 @@ def test_bucket_count_scales_and_reopens(spark, sf0001):
     assert again.buckets == first.buckets == 16
     again.merge(listing_changes(spark, sf0001))
     assert again.table().select("bucket").distinct().count() <= 16
+
+
+def test_as_of_after_the_last_change_equals_the_merge(spark, odd):
+    late = changefeed.listings_as_of(listings(spark, odd), listing_changes(spark, odd), "2100-01-01 00:00:00")
+    assert_same_rows(*_rows(late), *_rows(changefeed.apply_listing_changes(spark, odd)))
