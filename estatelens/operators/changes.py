@@ -22,7 +22,6 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.session import ensure_local_folder
 from estatelens.sources.tables import LISTING_COLUMNS, ROW_IMAGE_COLUMNS
 
 # Bucket sizing: about this many listings per bucket, as a power of two within the bounds.
@@ -119,7 +118,6 @@ class CurrentListings:
                         F.lit(None).cast("timestamp_ntz").alias("last_received_at"),
                         F.lit(False).alias("deleted"), F.lit(self.buckets).alias("n_buckets"))
                 .withColumn("bucket", bucket_of(F.col("listing_id"), self.buckets)))
-        ensure_local_folder(self.path)
         rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(self.path)
         return self
 

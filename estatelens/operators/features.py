@@ -75,12 +75,6 @@ def indexer_models(labels: dict[str, list[str]], columns: list[str]) -> list[Str
             for c in columns]
 
 
-def index_categories(df: DataFrame, labels: dict[str, list[str]], columns: list[str]) -> DataFrame:
-    for model in indexer_models(labels, columns):
-        df = model.transform(df)
-    return df
-
-
 def slot_layout(spark: SparkSession, labels: dict[str, list[str]]) -> DataFrame:
     """``slot, source_column, value``: the meaning of every position of the feature vector."""
     rows = [(i, c, None) for i, c in enumerate(NUMERIC_FEATURES)]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estatelens.functions.missing import is_floating, is_present
-from estatelens.operators import profile, quantiles
+from estatelens.operators import quantiles
 
 # Fill strategy of each listing column that the price models need complete.
 LISTING_FILL_STRATEGIES = {
@@ -50,23 +50,55 @@ def rounded_means(df: DataFrame, columns: list[str], scale: int = 0) -> DataFram
 
 
 def learn_fill_values(df: DataFrame, strategies: dict[str, str], scale: int = 0) -> dict[str, object]:
-    """Fill constant per column (``None`` when a column has no present value)."""
-    fills: dict[str, object] = {}
-    means = [c for c, s in strategies.items() if s == "rounded_mean"]
-    if means:
-        for r in rounded_means(df, means, scale).collect():
-            fills[r["column_name"]] = r["rounded_mean"]
+    """Fill constant per column (``None`` when a column has no present value), in three Spark jobs.
+
+    One aggregate computes every rounded mean together with the counts and
+    sketches of the median columns; one pass ranks all median brackets; one
+    grouped count picks every mode.
+    """
     for c, s in strategies.items():
-        if s == "median":
-            fills[c] = quantiles.exact_quantile(df, c, 0.5)
-        elif s == "mode":
-            top = profile.most_frequent(df, c).first()
-            fills[c] = None if top is None else top[c]
-        elif s != "rounded_mean":
+        if s not in ("median", "rounded_mean", "mode"):
             raise ValueError(f"unknown fill strategy {s!r} for {c}")
+    means = [c for c, s in strategies.items() if s == "rounded_mean"]
+    medians = [c for c, s in strategies.items() if s == "median"]
+    modes = [c for c, s in strategies.items() if s == "mode"]
+    mean_aggs = [F.round(F.avg(F.when(is_present(c), F.col(c))), scale).alias(f"_mean_{i}")
+                 for i, c in enumerate(means)]
+    fills: dict[str, object] = {}
+    if medians:
+        found, row = quantiles.lower_quantiles_of_columns(df, medians, 0.5, extra_aggs=mean_aggs)
+        fills.update(found)
+    elif mean_aggs:
+        row = df.agg(*mean_aggs).first()
+    for i, c in enumerate(means):
+        fills[c] = row[f"_mean_{i}"]
+    fills.update(modes_of_columns(df, modes))
     return fills
 
 
+def modes_of_columns(df: DataFrame, columns: list[str]) -> dict[str, object]:
+    """Most frequent present value of each column (ties to the smallest), in one grouped count."""
+    if not columns:
+        return {}
+    types = {f.name: f.dataType for f in df.schema.fields}
+    numeric = {c for c in columns if isinstance(types[c], T.NumericType)}
+    # Numbers and text travel in separate fields so each keeps its own order for tie-breaks.
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("g"),
+                 (F.col(c).cast("double") if c in numeric else F.lit(None).cast("double")).alias("num"),
+                 (F.lit(None).cast("string") if c in numeric else F.col(c).cast("string")).alias("text"))
+        for i, c in enumerate(columns)])).alias("s")).select("s.*")
+    present = (F.col("num").isNotNull() & ~F.isnan("num")) | F.col("text").isNotNull()
+    counts = stacked.where(present).groupBy("g", "num", "text").agg(F.count(F.lit(1)).alias("n"))
+    best = F.min_by(F.struct("num", "text"), F.struct((-F.col("n")).alias("neg_n"), F.col("num"), F.col("text")))
+    top = {r["g"]: r["b"] for r in counts.groupBy("g").agg(best.alias("b")).collect()}
+    out = {}
+    for i, c in enumerate(columns):
+        b = top.get(i)
+        out[c] = None if b is None else (b["num"] if c in numeric else b["text"])
+    return out
+
+
 def apply_fill_values(df: DataFrame, fills: dict[str, object]) -> DataFrame:
     """Replace NULL (and NaN in floating columns) with each column's fill; other values pass."""
     out = []

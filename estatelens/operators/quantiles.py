@@ -57,12 +57,13 @@ def approx_quantiles(df: DataFrame, column: str, probabilities: list[float],
     return [float(x) for x in row["q"]]
 
 
-def _bracket_counts(values: DataFrame, brackets: list[tuple[float | None, float | None]]) -> list[tuple[int, int]]:
+def _bracket_counts(values: DataFrame, brackets: list[tuple[float | None, float | None]],
+                    groups: list[int] | None = None) -> list[tuple[int, int]]:
     """Per bracket, (#values below lo, #values at or below hi), all in one pass."""
     aggs = []
     for i, (lo, hi) in enumerate(brackets):
-        below = F.lit(False) if lo is None else (F.col("v") < F.lit(lo))
-        upto = F.lit(True) if hi is None else (F.col("v") <= F.lit(hi))
+        below = (F.lit(False) if lo is None else (F.col("v") < F.lit(lo))) & _member(i, groups)
+        upto = (F.lit(True) if hi is None else (F.col("v") <= F.lit(hi))) & _member(i, groups)
         aggs.append(F.count(F.when(below, 1)).alias(f"b{i}"))
         aggs.append(F.count(F.when(upto, 1)).alias(f"u{i}"))
     row = values.agg(*aggs).first()
@@ -93,6 +94,38 @@ def exact_quantiles(df: DataFrame, column: str, probabilities: list[float],
     return values_at_ranks(values, n, targets, accuracy, max_band_rows, brackets)
 
 
+def lower_quantiles_of_columns(df: DataFrame, columns: list[str], p: float,
+                               accuracy: int = BRACKET_ACCURACY,
+                               extra_aggs: list | None = None) -> tuple[dict[str, float | None], object]:
+    """The exact lower p-quantile of each of several columns, with two passes in total.
+
+    Pass one counts each column's present values and sketches a bracket
+    around its target (``extra_aggs`` ride along in the same aggregate, and
+    their row is returned); pass two ranks every column's bracket at once over
+    the values stacked as ``(g, v)``.
+    """
+    eps = 1.0 / accuracy
+    edges = F.array(F.lit(max(0.0, p - 2 * eps)), F.lit(min(1.0, p + 2 * eps)))
+    aggs = list(extra_aggs or [])
+    for i, c in enumerate(columns):
+        v = F.when(is_present(c), F.col(c))
+        aggs += [F.count(v).alias(f"_n{i}"), F.percentile_approx(v, edges, accuracy).alias(f"_q{i}")]
+    row = df.agg(*aggs).first()
+    result: dict[str, float | None] = {c: None for c in columns}
+    live = [i for i in range(len(columns)) if row[f"_n{i}"]]
+    if live:
+        stacked = df.select(F.explode(F.array(*[
+            F.struct(F.lit(i).alias("g"), F.col(columns[i]).cast("double").alias("v")) for i in live])).alias("s")) \
+            .select("s.*").where(is_present("v"))
+        targets = [rank_target(p, int(row[f"_n{i}"])) for i in live]
+        brackets = [(float(row[f"_q{i}"][0]), float(row[f"_q{i}"][1])) for i in live]
+        biggest = max(int(row[f"_n{i}"]) for i in live)
+        found = values_at_ranks(stacked, biggest, targets, accuracy, brackets=brackets, groups=live)
+        for i, value in zip(live, found):
+            result[columns[i]] = value
+    return result, row
+
+
 def interpolated_quantiles(df: DataFrame, column: str, probabilities: list[float],
                            accuracy: int = BRACKET_ACCURACY) -> tuple[int, list[float | None]]:
     """Linear-interpolation quantiles (position ``(n - 1) p`` of the sorted values), and n."""
@@ -126,11 +159,14 @@ def interpolated_quantiles(df: DataFrame, column: str, probabilities: list[float
 
 def values_at_ranks(values: DataFrame, n: int, targets: list[int], accuracy: int = BRACKET_ACCURACY,
                     max_band_rows: int = MAX_BAND_ROWS,
-                    brackets: list[tuple[float | None, float | None]] | None = None) -> list[float]:
+                    brackets: list[tuple[float | None, float | None]] | None = None,
+                    groups: list[int] | None = None) -> list[float]:
     """The values at 1-based ``targets`` of the sorted column ``v`` of ``values`` (n rows).
 
     ``brackets`` are sketch values around each target; they are computed when
-    not given.  When the sketch's bracket is certain to be small (about
+    not given.  With ``groups``, ``values`` also has an integer column ``g``
+    and target i ranks only the rows of group ``groups[i]`` (whose size is
+    then ``n``'s role per target; pass ``brackets``).  When the sketch's bracket is certain to be small (about
     ``4 n / accuracy`` rows), one ranking pass settles every target and checks
     itself; otherwise brackets are verified and narrowed first.
     """
@@ -144,19 +180,24 @@ def values_at_ranks(values: DataFrame, n: int, targets: list[int], accuracy: int
             F.percentile_approx("v", F.array(*[F.lit(e) for e in edges]), accuracy)).first()[0]]
         brackets = [(qs[2 * i], qs[2 * i + 1]) for i in range(len(targets))]
     if 4 * n * eps > max_band_rows:
-        brackets = _narrow(values, n, targets, brackets, eps, accuracy, max_band_rows)
+        brackets = _narrow(values, n, targets, brackets, eps, accuracy, max_band_rows, groups)
     for _ in range(3):
-        found, missed = _rank_in_brackets(values, targets, brackets)
+        found, missed = _rank_in_brackets(values, targets, brackets, groups)
         if not missed:
             return [found[i] for i in range(len(targets))]
         # The sketch missed a target: open that bracket on the side it missed.
         brackets = [((None if side == "low" else lo), (None if side == "high" else hi)) if i in missed else (lo, hi)
                     for i, ((lo, hi), side) in enumerate(zip(brackets, [missed.get(i) for i in range(len(targets))]))]
-    found, missed = _rank_in_brackets(values, targets, [(None, None)] * len(targets))
+    found, missed = _rank_in_brackets(values, targets, [(None, None)] * len(targets), groups)
     return [found[i] for i in range(len(targets))]
 
 
-def _rank_in_brackets(values: DataFrame, targets: list[int], brackets) -> tuple[dict[int, float], dict[int, str]]:
+def _member(i: int, groups: list[int] | None):
+    return F.lit(True) if groups is None else (F.col("g") == F.lit(groups[i]))
+
+
+def _rank_in_brackets(values: DataFrame, targets: list[int], brackets,
+                      groups: list[int] | None = None) -> tuple[dict[int, float], dict[int, str]]:
     """One pass: rank the values inside each bracket, counting the values below it as one group.
 
     Values below a bracket collapse into a single NULL-valued group whose count
@@ -167,7 +208,8 @@ def _rank_in_brackets(values: DataFrame, targets: list[int], brackets) -> tuple[
     tags = []
     for i, (lo, hi) in enumerate(brackets):
         below = F.lit(False) if lo is None else (F.col("v") < F.lit(lo))
-        inside = _in_band(lo, hi)
+        below = below & _member(i, groups)
+        inside = _in_band(lo, hi) & _member(i, groups)
         tags.append(F.when(below, F.struct(F.lit(i).alias("b"), F.lit(None).cast("double").alias("w")))
                     .when(inside, F.struct(F.lit(i).alias("b"), F.col("v").alias("w"))))
     tagged = values.select(F.explode(F.filter(F.array(*tags), lambda t: t.isNotNull())).alias("t"))
@@ -198,10 +240,10 @@ def _rank_in_brackets(values: DataFrame, targets: list[int], brackets) -> tuple[
 
 
 def _narrow(values: DataFrame, n: int, targets: list[int], brackets, eps: float, accuracy: int,
-            max_band_rows: int):
+            max_band_rows: int, groups: list[int] | None = None):
     """Verify brackets with counts and re-sketch those still holding too many rows (very large inputs)."""
     for _ in range(8):
-        counts = _bracket_counts(values, brackets)
+        counts = _bracket_counts(values, brackets, groups)
         fixed = []
         for (lo, hi), (below, upto), k in zip(brackets, counts, targets):
             fixed.append((None if lo is not None and below >= k else lo, None if hi is not None and upto < k else hi))
@@ -215,7 +257,7 @@ def _narrow(values: DataFrame, n: int, targets: list[int], brackets, eps: float,
         for i in wide:
             below, upto = counts[i]
             rel = (targets[i] - below - 0.5) / max(1, upto - below)
-            sub = values.where(_in_band(*brackets[i])).agg(F.percentile_approx(
+            sub = values.where(_in_band(*brackets[i]) & _member(i, groups)).agg(F.percentile_approx(
                 "v", F.array(F.lit(max(0.0, rel - 2 * eps)), F.lit(min(1.0, rel + 2 * eps))), accuracy)).first()[0]
             narrowed[i] = (float(sub[0]), float(sub[1]))
         brackets = narrowed

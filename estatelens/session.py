@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,17 +55,3 @@ def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under :func:`shared_dir` for one run of a job."""
     folder = shared_dir(spark).rstrip("/")
     return f"{folder}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used by Python file APIs."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def is_local_folder(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_folder(path: str) -> None:
-    if is_local_folder(path):
-        os.makedirs(local_path(path), exist_ok=True)

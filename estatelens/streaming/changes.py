@@ -39,8 +39,8 @@ def change_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
     return stream_table(spark, data_dir, "listing_changes", CHANGE_SCHEMA, max_files_per_trigger)
 
 
-def _run_to_end(writer, available_now: bool = True):
-    """Start a query, process what is available, and wait for it to stop."""
+def run_query(writer, available_now: bool = True):
+    """Start a query and wait for it: until the available input is processed, or until stopped."""
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     query.awaitTermination()
     return query
@@ -60,7 +60,7 @@ def run_latest_listing_state(changes: DataFrame, table: ops.CurrentListings, che
     writer = (changes.writeStream
               .foreachBatch(lambda batch, _batch_id: table.merge(batch))
               .option("checkpointLocation", checkpoint))
-    return _run_to_end(writer, available_now)
+    return run_query(writer, available_now)
 
 
 def latest_listing_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def run_daily_change_activity(changes: DataFrame, work: str, available_now: bool
     path = f"{work}/first_arrivals"
     writer = (changes.writeStream.foreachBatch(lambda batch, batch_id: record_first_arrivals(batch, batch_id, path))
               .option("checkpointLocation", f"{work}/checkpoint"))
-    _run_to_end(writer, available_now)
+    run_query(writer, available_now)
     return path
 
 
@@ -166,7 +166,7 @@ def run_change_price_quantile(changes: DataFrame, work: str, available_now: bool
 
     writer = (change_price_quantile(changes).writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", f"{work}/checkpoint"))
-    _run_to_end(writer, available_now)
+    run_query(writer, available_now)
     return path
 
 

@@ -17,7 +17,7 @@ from estatelens.plans.ingest import INGESTED_COLUMNS, QUARANTINE_COLUMNS
 from estatelens.session import run_dir
 from estatelens.sources.feed import parse_feed_lines
 from estatelens.sources.tables import FEED_SCHEMA, stream_table
-from estatelens.streaming.changes import _run_to_end, read_if_exists
+from estatelens.streaming.changes import run_query, read_if_exists
 
 
 def feed_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def run_feed_ingest(lines: DataFrame, work: str, available_now: bool = True):
     """Ingest a stream of feed lines (``file_name, line_no, line``) into tables under ``work``."""
     writer = (lines.writeStream.foreachBatch(lambda batch, batch_id: ingest_batch(batch, batch_id, work))
               .option("checkpointLocation", f"{work}/checkpoint"))
-    return _run_to_end(writer, available_now)
+    return run_query(writer, available_now)
 
 
 def ingested_listings(spark: SparkSession, work: str) -> DataFrame:

@@ -119,3 +119,18 @@ def test_forest_predictions_stay_in_training_range(line_data):
     assert all(lo <= p <= hi for p in preds)
     again = models.random_forest(num_trees=5, max_depth=6).fit(train)
     assert preds == [r["prediction"] for r in again.transform(test).collect()]
+
+
+def test_select_by_role_uses_types_only(spark):
+    df = spark.createDataFrame([(1, 2.0, "a", None)], "id long, x double, s string, d date")
+    assert profile.select_by_role(df, "numeric").columns == ["id", "x"]
+    assert profile.select_by_role(df, "categorical").columns == ["s"]
+
+
+def test_modes_break_ties_by_smallest_value_and_skip_missing(spark):
+    rows = [("b", 7001.0), ("a", 7001.0), ("b", 601.0), ("a", 601.0), (None, None), (None, None),
+            (None, float("nan")), ("c", None)]
+    df = spark.createDataFrame(rows, "city string, zip double")
+    assert impute.modes_of_columns(df, ["city", "zip"]) == {"city": "a", "zip": 601.0}
+    empty = spark.createDataFrame([(None, None)], "city string, zip double")
+    assert impute.modes_of_columns(empty, ["city", "zip"]) == {"city": None, "zip": None}

@@ -57,3 +57,16 @@ def test_trim_is_strict_and_drops_constant_prices(spark):
     assert quantiles.trimmed_listings(df).count() == 0
     df = spark.createDataFrame([(float(v),) for v in range(1, 11)], "price double")
     assert sorted(r[0] for r in quantiles.trimmed_listings(df).collect()) == [float(v) for v in range(1, 9)]
+
+
+def test_lower_medians_of_several_columns_match_single_runs(spark):
+    rnd = random.Random(5)
+    rows = [(rnd.choice([None, float("nan"), float(rnd.randint(0, 9))]), float(rnd.randint(100, 999)),
+             None) for _ in range(300)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    found, _ = quantiles.lower_quantiles_of_columns(df, ["a", "b", "c"], 0.5)
+    assert found["c"] is None
+    for col in ("a", "b"):
+        present = sorted(r[("a", "b").index(col)] for r in rows
+                         if r[("a", "b").index(col)] is not None and not math.isnan(r[("a", "b").index(col)]))
+        assert found[col] == present[max(1, math.ceil(len(present) / 2)) - 1]
