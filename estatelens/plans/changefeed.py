@@ -1,18 +1,21 @@
 """Jobs over the listing change feed.
 
 The feed arrives out of order and partly twice; every job first reduces it to
-distinct changes.  Per-listing histories are computed with windows partitioned
-by ``listing_id`` after a single exchange on that key.
+distinct changes.  Per-listing histories pair each change with its neighbour
+in (changed_at, change_id) order through a range-partitioned sort, so a
+listing changed very often is spread over many tasks (see
+:mod:`estatelens.operators.sequences`); per-listing totals are aggregates with
+map-side combining.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.functions.missing import is_present
 from estatelens.operators import changes as ops
-from estatelens.operators import quantiles, segments
+from estatelens.operators import quantiles, segments, sequences
 from estatelens.session import run_dir
 from estatelens.sources.tables import LISTING_COLUMNS, ROW_IMAGE_COLUMNS, listing_changes, listings
 
@@ -98,13 +101,12 @@ def _ordered_upserts(spark: SparkSession, data_dir: str, value: str) -> DataFram
 def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listing, how its asking price moved over its upserts (ordered by change time, then id)."""
     rows = _ordered_upserts(spark, data_dir, "price").where(is_present("price"))
-    order = Window.partitionBy("listing_id").orderBy("changed_at", "change_id")
-    moved = rows.withColumn("_prev", F.lag("price").over(order))
+    moved = sequences.with_neighbor(rows, "listing_id", ["changed_at", "change_id"], ["price"])
     first = F.min_by(F.col("price"), ops.change_order())
     last = F.max_by(F.col("price"), ops.change_order())
     out = moved.groupBy("listing_id").agg(
         F.count(F.lit(1)).alias("n_prices"),
-        F.count(F.when(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("price")), 1)).alias("n_moves"),
+        F.count(F.when(F.col("has_prev") & (F.col("prev_price") != F.col("price")), 1)).alias("n_moves"),
         first.alias("first_price"), last.alias("last_price"),
         F.min("changed_at").alias("first_changed_at"), F.max("changed_at").alias("last_changed_at"))
     pct = F.when(F.col("first_price") != 0,
@@ -133,11 +135,9 @@ FROM g
 def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of consecutive status changes (from, to) across each listing's upserts."""
     rows = _ordered_upserts(spark, data_dir, "status")
-    order = Window.partitionBy("listing_id").orderBy("changed_at", "change_id")
-    steps = (rows.select("listing_id", F.lag("status").over(order).alias("from_status"),
-                         F.col("status").alias("to_status"),
-                         (F.row_number().over(order) > 1).alias("_has_prev"))
-             .where(F.col("_has_prev") & ~F.col("from_status").eqNullSafe(F.col("to_status"))))
+    paired = sequences.with_neighbor(rows, "listing_id", ["changed_at", "change_id"], ["status"])
+    steps = (paired.where(F.col("has_prev") & ~F.col("prev_status").eqNullSafe(F.col("status")))
+             .select("listing_id", F.col("prev_status").alias("from_status"), F.col("status").alias("to_status")))
     return steps.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("n_transitions"), F.countDistinct("listing_id").alias("n_listings"))
 
@@ -179,8 +179,8 @@ def listing_price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     and status as of a point in time.
     """
     distinct = ops.dedupe_changes(listing_changes(spark, data_dir), ["listing_id", "op", "changed_at", "status", "price"])
-    order = Window.partitionBy("listing_id").orderBy("changed_at", "change_id")
-    with_next = distinct.withColumn("valid_to", F.lead("changed_at").over(order))
+    with_next = sequences.with_neighbor(distinct, "listing_id", ["changed_at", "change_id"], ["changed_at"],
+                                        previous=False).withColumnRenamed("next_changed_at", "valid_to")
     return with_next.where(F.col("op") == "upsert").select(
         "listing_id", "change_id", F.col("changed_at").alias("valid_from"), "valid_to", "status", "price",
         F.col("valid_to").isNull().alias("is_current"))
@@ -197,9 +197,9 @@ FROM w WHERE op = 'upsert'
 def price_drop_alerts(spark: SparkSession, data_dir: str, min_drop_pct: float = 10.0) -> DataFrame:
     """Upserts whose asking price fell at least ``min_drop_pct`` percent below the listing's previous price."""
     rows = _ordered_upserts(spark, data_dir, "price").where(is_present("price"))
-    order = Window.partitionBy("listing_id").orderBy("changed_at", "change_id")
-    steps = rows.select("listing_id", "change_id", "changed_at", F.lag("price").over(order).alias("previous_price"),
-                        "price")
+    paired = sequences.with_neighbor(rows, "listing_id", ["changed_at", "change_id"], ["price"])
+    steps = paired.select("listing_id", "change_id", "changed_at", F.col("prev_price").alias("previous_price"),
+                          "price")
     drop = 100 * (F.col("previous_price") - F.col("price")) / F.col("previous_price")
     return (steps.where(F.col("previous_price") > 0).withColumn("drop_pct", drop)
             .where(F.col("drop_pct") >= min_drop_pct))

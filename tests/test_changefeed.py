@@ -66,3 +66,20 @@ def test_bucket_count_scales_and_reopens(spark, sf0001):
 def test_as_of_after_the_last_change_equals_the_merge(spark, odd):
     late = changefeed.listings_as_of(listings(spark, odd), listing_changes(spark, odd), "2100-01-01 00:00:00")
     assert_same_rows(*_rows(late), *_rows(changefeed.apply_listing_changes(spark, odd)))
+
+
+def test_neighbors_cross_partition_boundaries_of_a_hot_key(spark):
+    from estatelens.operators import sequences
+    # One hot key with most rows plus small keys, split over many ranges.
+    rows = [(1, i, float(i % 7)) for i in range(500)] + [(k, 0, 1.0) for k in range(2, 40)] + [(0, 5, 2.0), (0, 9, 3.0)]
+    df = spark.createDataFrame(rows, "k long, t long, v double")
+    out = sequences.with_neighbor(df, "k", ["t"], ["v"], partitions=16).collect()
+    by_row = {(r["k"], r["t"]): r for r in out}
+    assert len(out) == len(rows)
+    for k, t, _ in rows:
+        earlier = [x for x in rows if x[0] == k and x[1] < t]
+        want = max(earlier, key=lambda x: x[1])[2] if earlier else None
+        assert by_row[(k, t)]["prev_v"] == want and by_row[(k, t)]["has_prev"] == bool(earlier)
+    nxt = {(r["k"], r["t"]): r["next_v"] for r in sequences.with_neighbor(df, "k", ["t"], ["v"], previous=False,
+                                                                          partitions=7).collect()}
+    assert nxt[(1, 498)] == float(499 % 7) and nxt[(1, 499)] is None and nxt[(0, 5)] == 3.0
