@@ -118,7 +118,8 @@ class CurrentListings:
                         F.lit(None).cast("timestamp_ntz").alias("last_received_at"),
                         F.lit(False).alias("deleted"), F.lit(self.buckets).alias("n_buckets"))
                 .withColumn("bucket", bucket_of(F.col("listing_id"), self.buckets)))
-        rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(self.path)
+        # Never replaces an existing folder: a table is initialised once, then only merged into.
+        rows.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(self.path)
         return self
 
     def exists(self) -> bool:
