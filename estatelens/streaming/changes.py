@@ -173,8 +173,10 @@ def run_change_price_quantile(changes: DataFrame, work: str, available_now: bool
 def approx_change_price_quantile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running 0.9 quantile of distinct upsert prices (the trim cutoff) after the whole stream."""
     path = run_change_price_quantile(change_stream(spark, data_dir), run_dir(spark, "change-price-quantile"))
-    empty = spark.createDataFrame([], "n bigint, quantile_90 double")
-    estimate = (read_if_exists(spark, path) or empty).select("n", "quantile_90")
+    estimate = read_if_exists(spark, path)
+    if estimate is None:
+        estimate = spark.createDataFrame([], "n bigint, quantile_90 double")
+    estimate = estimate.select("n", "quantile_90")
     # No priced upsert at all: report n = 0 and no quantile.
     return estimate.unionByName(
         spark.createDataFrame([(0, None)], "n bigint, quantile_90 double")).groupBy().agg(
