@@ -1,4 +1,4 @@
-"""Neighbouring rows within ordered groups, without one task per group.
+"""Global row positions, and neighbouring rows within ordered groups, without one task for everything.
 
 A window partitioned by a key puts all rows of that key in one task; a key
 holding a large share of the rows then becomes one straggling task.
@@ -20,28 +20,43 @@ from estatelens.session import run_dir
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
-def with_neighbor(df: DataFrame, key: str, order: list[str], carry: list[str], *, previous: bool = True,
-                  prefix: str | None = None, partitions: int | None = None) -> DataFrame:
-    """``df`` plus ``<prefix><c>`` for each ``c`` in ``carry``: the value on the neighbouring row.
+def global_positions(df: DataFrame, order: list[Column | str], partitions: int | None = None) -> DataFrame:
+    """``df`` sorted by ``order`` and materialised, with ``_idx``: each row's 0-based position.
 
-    The neighbour is the previous row (or the next, with ``previous=False``) of
-    the same ``key`` in ``order``; NULL for the first (last) row of a key.
-    Also adds ``has_<prefix>`` (whether a neighbour exists).
+    The sort is range-partitioned (no single task sees all rows); positions
+    are the row's place within its partition plus the sizes of all earlier
+    partitions, taken from a table with one row per partition.
     """
     spark = df.sparkSession
-    prefix = prefix if prefix is not None else ("prev_" if previous else "next_")
     parts = partitions or max(spark.sparkContext.defaultParallelism, 1)
-    ranged = df.repartitionByRange(parts, key, *order).sortWithinPartitions(key, *order)
+    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     tagged = ranged.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
     path = f"{run_dir(spark, 'ordered-rows')}/table"
     tagged.write.parquet(path)
     rows = spark.read.parquet(path)
-
     sizes = rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select("_pid", (F.sum("_size").over(Window.orderBy("_pid")) - F.col("_size")).alias("_offset"))
     position = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _POSITION_BITS)
-    indexed = rows.join(F.broadcast(offsets), "_pid").withColumn("_idx", F.col("_offset") + position)
+    return (rows.join(F.broadcast(offsets), "_pid").withColumn("_idx", F.col("_offset") + position)
+            .drop("_pid", "_mid", "_offset"))
+
+
+def number_rows(df: DataFrame, order: list[Column | str], name: str = "rank") -> DataFrame:
+    """Number the rows 1.. in ``order`` (ties in ``order`` get distinct, arbitrary numbers)."""
+    numbered = global_positions(df, order)
+    return numbered.select(*[F.col(c) for c in df.columns], (F.col("_idx") + 1).cast("int").alias(name))
 
+
+def with_neighbor(df: DataFrame, key: str, order: list[str], carry: list[str], *, previous: bool = True,
+                  prefix: str | None = None, partitions: int | None = None) -> DataFrame:
+    """``df`` plus ``<prefix><c>`` for each ``c`` in ``carry``: the value on the neighbouring row.
+
+    The neighbour is the previous row (or the next, with ``previous=False``) of
+    the same ``key`` in ``order``; NULL for the first (last) row of a key.
+    Also adds ``has_<prefix>`` (whether a neighbour exists).
+    """
+    prefix = prefix if prefix is not None else ("prev_" if previous else "next_")
+    indexed = global_positions(df, [key, *order], partitions)
     step = 1 if previous else -1
     other = indexed.select((F.col("_idx") + step).alias("_idx"), F.col(key).alias("_nkey"),
                            *[F.col(c).alias(f"_n_{c}") for c in carry])

@@ -3,6 +3,7 @@
 import contextlib
 import io
 
+from estatelens.operators import segments
 from estatelens.plans import changefeed, reports
 
 
@@ -14,7 +15,7 @@ def _plan(df) -> str:
 
 
 def test_trim_reaches_the_scan_and_prunes_columns(spark, sf001):
-    plan = _plan(reports.rank_states_by_median_price(spark, sf001))
+    plan = _plan(segments.grouped_median(reports.trimmed(spark, sf001), ["state"], "price"))
     assert "PushedFilters: [IsNotNull(price), LessThan(price," in plan
     assert "ReadSchema: struct<price:double,state:string>" in plan
     assert "EvalPython" not in plan
@@ -23,6 +24,7 @@ def test_trim_reaches_the_scan_and_prunes_columns(spark, sf001):
 def test_top_segments_use_take_ordered(spark, sf001):
     plan = _plan(reports.top_city_state_segments(spark, sf001))
     assert "TakeOrderedAndProject" in plan
+    assert "ReadSchema: struct<price:double,city:string,state:string>" in plan
     assert "EvalPython" not in plan
 
 
