@@ -248,3 +248,39 @@ AS_OF_LISTING_STATE_SQL = APPLIED_CTE_SQL.replace(
     "FROM distinct_changes) WHERE rn = 1",
     f"FROM distinct_changes WHERE changed_at < TIMESTAMP '{AS_OF_DEFAULT}') WHERE rn = 1") + \
     f"SELECT {', '.join(CURRENT_COLUMNS)} FROM current"
+
+
+def normalized_status(c: str = "status"):
+    """Status with case, surrounding spaces and inner spaces ignored ('For Sale ' -> 'for_sale')."""
+    return F.regexp_replace(F.lower(F.trim(F.col(c))), r"\s+", "_")
+
+
+def days_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing, whole days from its first for-sale upsert to the first later sold upsert.
+
+    Statuses are compared case- and space-insensitively.  Both moments are
+    aggregates keyed by listing (combined map-side); the sold side joins the
+    one-row-per-listing listing moments, a many-to-one join that adaptive
+    execution splits if one listing is hot.
+    """
+    upserts = _ordered_upserts(spark, data_dir, "status").withColumn("_status", normalized_status())
+    moment = F.struct(F.col("changed_at"), F.col("change_id"))
+    listed = (upserts.where(F.col("_status") == "for_sale").groupBy("listing_id")
+              .agg(F.min(moment).alias("listed")))
+    sold = (upserts.where(F.col("_status") == "sold").join(listed, "listing_id")
+            .where(moment > F.col("listed"))
+            .groupBy("listing_id").agg(F.min(moment).alias("sold"), F.first("listed").alias("listed")))
+    return sold.select("listing_id", F.col("listed.changed_at").alias("listed_at"),
+                       F.col("sold.changed_at").alias("sold_at"),
+                       F.timestamp_diff("DAY", F.col("listed.changed_at"), F.col("sold.changed_at"))
+                       .cast("bigint").alias("days_on_market"))
+
+
+DAYS_ON_MARKET_SQL = DISTINCT_CHANGES_CTE_SQL + """
+, u AS (SELECT *, regexp_replace(lower(trim(status)), '\\s+', '_', 'g') AS s FROM distinct_changes WHERE op = 'upsert'),
+l AS (SELECT listing_id, arg_min(changed_at, (changed_at, change_id)) AS listed_at,
+             min((changed_at, change_id)) AS lk FROM u WHERE s = 'for_sale' GROUP BY listing_id),
+d AS (SELECT u.listing_id, arg_min(u.changed_at, (u.changed_at, u.change_id)) AS sold_at, any_value(l.listed_at) AS listed_at
+      FROM u JOIN l USING (listing_id) WHERE u.s = 'sold' AND (u.changed_at, u.change_id) > l.lk GROUP BY u.listing_id)
+SELECT listing_id, listed_at, sold_at, CAST(floor(epoch_us(sold_at - listed_at) / 86400000000) AS BIGINT) AS days_on_market FROM d
+"""

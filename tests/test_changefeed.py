@@ -19,6 +19,7 @@ CHECKED = [
     (changefeed.listing_price_intervals, changefeed.LISTING_PRICE_INTERVALS_SQL),
     (changefeed.price_drop_alerts, changefeed.PRICE_DROP_ALERTS_SQL),
     (changefeed.as_of_listing_state, changefeed.AS_OF_LISTING_STATE_SQL),
+    (changefeed.days_on_market, changefeed.DAYS_ON_MARKET_SQL),
 ]
 
 
