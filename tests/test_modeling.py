@@ -77,3 +77,19 @@ def test_single_feature_cv_picks_lowest(spark, sf001):
     best = [r for r in rows if r["is_best"]][0]
     assert best["mean_mse"] == min(r["mean_mse"] for r in rows)
     assert all(r["mean_mse"] > 0 for r in rows)
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_approx_bed_bath_medians_within_rank_error(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    got = {r["column_name"]: r for r in modeling.approx_bed_bath_medians(spark, folder).collect()}
+    assert sorted(got) == ["bath", "bed"]
+    for column, r in got.items():
+        _, rows = duckdb_rows(folder, modeling.TRIMMED_CTE_SQL + f"""
+            SELECT count(*), count(*) FILTER (WHERE {column} < {r['median']}),
+                   count(*) FILTER (WHERE {column} <= {r['median']})
+            FROM trimmed WHERE {column} IS NOT NULL AND NOT isnan({column})""")
+        n, below, upto = rows[0]
+        assert r["n_values"] == n
+        # Within n / 10000 ranks of n / 2; the exact middle value (one position off n / 2) always counts.
+        assert below + 1 - n / 10000 - 1 <= n / 2 <= upto + n / 10000 + 1
