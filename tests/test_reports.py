@@ -47,21 +47,25 @@ def _exact_rank_range(folder, value, column="price", where="TRUE"):
     return rows[0]
 
 
-def test_approx_price_quantiles_within_rank_error(spark, sf001):
-    got = {r["probability"]: r["price"] for r in reports.approx_price_quantiles(spark, sf001).collect()}
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_approx_price_quantiles_within_rank_error(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    got = {r["probability"]: r["price"] for r in reports.approx_price_quantiles(spark, folder).collect()}
     assert sorted(got) == reports.QUANTILE_PROBABILITIES
     for p, v in got.items():
-        below, upto, n = _exact_rank_range(sf001, v)
+        below, upto, n = _exact_rank_range(folder, v)
         # The value's rank range [below + 1, upto] must come within 0.01 n of p n.
         assert below + 1 - 0.01 * n <= p * n <= upto + 0.01 * n
 
 
-def test_trim_price_outliers_publishes_table(spark, sf001):
-    out = reports.trim_price_outliers(spark, sf001)
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_trim_price_outliers_publishes_table(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    out = reports.trim_price_outliers(spark, folder)
     cutoffs = {r[0] for r in out.select("cutoff").distinct().collect()}
     assert len(cutoffs) == 1
     cutoff = cutoffs.pop()
-    below, upto, n = _exact_rank_range(sf001, cutoff)
+    below, upto, n = _exact_rank_range(folder, cutoff)
     assert below + 1 - 0.01 * n <= 0.9 * n <= upto + 0.01 * n
     assert out.count() == below
     assert spark.table("trimmed_listings").count() == below
