@@ -72,11 +72,13 @@ def test_trim_price_outliers_publishes_table(spark, request, scale):
     assert out.columns[-1] == "cutoff" and len(out.columns) == 13
 
 
-def test_approx_median_by_state_within_rank_error(spark, sf001):
-    got = reports.approx_median_price_by_state(spark, sf001).collect()
-    exact = {r["state"]: r for r in reports.state_price_summary(spark, sf001).collect()}
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_approx_median_by_state_within_rank_error(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    got = reports.approx_median_price_by_state(spark, folder).collect()
+    exact = {r["state"]: r for r in reports.state_price_summary(spark, folder).collect()}
     assert {r["state"] for r in got} == set(exact)
-    trimmed = reports.trimmed(spark, sf001)
+    trimmed = reports.trimmed(spark, folder)
     for r in got[:20]:
         grp = trimmed.where(F.col("state").eqNullSafe(F.lit(r["state"])))
         n = r["n_rows"]
@@ -87,17 +89,21 @@ def test_approx_median_by_state_within_rank_error(spark, sf001):
         assert below + 1 - 0.01 * n - 1 <= n / 2 <= upto + 0.01 * n + 1
 
 
-def test_approx_top_cities_are_the_top_counts(spark, sf001):
-    got = reports.approx_top_cities(spark, sf001).collect()
-    _, rows = duckdb_rows(sf001, "SELECT city, count(*) AS c FROM listings WHERE city IS NOT NULL "
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_approx_top_cities_are_the_top_counts(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    got = reports.approx_top_cities(spark, folder).collect()
+    _, rows = duckdb_rows(folder, "SELECT city, count(*) AS c FROM listings WHERE city IS NOT NULL "
                                  "GROUP BY city ORDER BY c DESC, city LIMIT 10")
     assert [(r["rank"], r["city"], r["approx_count"]) for r in got] == [
         (i + 1, c, n) for i, (c, n) in enumerate(rows)]
 
 
-def test_approx_distinct_cities_within_bound(spark, sf001):
-    got = {r["state"]: r for r in reports.approx_distinct_cities_by_state(spark, sf001).collect()}
-    _, rows = duckdb_rows(sf001, "SELECT state, count(*), count(DISTINCT city) FROM listings GROUP BY state")
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_approx_distinct_cities_within_bound(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    got = {r["state"]: r for r in reports.approx_distinct_cities_by_state(spark, folder).collect()}
+    _, rows = duckdb_rows(folder, "SELECT state, count(*), count(DISTINCT city) FROM listings GROUP BY state")
     assert len(got) == len(rows)
     for state, n, e in rows:
         assert got[state]["n_rows"] == n
