@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +46,7 @@ def flat(table: pa.Table, *names: str) -> list[np.ndarray]:
 
 def blocks_of_keys(table: pa.Table) -> np.ndarray:
     """The block of every key that flat() returns."""
-    sizes = pa.compute.list_value_length(table.column("keys")).to_numpy()
+    sizes = pc.list_value_length(table.column("keys")).to_numpy()
     return np.repeat(table.column("block").to_numpy(), sizes)
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,7 +122,7 @@ def _kept(ids: np.ndarray, words: Words, repeated: np.ndarray, min_words: int, n
     offsets = np.append(0, np.cumsum(within))[words.offsets]
     kept = pa.LargeStringArray.from_buffers(len(ids), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)).cast(pa.string())
     if null is not None:
-        kept = pa.compute.if_else(null.combine_chunks() if isinstance(null, pa.ChunkedArray) else null, pa.scalar(None, pa.string()), kept)
+        kept = pc.if_else(null.combine_chunks() if isinstance(null, pa.ChunkedArray) else null, pa.scalar(None, pa.string()), kept)
     n_removed = np.diff(np.append(0, np.cumsum(removed))[words.first])
     return pa.table({"doc_id": pa.array(ids, pa.int64()), "n_words": pa.array(words.counts, pa.int64()), "n_removed": pa.array(n_removed, pa.int64()),
                      "repeats": pa.ListArray.from_arrays(pa.array(first, pa.int32()), spans), "kept": kept})

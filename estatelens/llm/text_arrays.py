@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Text is worked on in pieces of about this many bytes; a longer single text is one piece.
 PIECE_BYTES = 1 << 21
@@ -64,10 +65,9 @@ def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, powe
 def pieces(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut record batches into runs of rows holding about PIECE_BYTES of text each."""
     for batch in batches:
-        column = batch.column(text)
-        sizes = np.nan_to_num(column.nbytes and pa.compute.binary_length(column).to_numpy(zero_copy_only=False)) if len(column) else np.zeros(0)
-        group = np.cumsum(np.broadcast_to(sizes, len(column))) // PIECE_BYTES if len(column) else sizes
-        edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(column)]
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        group = np.cumsum(sizes, dtype=np.int64) // PIECE_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for start, end in zip(edges, edges[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
@@ -75,7 +75,7 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offset of each text in them (nulls are empty)."""
-    column = pa.compute.fill_null(column, "").cast(pa.large_string())
+    column = pc.fill_null(column, "").cast(pa.large_string())
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(column) + 1, column.offset * 8) if offsets else np.zeros(1, np.int64)
     data = np.frombuffer(data, np.uint8)[offsets[0]: offsets[-1]] if data else np.zeros(0, np.uint8)
@@ -124,9 +124,9 @@ def window_hashes(hashes: np.ndarray, starts: np.ndarray, n: int | np.ndarray) -
     return _range_hashes(hashes, starts, starts + n, _WORD_POWERS)
 
 
-def byte_window_hashes(data: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
-    """Hashes of the n-byte strings that begin at the given places."""
-    return _range_hashes(_BYTE_VALUES[data], starts, starts + n, _BYTE_POWERS)
+def byte_range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the byte strings between the given places."""
+    return _range_hashes(_BYTE_VALUES[data], starts, ends, _BYTE_POWERS)
 
 
 def covered(length: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -149,3 +149,16 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
         best = np.where(values[right] < values[left], right, left)
         span += step
     return best
+
+
+def code_points(column: pa.Array) -> tuple[str, np.ndarray, np.ndarray]:
+    """All texts joined, their code points, and the offset of each text among these."""
+    data, offsets = utf8(column)
+    joined = data.tobytes().decode("utf-8")
+    leading = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+    return joined, np.frombuffer(joined.encode("utf-32-le"), np.uint32), leading[offsets]
+
+
+def code_range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of code points between the given places."""
+    return _range_hashes(mix(codes + np.uint64(1)), starts, ends, _BYTE_POWERS)
