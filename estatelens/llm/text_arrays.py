@@ -18,6 +18,9 @@ PIECE_BYTES = 1 << 21
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, *range(9, 14)]] = True
+#: Every byte with A-Z in lower case.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 
@@ -83,12 +86,15 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Words:
-    """The words of a run of texts: where each starts and ends, and which text holds it."""
+    """The words of a run of texts: where each starts and ends, and which text holds it.
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    between tells for each byte value whether it separates words.
+    """
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE):
         self.data, self.offsets = data, offsets
         inside = np.zeros(len(data) + 1, bool)
-        np.logical_not(_SPACE[data], out=inside[:-1])
+        np.logical_not(between[data], out=inside[:-1])
         edge = np.empty(len(data) + 1, bool)
         edge[0] = True
         np.not_equal(inside[1:], inside[:-1], out=edge[1:])
@@ -108,9 +114,8 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
-    def hashes(self, data: np.ndarray | None = None) -> np.ndarray:
-        """One hash per word; data may hold other bytes of the same layout, such as lower-cased ones."""
-        return _range_hashes(_BYTE_VALUES[self.data if data is None else data], self.starts, self.ends, _BYTE_POWERS)
+    def hashes(self) -> np.ndarray:
+        return _range_hashes(_BYTE_VALUES[self.data], self.starts, self.ends, _BYTE_POWERS)
 
     def windows(self, n: int) -> np.ndarray:
         """First words of all runs of n consecutive words of one text."""
