@@ -43,7 +43,7 @@ def _block(texts: pa.Table) -> tuple[int, np.ndarray, Words]:
     return texts.column("block")[0].as_py(), ids, Words(data, offsets)
 
 
-def repeated_passages(documents: DataFrame, min_words: int = 13) -> DataFrame:
+def repeated_passages(documents: DataFrame, min_words: int = 13, own_space: bool = False) -> DataFrame:
     """Each document without the words that lie in a window of min_words words which also starts in a
     document with a smaller doc_id.
 
@@ -51,7 +51,8 @@ def repeated_passages(documents: DataFrame, min_words: int = 13) -> DataFrame:
 
     * doc_id, n_words, n_removed (a null or empty text has no words);
     * repeats: the maximal repeats as word positions {start, end}, end exclusive;
-    * kept: the remaining words joined by one space (null for a null text).
+    * kept: the remaining words joined by one space, or, with own_space, the text with only the repeats and
+      the white space after them cut out (null for a null text).
 
     Windows are judged on the input, not on what earlier removals leave.  Among equal documents the one
     with the smallest doc_id stays whole.  Hashes of 64 bits stand for the windows.
@@ -87,14 +88,14 @@ def repeated_passages(documents: DataFrame, min_words: int = 13) -> DataFrame:
 
     def without_repeats(texts: pa.Table, earlier: pa.Table) -> pa.Table:
         if not texts.num_rows:
-            return _kept(np.zeros(0, np.int64), Words(*utf8(pa.array([], pa.string()))), np.zeros(0, np.int64), min_words, None)
+            return _kept(np.zeros(0, np.int64), Words(*utf8(pa.array([], pa.string()))), np.zeros(0, np.int64), min_words, own_space, None)
         _, ids, words = _block(texts)
         starts, windows, _ = _windows(words, min_words)
         owner = ids[words.row[starts]]
         _, first, place = blocks.first_per_key(windows, owner)
         (keys,) = blocks.flat(earlier, "keys")
         repeated = (owner > first[place]) | np.isin(windows.view(np.int64), keys)
-        return _kept(ids, words, starts[repeated], min_words, texts.column("text").is_null())
+        return _kept(ids, words, starts[repeated], min_words, own_space, texts.column("text").is_null())
 
     by_block = texts.groupBy("block")
     shared = by_block.applyInArrow(seeds, REQUEST).groupBy("part").applyInArrow(shared_seeds, REPLY)
@@ -104,7 +105,7 @@ def repeated_passages(documents: DataFrame, min_words: int = 13) -> DataFrame:
         without_repeats, "doc_id bigint, n_words bigint, n_removed bigint, repeats array<struct<start: bigint, end: bigint>>, kept string")
 
 
-def _kept(ids: np.ndarray, words: Words, repeated: np.ndarray, min_words: int, null: pa.Array | None) -> pa.Table:
+def _kept(ids: np.ndarray, words: Words, repeated: np.ndarray, min_words: int, own_space: bool, null: pa.Array | None) -> pa.Table:
     removed = covered(len(words), repeated, repeated + min_words)
     change = np.flatnonzero(np.diff(removed, prepend=False, append=False) | np.isin(np.arange(len(words) + 1), words.first))
     inside = np.append(removed, False)[change]
@@ -114,11 +115,19 @@ def _kept(ids: np.ndarray, words: Words, repeated: np.ndarray, min_words: int, n
     origin = words.first[rows]
     spans = pa.StructArray.from_arrays([pa.array(starts - origin), pa.array(ends - origin)], ["start", "end"])
 
+    if own_space:
+        next_word = np.append(words.starts[1:], len(words.data))
+        cut_end = np.minimum(next_word, words.offsets[words.row + 1])
+        data, within = words.data, ~covered(len(words.data), words.starts[removed], cut_end[removed])
+        return _table(ids, words, removed, spans, first, data[within], within, null)
     keep = np.flatnonzero(~removed)
     last = np.diff(words.row[keep], append=-1) != 0
     within = covered(len(words.data), words.starts[keep], words.ends[keep] + ~last)
     blank = covered(len(words.data), words.ends[keep][~last], words.ends[keep][~last] + 1)
-    data = np.where(blank, np.uint8(32), words.data)[within]
+    return _table(ids, words, removed, spans, first, np.where(blank, np.uint8(32), words.data)[within], within, null)
+
+
+def _table(ids, words: Words, removed: np.ndarray, spans: pa.Array, first: np.ndarray, data: np.ndarray, within: np.ndarray, null: pa.Array | None) -> pa.Table:
     offsets = np.append(0, np.cumsum(within))[words.offsets]
     kept = pa.LargeStringArray.from_buffers(len(ids), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)).cast(pa.string())
     if null is not None:
@@ -128,6 +137,19 @@ def _kept(ids: np.ndarray, words: Words, repeated: np.ndarray, min_words: int, n
                      "repeats": pa.ListArray.from_arrays(pa.array(first, pa.int32()), spans), "kept": kept})
 
 
+def without_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
+    """The documents, with all their columns, without passages that an earlier document holds.
+
+    The other text stays as it is; n_chars, if there, is set anew.  Documents of which nothing is left are
+    dropped.
+    """
+    cut = repeated_passages(documents, min_words, own_space=True).where("n_removed = 0 OR n_removed < n_words")
+    joined = documents.drop("text").join(cut.select(F.col("doc_id").alias("_id"), F.col("kept").alias("text")), F.col("doc_id") == F.col("_id"))
+    if "n_chars" in documents.columns:
+        joined = joined.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    return joined.select(*documents.columns)
+
+
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words removed from every document as repeats of 13 words or more, and a digest of what is kept."""
     result = repeated_passages(spark.read.parquet(f"{data_dir}/documents.parquet"), min_words=13)

@@ -9,7 +9,6 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from estatelens.llm.text_arrays import Words, byte_range_hashes, covered, mix, pieces, utf8, window_hashes
 
@@ -19,7 +18,7 @@ LINE_LIMIT = 0.30
 MIN_WORDS, REPEAT_WINDOW, REPEAT_PERCENT = 20, 8, 30
 
 MEASURES = ("doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-            "dup_line_chars bigint, " + ", ".join(f"dup_{n}gram_chars bigint" for n in COVERAGE_LIMITS))
+            "dup_line_chars bigint, " + "".join(f"dup_{n}gram_chars bigint, " for n in COVERAGE_LIMITS) + "base_failed boolean, kept boolean")
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -64,11 +63,16 @@ def _measures(batch: pa.RecordBatch) -> pa.RecordBatch:
     char_sums = np.append(0, np.cumsum(chars))
     line_chars = np.bincount(row[repeated], char_sums[last_word[repeated]] - char_sums[first_word[repeated]], len(offsets) - 1)
 
-    columns = [batch.column("doc_id").cast(pa.int64()), words.counts, per_text(chars), np.diff(np.append(0, np.cumsum(_SYMBOL[data]))[offsets]),
-               np.bincount(row[repeated], minlength=len(offsets) - 1), per_text(in_runs[REPEAT_WINDOW]), line_chars,
-               *(per_text(chars * in_runs[n]) for n in COVERAGE_LIMITS)]
+    repeat_words, total = per_text(in_runs[REPEAT_WINDOW]), per_text(chars)
+    run_chars = [per_text(chars * in_runs[n]) for n in COVERAGE_LIMITS]
+    failed = (words.counts < MIN_WORDS) | (100 * repeat_words > REPEAT_PERCENT * words.counts)
+    kept = ~failed & (line_chars <= LINE_LIMIT * total)
+    for found, limit in zip(run_chars, COVERAGE_LIMITS.values()):
+        kept &= found <= limit * total
+    numbers = [words.counts, total, np.diff(np.append(0, np.cumsum(_SYMBOL[data]))[offsets]),
+               np.bincount(row[repeated], minlength=len(offsets) - 1), repeat_words, line_chars, *run_chars]
     names = [field.split(" ")[0] for field in MEASURES.split(", ")]
-    return pa.RecordBatch.from_arrays([column if isinstance(column, pa.Array) else pa.array(column.astype(np.int64)) for column in columns], names)
+    return pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), *(pa.array(n.astype(np.int64)) for n in numbers), pa.array(failed), pa.array(kept)], names)
 
 
 def repetition_measures(documents: DataFrame) -> DataFrame:
@@ -84,16 +88,21 @@ def repetition_measures(documents: DataFrame) -> DataFrame:
     * base_failed: under 20 words, or over 30% of the words in repeated windows;
     * kept: not base_failed, and every share of characters within COVERAGE_LIMITS and LINE_LIMIT.
     """
-    measured = documents.select("doc_id", "text").mapInArrow(lambda batches: map(_measures, pieces(batches)), MEASURES)
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > REPEAT_PERCENT * F.col("n_words"))
-    within = F.col("dup_line_chars") <= LINE_LIMIT * F.col("word_chars")
-    for n, limit in COVERAGE_LIMITS.items():
-        within &= F.col(f"dup_{n}gram_chars") <= limit * F.col("word_chars")
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & within)
+    return documents.select("doc_id", "text").mapInArrow(lambda batches: map(_measures, pieces(batches)), MEASURES)
+
+
+def without_repetitive(documents: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose texts repetition_measures() keeps."""
+
+    def kept(batches):
+        for batch in pieces(batches):
+            yield batch.filter(_measures(batch).column("kept"))
+
+    return documents.mapInArrow(kept, documents.schema)
 
 
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repetition measures of every document and the verdict on it."""
     measures = repetition_measures(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    return measures.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-                           "dup_line_chars", *(f"dup_{n}gram_chars" for n in COVERAGE_LIMITS))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return measures.select(*first, *(name for name in measures.columns if name not in first))

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from estatelens.llm.repeated_passages import repeated_passages
+from estatelens.llm.repeated_passages import repeated_passages, without_repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, keys string, block string"
@@ -64,3 +64,12 @@ def test_given_tables(spark, odd):
     want = plain([(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()], 13)
     got = {r.doc_id: hashlib.sha256((r.kept or "").encode()).digest() for r in repeated_passages(docs).collect()}
     assert got == {i: hashlib.sha256(kept.encode()).digest() for i, (_, _, kept) in want.items()}
+
+
+def test_other_text_stays_as_it_is(spark):
+    shared = " ".join(f"s{i}" for i in range(60))
+    docs = [(1, f"A\n\n{shared}\tend", 3, "x"), (2, f" start \n{shared}\n\n tail ", None, "y"), (3, shared, 5, None), (4, None, 1, "z"), (5, "é  a", 1, "z")]
+    frame = spark.createDataFrame(docs, "doc_id bigint, text string, n_chars bigint, kept string")
+    rows = without_repeated_passages(frame).collect()
+    assert sorted((r.doc_id, r.text, r.kept) for r in rows if r.text) == [(1, docs[0][1], "x"), (2, " start \ntail ", "y"), (5, "é  a", "z")]
+    assert {r.doc_id: r.n_chars for r in rows} == {r.doc_id: len(r.text) if r.text else None for r in rows} and len(rows) == 4
