@@ -25,6 +25,11 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes separate words."""
+    return _SPACE[data]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits (a bijection on unsigned 64-bit integers)."""
     x = x.astype(np.uint64)
