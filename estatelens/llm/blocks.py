@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 1024
 
 
 def dealt_into_blocks(documents: DataFrame) -> tuple[DataFrame, int]:
