@@ -1,10 +1,11 @@
 """Documents whose sets of word shingles are similar, by parity sketches.
 
-A set of shingles is dealt by hash into K chunks, and each chunk keeps the exclusive or of its shingles'
-hashes.  One shingle more or less changes one chunk, so the number of differing chunks is a lower bound
-of the symmetric difference.  Two sets of similar size and enough overlap differ by fewer than K
-shingles, where K follows from the size band, so they agree in at least one chunk: sets are joined on
-whole chunks, and the candidates are verified on the shingles themselves.
+Every set has a bit sketch: each shingle flips one bit, so the number of bits in which two sketches differ
+is at most the symmetric difference of the sets, and pairs that differ in too many bits are no candidates.
+To find candidates without comparing all pairs, a set is also dealt by hash into K chunks, and each chunk keeps the exclusive or of its shingles'
+hashes.  One shingle more or less changes one chunk.  Two sets of similar size and enough overlap differ
+by fewer than K shingles, where K follows from the size band, so they agree in at least one chunk.  Sets
+are joined on whole chunks, filtered by their bit sketches and verified on the shingles themselves.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from estatelens.llm.components import components
 from estatelens.llm.tables import written
 from estatelens.llm.text_arrays import LOWER, Words, mix, pieces, utf8, window_hashes
 
+#: Length of the bit sketches in 64-bit words.
+SKETCH_WORDS = 16
 #: Chunks with fewer shingles say little and are left out where a set has FIRM_CHUNKS or more.
 FIRM_SHINGLES, FIRM_CHUNKS = 3, 8
 #: Sets with few chunks are sketched several times, until they have so many.
@@ -54,6 +57,14 @@ class _Sets:
         #: One id for equal sets; 0 for empty ones.
         self.ids = np.where(self.sizes > 0, mix(sums[self.first[1:]] - sums[self.first[:-1]] + self.sizes.astype(np.uint64)) | np.uint64(1), np.uint64(0)).view(np.int64)
 
+    def sketches(self) -> np.ndarray:
+        """The bit sketches of all sets, end to end."""
+        bits = mix(self.hashes + np.uint64(0xA0761D6478BD642F))
+        sketch = np.zeros(len(self.sizes) * SKETCH_WORDS, np.uint64)
+        word = self.row * SKETCH_WORDS + (bits >> np.uint64(32)).astype(np.int64) % SKETCH_WORDS
+        np.bitwise_xor.at(sketch, word, np.uint64(1) << (bits & np.uint64(63)))
+        return sketch.view(np.int64)
+
     def chunk_keys(self, percent: int) -> tuple[np.ndarray, np.ndarray]:
         """Keys of all chunks worth joining on, and the set that each belongs to (ids, repeated)."""
         keys, owners = [], []
@@ -88,9 +99,10 @@ def _shingle_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
     def rows(batches):
         for batch in pieces(batches):
             sets = _Sets(batch.column("text"), shingle_words)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(sets.sizes), pa.array(sets.ids)], ["doc_id", "n_shingles", "set_id"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(sets.sizes), pa.array(sets.ids),
+                                               blocks.lists(sets.sketches(), np.arange(batch.num_rows + 1) * SKETCH_WORDS)], ["doc_id", "n_shingles", "set_id", "sketch"])
 
-    return documents.select("doc_id", "text").mapInArrow(rows, "doc_id bigint, n_shingles bigint, set_id bigint")
+    return documents.select("doc_id", "text").mapInArrow(rows, "doc_id bigint, n_shingles bigint, set_id bigint, sketch array<bigint>")
 
 
 def _chunk_members(documents: DataFrame, n_parts: int, shingle_words: int, percent: int) -> DataFrame:
@@ -119,6 +131,13 @@ def _chunk_members(documents: DataFrame, n_parts: int, shingle_words: int, perce
             .groupBy("part").applyInArrow(shared, "chunk bigint, set_id bigint"))
 
 
+def _can_be_similar(percent: int):
+    """Whether sizes and sketches of two sets, n_shingles and sketch against other_size and other_sketch, allow a link."""
+    flipped = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    return ((100 * F.least("n_shingles", "other_size") >= percent * F.greatest("n_shingles", "other_size"))
+            & ((100 + percent) * flipped <= (100 - percent) * (F.col("n_shingles") + F.col("other_size"))))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose intersection is at least percent of their union."""
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("own"))
@@ -144,7 +163,7 @@ def similar_documents(documents: DataFrame, shingle_words: int = 4, percent: int
     sets = written(_shingle_sets(documents, shingle_words), "shingle-sets")
     n_parts = max(1, -(-sets.count() // PART_ROWS))
     members = written(_chunk_members(documents, n_parts, shingle_words, percent), "chunk-members")
-    holders = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+    holders = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
 
     def shingles(batches):
         for batch in pieces(batches):
@@ -155,19 +174,25 @@ def similar_documents(documents: DataFrame, shingle_words: int = 4, percent: int
     full = written(documents.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id").select("set_id", "text")
                    .mapInArrow(shingles, "set_id bigint, shingles array<bigint>"), "shingles")
 
-    centres = members.groupBy("chunk").agg(F.min("set_id").alias("a"))
-    stars = members.join(centres, "chunk").where("a <> set_id").select("a", F.col("set_id").alias("b")).distinct()
+    # The set that shares chunks with most others is the likeliest original of a group of near copies.
+    crowds = members.groupBy("chunk").agg(F.count("*").alias("crowd"))
+    shared = members.join(crowds, "chunk").groupBy("set_id").agg(F.sum("crowd").alias("shared"))
+    centres = members.join(shared, "set_id").groupBy("chunk").agg(F.max(F.struct("shared", "set_id"))["set_id"].alias("a"))
+    sketches = holders.select("set_id", "n_shingles", "sketch")
+    other = sketches.toDF("a", "other_size", "other_sketch")
+    stars = members.join(centres, "chunk").where("a <> set_id").select("a", "set_id").distinct()
+    stars = stars.join(sketches, "set_id").join(other, "a").where(_can_be_similar(percent)).select("a", F.col("set_id").alias("b"))
     links = written(_verified(stars, full, percent), "star-links")
 
     linked = components(links)
     placed = written(members.join(linked.withColumnRenamed("id", "set_id"), "set_id", "left")
-                     .join(holders.select("set_id", "n_shingles"), "set_id")
-                     .select("chunk", "set_id", "n_shingles", F.coalesce("component", "set_id").alias("component")), "placed-members")
-    mixed = placed.groupBy("chunk").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("set_id").alias("centre")).where("low < high")
-    open_members = placed.join(mixed.select("chunk", "centre"), "chunk").where("set_id <> centre").drop("centre")
-    other = open_members.toDF("chunk", "b", "other_size", "other_component")
-    fits = (100 * F.least("n_shingles", "other_size") >= percent * F.greatest("n_shingles", "other_size"))
-    rest = (open_members.join(other, "chunk").where((F.col("set_id") < F.col("b")) & (F.col("component") != F.col("other_component")) & fits)
+                     .select("chunk", "set_id", F.coalesce("component", "set_id").alias("component")), "placed-members")
+    mixed = placed.groupBy("chunk").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    open_members = placed.join(mixed.select("chunk"), "chunk").join(sketches, "set_id")
+    other = open_members.select("chunk", F.col("set_id").alias("b"), F.col("component").alias("other_component"),
+                                F.col("n_shingles").alias("other_size"), F.col("sketch").alias("other_sketch"))
+    rest = (open_members.join(other, (open_members.chunk == other.chunk) & (F.col("set_id") < F.col("b"))
+                              & (F.col("component") != F.col("other_component")) & _can_be_similar(percent))
             .select(F.col("set_id").alias("a"), "b").distinct())
     linked = components(links.union(_verified(rest, full, percent)))
 
