@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 1024
 
 
-def dealt_into_blocks(documents: DataFrame) -> tuple[DataFrame, int]:
+def dealt_into_blocks(documents: DataFrame, rows: int | None = None) -> tuple[DataFrame, int]:
     """doc_id and text with their block number, kept together by block; and the number of blocks."""
-    n_blocks = max(1, -(-documents.count() // BLOCK_ROWS))
+    n_blocks = max(1, -(-documents.count() // (rows or BLOCK_ROWS)))
     block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int")
     return documents.select("doc_id", "text", block.alias("block")).repartition("block"), n_blocks
 

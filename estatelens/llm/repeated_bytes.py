@@ -23,6 +23,8 @@ from estatelens.llm.text_arrays import byte_range_hashes, covered, is_space, utf
 
 #: Leading bytes that suffixes are partitioned and sorted by: two 8-byte digits.
 LEAD = 16
+#: Documents per block: a byte costs more memory here than where only words are hashed.
+BLOCK_ROWS = 512
 #: Documents that the splitters are learned from.  Results don't depend on them.
 SAMPLE_ROWS = 512
 
@@ -106,7 +108,7 @@ def repeated_bytes(documents: DataFrame, length: int = 50) -> DataFrame:
     earlier removals leave.  Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and kept
     (the remaining bytes end to end; a cut may fall within a character).
     """
-    texts, n_blocks = blocks.dealt_into_blocks(documents)
+    texts, n_blocks = blocks.dealt_into_blocks(documents, BLOCK_ROWS)
     n_parts = -(-n_blocks // 2)
     splitters = _splitters(documents, length, n_parts)
 
@@ -147,8 +149,11 @@ def repeated_bytes(documents: DataFrame, length: int = 50) -> DataFrame:
 
     def repeats(rows: pa.Table) -> pa.Table:
         docs, places, befores, windows = blocks.flat(rows, "docs", "places", "befores", "windows")
-        data = np.frombuffer(b"".join(rows.column("bytes").to_pylist()), np.uint8)
-        sizes = windows + (length - 1)
+        sizes = windows.astype(np.int64) + (length - 1)
+        row_ends = np.cumsum(pc.list_value_length(rows.column("docs")).to_numpy())
+        row_bytes = np.diff(np.append(0, np.cumsum(sizes))[np.append(0, row_ends)])
+        data = np.frombuffer(b"".join(pa.decompress(content, int(size), codec="zstd", asbytes=True) if size else b""
+                                      for content, size in zip(rows.column("bytes").to_pylist(), row_bytes)), np.uint8)
         begins = np.cumsum(sizes) - sizes
         # Sort by the leading bytes, digit by digit, and keep suffixes that a neighbour agrees with.
         digits = _leads(data, begins + befores) if len(docs) else np.zeros((0, 2), np.uint64)
@@ -213,7 +218,7 @@ def _suffix_rows(block: int, data: np.ndarray, part, docs, places, low, end, sta
     first = np.minimum(np.arange(len(edges)), 1) * len(known[0])
     return pa.table({
         "part": pa.array(part[heads].astype(np.int32)), "block": pa.array(np.full(len(heads), block, np.int32)),
-        "bytes": pa.array([content[sums[a]: sums[b]].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()),
+        "bytes": pa.array([pa.compress(content[sums[a]: sums[b]].tobytes(), codec="zstd", asbytes=True) for a, b in zip(edges, edges[1:])], pa.binary()),
         "docs": blocks.lists(docs, edges), "places": blocks.lists(low - starts, edges), "befores": blocks.lists((places - low).astype(np.int32), edges),
         "windows": blocks.lists((sizes - length + 1).astype(np.int32), edges),
         "known_docs": blocks.lists(known[0], first), "known_starts": blocks.lists(known[1], first), "known_ends": blocks.lists(known[2], first)})

@@ -43,7 +43,7 @@ def made_up_documents():
 
 @pytest.mark.parametrize("length,rows", [(50, 2048), (50, 3), (20, 5)])
 def test_equals_a_plain_search(spark, monkeypatch, length, rows):
-    monkeypatch.setattr("estatelens.llm.blocks.BLOCK_ROWS", rows)
+    monkeypatch.setattr("estatelens.llm.repeated_bytes.BLOCK_ROWS", rows)
     docs = made_up_documents()
     got = repeated_bytes(spark.createDataFrame(docs, "doc_id bigint, text string, kept string, block int"), length).collect()
     want = plain(docs, length)
