@@ -99,7 +99,8 @@ def mixed_pieces(sizes: DataFrame, targets: DataFrame, seed: int = 7) -> DataFra
     first = F.greatest(F.col("start"), F.col("block") * F.col("block_words"))
     end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * F.col("block_words"))
     pieces = blocks.select("source_no", "block", "doc_id", (first - F.col("start")).alias("first_word"), (end - first).alias("n_words"))
-    return pieces.join(_draws(sources, seed), ["source_no", "block"]).select("shard", "epoch", "doc_id", "first_word", "n_words")
+    # Both sides grow with the corpus, which their estimated sizes don't show.
+    return pieces.join(_draws(sources, seed).hint("merge"), ["source_no", "block"]).select("shard", "epoch", "doc_id", "first_word", "n_words")
 
 
 def mixed_documents(documents: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0) -> DataFrame:

@@ -108,8 +108,7 @@ def repeated_bytes(documents: DataFrame, length: int = 50) -> DataFrame:
     earlier removals leave.  Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and kept
     (the remaining bytes end to end; a cut may fall within a character).
     """
-    texts, n_blocks = blocks.dealt_into_blocks(documents, BLOCK_ROWS)
-    n_parts = -(-n_blocks // 2)
+    texts, n_parts = blocks.dealt_into_blocks(documents, BLOCK_ROWS)
     splitters = _splitters(documents, length, n_parts)
 
     def block_of(texts: pa.Table):

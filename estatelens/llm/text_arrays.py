@@ -66,7 +66,8 @@ _BYTE_POWERS, _WORD_POWERS = _Powers(_BASE), _Powers(0xD1342543DE82EF95)
 def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers: _Powers) -> np.ndarray:
     up, down = powers.get(len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[: len(values)], out=sums[1:])
+    np.multiply(values, up[: len(values)], out=sums[1:])
+    np.cumsum(sums, out=sums)
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
