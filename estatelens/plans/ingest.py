@@ -22,18 +22,18 @@ INGESTED_COLUMNS = ["file_name", "line_no", *FEED_COLUMNS]
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
 
-def write_ingest(parsed: DataFrame, path: str) -> tuple[str, str]:
-    """Write valid rows and rejected lines of ``parsed`` in one pass; return (listings path, quarantine path)."""
+def write_ingest(parsed: DataFrame, path: str) -> DataFrame:
+    """Write valid rows and rejected lines of ``parsed`` in one pass, by ``outcome``; return the table."""
     kept = parsed.where(F.col("outcome").isin("valid", "rejected"))
     kept.write.partitionBy("outcome").parquet(path)
-    return f"{path}/outcome=valid", f"{path}/outcome=rejected"
+    return parsed.sparkSession.read.schema(kept.schema).parquet(path)
 
 
 def ingest_listing_files(spark: SparkSession, data_dir: str, view_name: str = "ingested_listings") -> DataFrame:
     """Typed listing rows of every valid feed line; rejected lines go to a quarantine table."""
     parsed = feed.parse_feed_lines(listing_files(spark, data_dir))
-    valid_path, _ = write_ingest(parsed, f"{run_dir(spark, 'feed-ingest')}/tables")
-    valid = spark.read.parquet(valid_path).select(*INGESTED_COLUMNS)
+    written = write_ingest(parsed, f"{run_dir(spark, 'feed-ingest')}/tables")
+    valid = written.where(F.col("outcome") == "valid").select(*INGESTED_COLUMNS)
     valid.createOrReplaceTempView(view_name)
     return valid
 

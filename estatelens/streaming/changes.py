@@ -30,8 +30,6 @@ from estatelens.sources.tables import CHANGE_SCHEMA, listings, stream_table
 
 # Days after the end of a change's day during which it still counts in the daily activity.
 ALLOWANCE_DAYS = 2
-# How long after a change's first arrival a redelivered copy is still recognised by the sketch stream.
-REDELIVERY_HORIZON = "7 days"
 
 
 def change_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,12 +44,6 @@ def run_query(writer, available_now: bool = True):
     return query
 
 
-def arrival_time(received: str = "received_at"):
-    """The arrival clock as an event-time timestamp (the wall-clock value read as UTC)."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(received)))
-
-
 # --- current listings -----------------------------------------------------------
 
 def run_latest_listing_state(changes: DataFrame, table: ops.CurrentListings, checkpoint: str,
@@ -145,13 +137,14 @@ FROM judged GROUP BY change_date, op
 
 # --- running price quantile ----------------------------------------------------------
 
-def change_price_quantile(changes: DataFrame, p: float = 0.9, relative_error: float = 0.001,
-                          horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """Streaming aggregate: count and sketch p-quantile of the prices of distinct upserts."""
+def change_price_quantile(changes: DataFrame, p: float = 0.9, relative_error: float = 0.001) -> DataFrame:
+    """Streaming aggregate: count and sketch p-quantile of the prices of distinct upserts.
+
+    The ids of all changes seen stay in the query's checkpointed state, so a copy counts once however
+    late it arrives, and a late new change always counts.
+    """
     accuracy = int(round(1.0 / relative_error))
-    distinct = (changes.withColumn("arrival", arrival_time())
-                .withWatermark("arrival", horizon)
-                .dropDuplicatesWithinWatermark(["change_id"]))
+    distinct = changes.dropDuplicates(["change_id"])
     priced = distinct.where((F.col("op") == "upsert") & is_present("price"))
     return priced.groupBy().agg(F.count(F.lit(1)).alias("n"),
                                 F.percentile_approx("price", p, accuracy).cast("double").alias("quantile_90"))

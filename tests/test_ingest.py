@@ -58,3 +58,22 @@ def test_folder_reader_numbers_lines(spark, tmp_path):
     lines = feed.read_feed_folder(spark, str(tmp_path)).orderBy("line_no").collect()
     assert [(r["line_no"], r["line"]) for r in lines] == [(1, "a"), (2, "b\r"), (3, ""), (4, "c")]
     assert lines[0]["file_name"].endswith("incoming/2024-01-01/feed-000-00000.csv")
+
+
+def _feed_table(spark, folder, lines):
+    """A listing_files table of one file with the given lines (made up for the test)."""
+    rows = [("incoming/2024-01-01/feed-001-00001.csv", i + 1, line) for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, "file_name string, line_no int, line string").write.parquet(f"{folder}/listing_files.parquet")
+    return str(folder)
+
+
+def test_quoted_fields_of_any_length_and_shape(spark, tmp_path):
+    cities = {1: ('"' + "a, " * 60000 + 'b"', "a, " * 60000 + "b"), 2: ('"Alder" North', '"Alder" North'), 3: ('"say ""hi"", ok"', 'say "hi", ok'), 4: ('"open', '"open')}
+    lines = [f"{i},7,for_sale,1.0,3,2,0.1,{raw},Ohio,601.0,900.0," for i, (raw, _) in cities.items()]
+    rows = ingest.ingest_listing_files(spark, _feed_table(spark, tmp_path, lines)).collect()
+    assert {r["listing_id"]: r["city"] for r in rows} == {i: text for i, (_, text) in cities.items()}
+
+
+def test_feeds_without_a_valid_line(spark, tmp_path):
+    for name, lines in {"rejected": ["x,y"], "empty": []}.items():
+        assert ingest.ingest_listing_files(spark, _feed_table(spark, tmp_path / name, lines)).collect() == []

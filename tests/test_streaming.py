@@ -1,5 +1,6 @@
 """Streaming jobs: final results against SQL, and batching / restart laws on staged deliveries."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -124,3 +125,16 @@ def test_quantile_stream_ignores_copies_across_batches(spark, sf001, tmp_path):
     _, rows = duckdb_rows(sf001, """SELECT count(DISTINCT change_id) FROM listing_changes
                                     WHERE op = 'upsert' AND price IS NOT NULL AND NOT isnan(price)""")
     assert n == rows[0][0]
+
+
+def test_quantile_stream_counts_late_changes_once_after_a_stop(spark, tmp_path):
+    # Made-up changes: a copy of the first arrives 16 days later, and one received early is delivered last.
+    days = [("2024-03-01", 1), ("2024-03-09", 2), ("2024-03-22", 3), ("2024-03-17", 1), ("2024-03-02", 4)]
+    inbox, work = tmp_path / "inbox", run_dir(spark, "quantile-late")
+    inbox.mkdir()
+    for i, (day, change) in enumerate(days):
+        row = {f.name: None for f in CHANGE_SCHEMA} | {"change_id": change, "listing_id": change, "op": "upsert", "price": 10.0 * change,
+                                                       "changed_at": dt.datetime.fromisoformat(day), "received_at": dt.datetime.fromisoformat(day)}
+        spark.createDataFrame([tuple(row.values())], CHANGE_SCHEMA).write.parquet(str(inbox / f"part-{i}"))
+        path = streams.run_change_price_quantile(_staged_stream(spark, str(inbox)), work)
+    assert spark.read.parquet(path).first()["n"] == 4
