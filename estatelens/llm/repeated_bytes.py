@@ -27,6 +27,8 @@ LEAD = 16
 BLOCK_ROWS = 512
 #: Documents that the splitters are learned from.  Results don't depend on them.
 SAMPLE_ROWS = 512
+#: Bytes of suffixes that a bucket compares at a time (more only where a single leading string has more).
+RUN_BYTES = 1 << 20
 
 REQUEST = "part int, block int, keys array<bigint>"
 REPLY = "block int, keys array<bigint>"
@@ -99,6 +101,26 @@ def _splitters(documents: DataFrame, length: int, n_parts: int) -> np.ndarray:
     return np.unique(leads[np.linspace(0, len(leads) - 1, n_parts + 1).astype(int)[1:-1]]) if len(leads) else leads
 
 
+def _gathered(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The byte strings at the given places, end to end."""
+    sums = np.cumsum(sizes, dtype=np.int64)
+    return data[np.arange(sums[-1] if len(sums) else 0) + np.repeat(starts - sums + sizes, sizes)]
+
+
+def _later_spans(data: np.ndarray, begins: np.ndarray, windows: np.ndarray, docs: np.ndarray, names: np.ndarray, length: int):
+    """Spans of the named suffixes' surroundings whose strings a smaller doc_id among them has too: name, start, end."""
+    owner = np.repeat(np.arange(len(begins)), windows)
+    ahead = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+    content = _gathered(data, begins, windows + (length - 1))
+    starts = np.arange(len(owner)) + owner * (length - 1)
+    _, first, place = blocks.first_per_key(byte_range_hashes(content, starts, starts + length), docs[owner])
+    later = docs[owner] > first[place]
+    owner, ahead = owner[later], ahead[later]
+    new = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(ahead, prepend=-1) != 1))
+    last = np.append(new, len(owner))[1:] - 1
+    return names[owner[new]], ahead[new], ahead[last] + length
+
+
 def repeated_bytes(documents: DataFrame, length: int = 50) -> DataFrame:
     """Each document without the bytes that lie in a string of the given length which also starts in a
     document with a smaller doc_id.
@@ -158,22 +180,21 @@ def repeated_bytes(documents: DataFrame, length: int = 50) -> DataFrame:
         digits = _leads(data, begins + befores) if len(docs) else np.zeros((0, 2), np.uint64)
         order = np.lexsort((digits[:, 1], digits[:, 0]))
         same = (digits[order][1:] == digits[order][:-1]).all(axis=1)
-        paired = np.zeros(len(docs), bool)
-        paired[order[1:][same]] = paired[order[:-1][same]] = True
-        chosen = np.flatnonzero(paired)
-        owner = np.repeat(chosen, windows[chosen])
-        ahead = np.arange(len(owner)) - np.repeat(np.cumsum(windows[chosen]) - windows[chosen], windows[chosen])
-        starts = begins[owner] + ahead
-        _, first, place = blocks.first_per_key(byte_range_hashes(data, starts, starts + length), docs[owner])
-        later = docs[owner] > first[place]
-        owner, ahead = owner[later], ahead[later]
-        new = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(ahead, prepend=-1) != 1))
-        last = np.append(new[1:], len(owner)) - 1
+        paired = np.append(same, False)[: len(docs)]
+        paired[1:] |= same
+        heads = np.append(True, ~same)[: len(docs)][paired]
+        chosen = order[paired]
+        # Equal strings have equal leading bytes, so runs of whole groups are compared on their own.
+        run = (np.cumsum(sizes[chosen]) // RUN_BYTES)[heads]
+        edges = np.append(np.flatnonzero(heads)[np.diff(run, prepend=-1) != 0], len(chosen))
+        spans = [_later_spans(data, begins[some], windows[some], docs[some], some, length)
+                 for some in (chosen[a:b] for a, b in zip(edges, edges[1:]))]
+        owner, opens, closes = (np.concatenate([np.zeros(0, np.int64), *part]) for part in (zip(*spans) if spans else ((), (), ())))
         entry_blocks = np.repeat(rows.column("block").to_numpy(), pc.list_value_length(rows.column("docs")).to_numpy())
         known = blocks.flat(rows, "known_docs", "known_starts", "known_ends")
         known_blocks = np.repeat(rows.column("block").to_numpy(), pc.list_value_length(rows.column("known_docs")).to_numpy())
         columns = [np.concatenate(pair) for pair in zip(
-            (entry_blocks[owner[new]], docs[owner[new]], places[owner[new]] + ahead[new], places[owner[last]] + ahead[last] + length), (known_blocks, *known))]
+            (entry_blocks[owner], docs[owner], places[owner] + opens, places[owner] + closes), (known_blocks, *known))]
         order = np.argsort(columns[0], kind="stable")
         block, doc, start, end = (column[order] for column in columns)
         edges = np.append(np.flatnonzero(np.diff(block, prepend=-1)), len(block))
@@ -211,13 +232,11 @@ def _suffix_rows(block: int, data: np.ndarray, part, docs, places, low, end, sta
         heads, part = np.zeros(1, np.int64), np.array([block])
     edges = np.append(heads, len(docs))
     sizes = end - low
-    content = data[np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)]
-    sums = np.append(0, np.cumsum(sizes))
     known = known if known is not None else (np.zeros(0, np.int64),) * 3
     first = np.minimum(np.arange(len(edges)), 1) * len(known[0])
     return pa.table({
         "part": pa.array(part[heads].astype(np.int32)), "block": pa.array(np.full(len(heads), block, np.int32)),
-        "bytes": pa.array([pa.compress(content[sums[a]: sums[b]].tobytes(), codec="zstd", asbytes=True) for a, b in zip(edges, edges[1:])], pa.binary()),
+        "bytes": pa.array([pa.compress(_gathered(data, low[a:b], sizes[a:b]).tobytes(), codec="zstd", asbytes=True) for a, b in zip(edges, edges[1:])], pa.binary()),
         "docs": blocks.lists(docs, edges), "places": blocks.lists(low - starts, edges), "befores": blocks.lists((places - low).astype(np.int32), edges),
         "windows": blocks.lists((sizes - length + 1).astype(np.int32), edges),
         "known_docs": blocks.lists(known[0], first), "known_starts": blocks.lists(known[1], first), "known_ends": blocks.lists(known[2], first)})

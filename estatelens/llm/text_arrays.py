@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 
 #: Text is worked on in pieces of about this many bytes; a longer single text is one piece.
 PIECE_BYTES = 1 << 21
+#: Bytes are hashed this many at a time, as that takes about 40 times their memory.
+HASH_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, *range(9, 14)]] = True
@@ -121,7 +123,7 @@ class Words:
         return np.diff(self.first)
 
     def hashes(self) -> np.ndarray:
-        return _range_hashes(_BYTE_VALUES[self.data], self.starts, self.ends, _BYTE_POWERS)
+        return byte_range_hashes(self.data, self.starts, self.ends)
 
     def windows(self, n: int) -> np.ndarray:
         """First words of all runs of n consecutive words of one text."""
@@ -137,7 +139,15 @@ def window_hashes(hashes: np.ndarray, starts: np.ndarray, n: int | np.ndarray) -
 
 def byte_range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of the byte strings between the given places."""
-    return _range_hashes(_BYTE_VALUES[data], starts, ends, _BYTE_POWERS)
+    if len(data) <= HASH_BYTES:
+        return _range_hashes(_BYTE_VALUES[data], starts, ends, _BYTE_POWERS)
+    hashes = np.empty(len(starts), np.uint64)
+    order = np.argsort(starts, kind="stable")
+    edges = np.searchsorted(starts[order], np.arange(0, len(data) + HASH_BYTES, HASH_BYTES))
+    for some in (order[a:b] for a, b in zip(edges, edges[1:]) if a < b):
+        first = starts[some[0]]
+        hashes[some] = _range_hashes(_BYTE_VALUES[data[first: ends[some].max()]], starts[some] - first, ends[some] - first, _BYTE_POWERS)
+    return hashes
 
 
 def covered(length: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

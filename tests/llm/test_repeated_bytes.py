@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from estatelens.llm.repeated_bytes import repeated_bytes
+from estatelens.llm.text_arrays import byte_range_hashes
 
 
 def plain(docs, length):
@@ -44,6 +46,7 @@ def made_up_documents():
 @pytest.mark.parametrize("length,rows", [(50, 2048), (50, 3), (20, 5)])
 def test_equals_a_plain_search(spark, monkeypatch, length, rows):
     monkeypatch.setattr("estatelens.llm.repeated_bytes.BLOCK_ROWS", rows)
+    monkeypatch.setattr("estatelens.llm.repeated_bytes.RUN_BYTES", 100 * rows)
     docs = made_up_documents()
     got = repeated_bytes(spark.createDataFrame(docs, "doc_id bigint, text string, kept string, block int"), length).collect()
     want = plain(docs, length)
@@ -52,6 +55,15 @@ def test_equals_a_plain_search(spark, monkeypatch, length, rows):
         assert (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) == want[r.doc_id], r.doc_id
 
 
+def test_byte_hashes_do_not_depend_on_the_pieces(monkeypatch):
+    data = np.frombuffer(random.Random(2).randbytes(1000), np.uint8)
+    starts = np.array([990, 3, 64, 0, 500, 63, 500])
+    ends = np.array([1000, 900, 64, 1, 564, 64, 564])
+    whole = byte_range_hashes(data, starts, ends)
+    monkeypatch.setattr("estatelens.llm.text_arrays.HASH_BYTES", 64)
+    assert (byte_range_hashes(data, starts, ends) == whole).all() and whole[4] == whole[6]
+
+
 def test_given_tables(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     want = plain([(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()], 50)
