@@ -6,27 +6,28 @@ the latest ``changed_at``, ties going to the larger ``change_id``; arrival
 order never matters.
 
 :class:`CurrentListings` keeps the current listings as a Parquet table
-bucketed by a hash of ``listing_id``.  A merge rewrites only the buckets its
-changes touch (dynamic partition overwrite).  Every stored row remembers the
-change that decided it, and deleted listings stay as tombstones, so applying
-the same changes again - in any batches, in any order - leaves the table as
-it is.  The new bucket contents are staged as a table beside the current one
-(in the shared folder) before the overwrite, which cuts the read-write cycle
-and survives lost executors.
+bucketed by a hash of ``listing_id``.  A merge writes new versions of only the
+buckets its changes touch, beside the old ones, and then publishes them with
+one small file; a merge that stops before that leaves the table as it was.
+Every stored row remembers the change that decided it, and deleted listings
+stay as tombstones, so applying the same changes again - in any batches, in any
+order - gives the same table.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from estatelens.sources.tables import LISTING_COLUMNS, ROW_IMAGE_COLUMNS
+from estatelens.sources.tables import LISTING_COLUMNS, LISTING_SCHEMA, ROW_IMAGE_COLUMNS
 
-# Bucket sizing: about this many listings per bucket, as a power of two within the bounds.
+# Bucket sizing: about this many listings per bucket, as a power of two.
 ROWS_PER_BUCKET = 250_000
-MIN_BUCKETS, MAX_BUCKETS = 4, 8192
+MIN_BUCKETS = 4
 
 
 def dedupe_changes(changes: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -81,33 +82,54 @@ def bucket_of(key: Column, buckets: int) -> Column:
 def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     """Power-of-two bucket count giving about ``rows_per_bucket`` listings per bucket."""
     wanted = max(1, -(-rows // rows_per_bucket))
-    return min(MAX_BUCKETS, max(MIN_BUCKETS, 1 << (wanted - 1).bit_length()))
+    return max(MIN_BUCKETS, 1 << (wanted - 1).bit_length())
 
 
-STATE_COLUMNS = [*LISTING_COLUMNS, "last_changed_at", "last_change_id", "last_received_at", "deleted", "n_buckets"]
+STATE_SCHEMA = T.StructType([
+    *LISTING_SCHEMA.fields,
+    T.StructField("last_changed_at", T.TimestampNTZType()),
+    T.StructField("last_change_id", T.LongType()),
+    T.StructField("last_received_at", T.TimestampNTZType()),
+    T.StructField("deleted", T.BooleanType()),
+    T.StructField("bucket", T.IntegerType()),
+])
+PUBLISHED_SCHEMA = "number bigint, version string, n_buckets int, touched array<int>"
 
 
 class CurrentListings:
-    """The current listings as a bucketed Parquet table that change batches are merged into."""
+    """The current listings as a bucketed Parquet table that change batches are merged into.
+
+    ``versions/`` holds bucket contents and ``published/`` one row per merge, which names the buckets
+    that its version replaces.  One writer at a time; superseded versions stay readable until an
+    operator of the table removes them.
+    """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         """``buckets`` is fixed when the table is initialised; an existing table keeps its own."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.buckets = buckets
-        # Staging folder for merges of this process; each merge replaces its previous content.
-        self._staging = f"{self.path}_staging/{uuid.uuid4().hex}"
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "CurrentListings":
         """An existing table, with the bucket count it was written with."""
         table = cls(spark, path)
-        table.buckets = int(table.table().select("n_buckets").first()[0])
+        table.buckets = table._published().first()["n_buckets"]
         return table
 
+    @classmethod
+    def open_or_initialize(cls, spark: SparkSession, path: str, snapshot: DataFrame,
+                           buckets: int | None = None) -> "CurrentListings":
+        """The table at ``path``, started from ``snapshot`` if nothing has been published there."""
+        table = cls(spark, path, buckets)
+        return cls.open(spark, path) if table.exists() else table.initialize(snapshot)
+
     # -- creation ---------------------------------------------------------------
     def initialize(self, snapshot: DataFrame) -> "CurrentListings":
         """Write the snapshot (one row per listing) as the starting table."""
+        # A table is initialised once, then only merged into.
+        if self.exists():
+            raise ValueError(f"{self.path} already holds a table")
         if self.buckets is None:
             # The row count of a Parquet scan comes from file footers, not a full read.
             self.buckets = bucket_count(snapshot.count())
@@ -116,23 +138,49 @@ class CurrentListings:
                         F.lit(None).cast("timestamp_ntz").alias("last_changed_at"),
                         F.lit(None).cast("bigint").alias("last_change_id"),
                         F.lit(None).cast("timestamp_ntz").alias("last_received_at"),
-                        F.lit(False).alias("deleted"), F.lit(self.buckets).alias("n_buckets"))
-                .withColumn("bucket", bucket_of(F.col("listing_id"), self.buckets)))
-        # Never replaces an existing folder: a table is initialised once, then only merged into.
-        rows.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(self.path)
+                        F.lit(False).alias("deleted"),
+                        bucket_of(F.col("listing_id"), self.buckets).alias("bucket")))
+        self._publish(0, self._write_version(rows))
         return self
 
     def exists(self) -> bool:
         try:
-            self.spark.read.parquet(self.path).schema
-            return True
-        except Exception:
-            return False
+            return not self._published().isEmpty()
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise
+
+    # -- versions ---------------------------------------------------------------
+    def _published(self) -> DataFrame:
+        return self.spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{self.path}/published")
+
+    def _write_version(self, rows: DataFrame) -> str:
+        """Write bucket contents beside the current ones; nobody reads them before they are published."""
+        version = f"v-{uuid.uuid4().hex}"
+        rows.repartition("bucket").write.partitionBy("bucket").parquet(f"{self.path}/versions/version={version}")
+        return version
+
+    def _publish(self, number: int, version: str) -> None:
+        """Make a version current for the buckets it holds: a single file, so all of them or none."""
+        written = self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.path}/versions/version={version}")
+        row = written.agg(F.lit(number).cast("bigint").alias("number"), F.lit(version).alias("version"),
+                          F.lit(self.buckets).alias("n_buckets"), F.collect_set("bucket").alias("touched"))
+        row.coalesce(1).write.mode("append").parquet(f"{self.path}/published")
 
     # -- reading --------------------------------------------------------------
-    def table(self) -> DataFrame:
-        """All stored rows, tombstones included, with their bucket."""
-        return self.spark.read.parquet(self.path)
+    def table(self, buckets: list[int] | None = None) -> DataFrame:
+        """All stored rows, tombstones included, with their bucket; of the given buckets only, if any are given."""
+        # One short row per bucket, which holds about 250,000 listings.
+        current = (self._published().select("number", "version", F.explode("touched").alias("bucket"))
+                   .groupBy("bucket").agg(F.max_by("version", "number").alias("version")).collect())
+        wanted = None if buckets is None else set(buckets)
+        root = f"{self.path}/versions"
+        paths = [f"{root}/version={r['version']}/bucket={r['bucket']}" for r in current
+                 if wanted is None or r["bucket"] in wanted]
+        if not paths:
+            return self.spark.createDataFrame([], STATE_SCHEMA)
+        return self.spark.read.schema(STATE_SCHEMA).option("basePath", root).parquet(*paths).select(*STATE_SCHEMA.names)
 
     def listings(self) -> DataFrame:
         """The current listings: live rows only, with ``last_changed_at``."""
@@ -143,13 +191,12 @@ class CurrentListings:
         """Apply a batch of changes (copies allowed, any order); returns the number of buckets rewritten."""
         decided = (deciding_changes(dedupe_changes(changes))
                    .withColumn("bucket", bucket_of(F.col("listing_id"), self.buckets)))
-        # At most ``buckets`` small integers: which buckets this batch touches.  As a literal list they
-        # prune the table scan to those bucket folders.
+        # At most ``buckets`` small integers: which buckets this batch touches.
         touched = [r[0] for r in changes.select(bucket_of(F.col("listing_id"), self.buckets).alias("b"))
                    .distinct().collect()]
         if not touched:
             return 0
-        current = self.table().where(F.col("bucket").isin(touched))
+        current = self.table(touched)
         c, d = current.alias("c"), decided.alias("d")
         joined = c.join(d, on=[F.col("c.listing_id") == F.col("d.listing_id")], how="full_outer")
         incoming = F.struct(F.col("d.changed_at"), F.col("d.change_id"), arrival_rank(F.col("d.first_received_at")))
@@ -168,20 +215,15 @@ class CurrentListings:
                  F.when(newer, F.col("d.first_received_at")).otherwise(F.col("c.last_received_at"))
                  .alias("last_received_at"),
                  F.when(newer, is_delete).otherwise(F.col("c.deleted")).alias("deleted"),
-                 F.lit(self.buckets).alias("n_buckets"),
                  F.coalesce(F.col("d.bucket"), F.col("c.bucket")).alias("bucket")]
-        rewritten = joined.select(*cols)
-        # Stage the new bucket contents as a table beside the current one (shared storage), which
-        # cuts the lineage back to the files about to be replaced; then swap the touched buckets in.
-        rewritten.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(self._staging)
-        (self.spark.read.parquet(self._staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.path))
+        number = self._published().agg(F.max("number")).first()[0] + 1
+        self._publish(number, self._write_version(joined.select(*cols)))
         return len(touched)
 
 
 def apply_changes(spark: SparkSession, snapshot: DataFrame, changes: DataFrame, path: str,
                   buckets: int | None = None) -> CurrentListings:
-    """Start a current-listings table at ``path`` from ``snapshot`` and merge ``changes`` into it."""
-    table = CurrentListings(spark, path, buckets).initialize(snapshot)
+    """Merge ``changes`` into the current-listings table at ``path``, started from ``snapshot`` if there is none."""
+    table = CurrentListings.open_or_initialize(spark, path, snapshot, buckets)
     table.merge(changes)
     return table

@@ -42,15 +42,19 @@ WITH distinct_changes AS (
 DEDUPE_LISTING_CHANGES_SQL = DISTINCT_CHANGES_CTE_SQL + f"SELECT {', '.join(DEDUPED_COLUMNS)} FROM distinct_changes"
 
 
-def current_listings(spark: SparkSession, data_dir: str, buckets: int | None = None) -> ops.CurrentListings:
-    """A fresh current-listings table: the snapshot with the whole change feed merged in."""
-    path = f"{run_dir(spark, 'current-listings')}/table"
+def current_listings(spark: SparkSession, data_dir: str, buckets: int | None = None,
+                     path: str | None = None) -> ops.CurrentListings:
+    """The current-listings table at ``path`` (a new one by default) with the whole change feed merged in."""
+    path = path or f"{run_dir(spark, 'current-listings')}/table"
     return ops.apply_changes(spark, listings(spark, data_dir), listing_changes(spark, data_dir), path, buckets)
 
 
-def apply_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings after merging the change feed: upserts applied, deletes removed, the rest kept."""
-    return current_listings(spark, data_dir).listings().select(*CURRENT_COLUMNS)
+def apply_listing_changes(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The listings after merging the change feed: upserts applied, deletes removed, the rest kept.
+
+    With ``path``, the table there is updated in place, or started from the snapshot if there is none.
+    """
+    return current_listings(spark, data_dir, path=path).listings().select(*CURRENT_COLUMNS)
 
 
 APPLIED_CTE_SQL = DISTINCT_CHANGES_CTE_SQL + f"""

@@ -55,10 +55,13 @@ def run_latest_listing_state(changes: DataFrame, table: ops.CurrentListings, che
     return run_query(writer, available_now)
 
 
-def latest_listing_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current listings kept up to date from the change feed read as a stream."""
-    work = run_dir(spark, "latest-listing-state")
-    table = ops.CurrentListings(spark, f"{work}/table").initialize(listings(spark, data_dir))
+def latest_listing_state_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """The current listings kept up to date from the change feed read as a stream.
+
+    A later call with the same ``work`` folder goes on where the last one stopped.
+    """
+    work = work or run_dir(spark, "latest-listing-state")
+    table = ops.CurrentListings.open_or_initialize(spark, f"{work}/table", listings(spark, data_dir))
     run_latest_listing_state(change_stream(spark, data_dir), table, f"{work}/checkpoint")
     return table.listings()
 

@@ -55,7 +55,7 @@ def test_merge_is_idempotent_and_order_free(spark, odd):
 def test_bucket_count_scales_and_reopens(spark, sf0001):
     assert ops.bucket_count(0) == ops.MIN_BUCKETS
     assert ops.bucket_count(3_000_000) == 16
-    assert ops.bucket_count(10 ** 13) == ops.MAX_BUCKETS
+    assert ops.bucket_count(10 ** 13) == 1 << 26
     path = f"{run_dir(spark, 'reopen')}/t"
     first = ops.CurrentListings(spark, path, buckets=16).initialize(listings(spark, sf0001))
     again = ops.CurrentListings.open(spark, path)
@@ -64,6 +64,26 @@ def test_bucket_count_scales_and_reopens(spark, sf0001):
     assert again.table().select("bucket").distinct().count() <= 16
 
 
+def test_a_merge_that_stops_before_publishing_loses_nothing(spark, sf0001, monkeypatch):
+    path = f"{run_dir(spark, 'stopped-merge')}/t"
+    snapshot, feed = listings(spark, sf0001), listing_changes(spark, sf0001)
+    table = ops.CurrentListings(spark, path, buckets=4).initialize(snapshot)
+    before = _rows(table.listings())
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(ops.CurrentListings, "_publish", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            table.merge(feed)
+    assert_same_rows(*_rows(ops.CurrentListings.open(spark, path).listings()), *before)
+    # Run again in place, twice: the same listings as from a new table.
+    expected = _rows(changefeed.apply_listing_changes(spark, sf0001))
+    for _ in range(2):
+        assert_same_rows(*_rows(changefeed.apply_listing_changes(spark, sf0001, path)), *expected)
+
+
 def test_as_of_after_the_last_change_equals_the_merge(spark, odd):
     late = changefeed.listings_as_of(listings(spark, odd), listing_changes(spark, odd), "2100-01-01 00:00:00")
     assert_same_rows(*_rows(late), *_rows(changefeed.apply_listing_changes(spark, odd)))
