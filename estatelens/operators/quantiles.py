@@ -8,9 +8,8 @@ Two flavours are offered:
 * :func:`exact_quantiles` - the lower ("discrete") quantile, i.e. the smallest
   observed value with at least ``p * n`` values at or below it.  It is computed
   without ever gathering the values of a column into one task: a sketch
-  brackets the answer, two counts verify the bracket, and only the distinct
-  values inside the (narrow) bracket are ranked.  A bracket that still holds
-  too many rows is narrowed again with a sketch of its own rows.
+  brackets the answer, and one pass ranks the distinct values inside the
+  (narrow) bracket and checks that it holds the answer.
 
 Both return plain Python numbers, which re-enter later plans as literals so
 that a filter such as ``price < cutoff`` is pushed into the Parquet scan.
@@ -28,8 +27,6 @@ from estatelens.functions.missing import is_present
 
 # Default sketch accuracy for brackets: rank error of 1/10,000 of the rows.
 BRACKET_ACCURACY = 10_000
-# A bracket is ranked directly once it holds at most this many rows.
-MAX_BAND_ROWS = 2_000_000
 
 
 def rank_target(p: float, n: int) -> int:
@@ -57,21 +54,8 @@ def approx_quantiles(df: DataFrame, column: str, probabilities: list[float],
     return [float(x) for x in row["q"]]
 
 
-def _bracket_counts(values: DataFrame, brackets: list[tuple[float | None, float | None]],
-                    groups: list[int] | None = None) -> list[tuple[int, int]]:
-    """Per bracket, (#values below lo, #values at or below hi), all in one pass."""
-    aggs = []
-    for i, (lo, hi) in enumerate(brackets):
-        below = (F.lit(False) if lo is None else (F.col("v") < F.lit(lo))) & _member(i, groups)
-        upto = (F.lit(True) if hi is None else (F.col("v") <= F.lit(hi))) & _member(i, groups)
-        aggs.append(F.count(F.when(below, 1)).alias(f"b{i}"))
-        aggs.append(F.count(F.when(upto, 1)).alias(f"u{i}"))
-    row = values.agg(*aggs).first()
-    return [(int(row[f"b{i}"]), int(row[f"u{i}"])) for i in range(len(brackets))]
-
-
 def exact_quantiles(df: DataFrame, column: str, probabilities: list[float],
-                    accuracy: int = BRACKET_ACCURACY, max_band_rows: int = MAX_BAND_ROWS) -> list[float | None]:
+                    accuracy: int = BRACKET_ACCURACY) -> list[float | None]:
     """Exact lower quantiles of the present values of ``column``.
 
     For each probability p the result is the smallest observed value v with
@@ -91,7 +75,7 @@ def exact_quantiles(df: DataFrame, column: str, probabilities: list[float],
     qs = [float(x) for x in row["q"]]
     brackets = [(qs[2 * i], qs[2 * i + 1]) for i in range(len(probabilities))]
     targets = [rank_target(p, n) for p in probabilities]
-    return values_at_ranks(values, n, targets, accuracy, max_band_rows, brackets)
+    return values_at_ranks(values, n, targets, accuracy, brackets)
 
 
 def lower_quantiles_of_columns(df: DataFrame, columns: list[str], p: float,
@@ -158,7 +142,6 @@ def interpolated_quantiles(df: DataFrame, column: str, probabilities: list[float
 
 
 def values_at_ranks(values: DataFrame, n: int, targets: list[int], accuracy: int = BRACKET_ACCURACY,
-                    max_band_rows: int = MAX_BAND_ROWS,
                     brackets: list[tuple[float | None, float | None]] | None = None,
                     groups: list[int] | None = None) -> list[float]:
     """The values at 1-based ``targets`` of the sorted column ``v`` of ``values`` (n rows).
@@ -166,9 +149,8 @@ def values_at_ranks(values: DataFrame, n: int, targets: list[int], accuracy: int
     ``brackets`` are sketch values around each target; they are computed when
     not given.  With ``groups``, ``values`` also has an integer column ``g``
     and target i ranks only the rows of group ``groups[i]`` (whose size is
-    then ``n``'s role per target; pass ``brackets``).  When the sketch's bracket is certain to be small (about
-    ``4 n / accuracy`` rows), one ranking pass settles every target and checks
-    itself; otherwise brackets are verified and narrowed first.
+    then ``n``'s role per target; pass ``brackets``).  One ranking pass settles every target and checks
+    itself; a bracket that missed its target is opened and ranked again.
     """
     eps = 1.0 / accuracy
     if brackets is None:
@@ -179,8 +161,6 @@ def values_at_ranks(values: DataFrame, n: int, targets: list[int], accuracy: int
         qs = [float(x) for x in values.agg(
             F.percentile_approx("v", F.array(*[F.lit(e) for e in edges]), accuracy)).first()[0]]
         brackets = [(qs[2 * i], qs[2 * i + 1]) for i in range(len(targets))]
-    if 4 * n * eps > max_band_rows:
-        brackets = _narrow(values, n, targets, brackets, eps, accuracy, max_band_rows, groups)
     for _ in range(3):
         found, missed = _rank_in_brackets(values, targets, brackets, groups)
         if not missed:
@@ -239,31 +219,6 @@ def _rank_in_brackets(values: DataFrame, targets: list[int], brackets,
     return found, missed
 
 
-def _narrow(values: DataFrame, n: int, targets: list[int], brackets, eps: float, accuracy: int,
-            max_band_rows: int, groups: list[int] | None = None):
-    """Verify brackets with counts and re-sketch those still holding too many rows (very large inputs)."""
-    for _ in range(8):
-        counts = _bracket_counts(values, brackets, groups)
-        fixed = []
-        for (lo, hi), (below, upto), k in zip(brackets, counts, targets):
-            fixed.append((None if lo is not None and below >= k else lo, None if hi is not None and upto < k else hi))
-        if fixed != brackets:
-            brackets = fixed
-            continue
-        wide = [i for i, (below, upto) in enumerate(counts) if upto - below > max_band_rows]
-        if not wide:
-            return brackets
-        narrowed = list(brackets)
-        for i in wide:
-            below, upto = counts[i]
-            rel = (targets[i] - below - 0.5) / max(1, upto - below)
-            sub = values.where(_in_band(*brackets[i]) & _member(i, groups)).agg(F.percentile_approx(
-                "v", F.array(F.lit(max(0.0, rel - 2 * eps)), F.lit(min(1.0, rel + 2 * eps))), accuracy)).first()[0]
-            narrowed[i] = (float(sub[0]), float(sub[1]))
-        brackets = narrowed
-    return brackets
-
-
 def _in_band(lo: float | None, hi: float | None):
     cond = F.lit(True)
     if lo is not None:

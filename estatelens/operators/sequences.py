@@ -25,11 +25,11 @@ def global_positions(df: DataFrame, order: list[Column | str], partitions: int |
 
     The sort is range-partitioned (no single task sees all rows); positions
     are the row's place within its partition plus the sizes of all earlier
-    partitions, taken from a table with one row per partition.
+    partitions, taken from a table with one row per partition.  Unless given,
+    the number of ranges follows the session's shuffle partitions.
     """
     spark = df.sparkSession
-    parts = partitions or max(spark.sparkContext.defaultParallelism, 1)
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(*([partitions] if partitions else []), *order).sortWithinPartitions(*order)
     tagged = ranged.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
     path = f"{run_dir(spark, 'ordered-rows')}/table"
     tagged.write.parquet(path)

@@ -1,11 +1,11 @@
 """Continuous ingest of the brokers' feed files.
 
-Each micro-batch holds whole files.  A batch classifies its lines (see
-:func:`estatelens.sources.feed.parse_feed_lines`), drops files that an earlier
-batch already processed, and writes valid rows and rejected lines together,
-plus the list of its files, under ``batch=<id>`` folders.  A replayed batch
-overwrites its own folders, so every valid line lands exactly once and no
-file is processed twice, however often the job stops and restarts.
+A batch classifies its lines (see
+:func:`estatelens.sources.feed.parse_feed_lines`), drops lines that an earlier
+batch already wrote, and writes valid rows and rejected lines together under a
+``batch=<id>`` folder.  A replayed batch overwrites its own folder, so every
+line lands exactly once, however often the job stops and restarts, also when
+a file is delivered again or its lines arrive in several parts.
 """
 
 from __future__ import annotations
@@ -26,14 +26,12 @@ def feed_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, work: str) -> None:
-    spark = batch.sparkSession
-    lines = batch
-    done = read_if_exists(spark, f"{work}/processed_files")
+    parsed = parse_feed_lines(batch).where(F.col("outcome").isin("valid", "rejected"))
+    done = read_if_exists(batch.sparkSession, f"{work}/ingested")
     if done is not None:
-        lines = lines.join(done.where(F.col("batch") < batch_id).select("file_name"), "file_name", "left_anti")
-    parsed = parse_feed_lines(lines).where(F.col("outcome").isin("valid", "rejected"))
+        earlier = done.where(F.col("batch") < batch_id).select("file_name", "line_no")
+        parsed = parsed.join(earlier, ["file_name", "line_no"], "left_anti")
     parsed.write.mode("overwrite").partitionBy("outcome").parquet(f"{work}/ingested/batch={batch_id}")
-    lines.select("file_name").distinct().write.mode("overwrite").parquet(f"{work}/processed_files/batch={batch_id}")
 
 
 def run_feed_ingest(lines: DataFrame, work: str, available_now: bool = True):

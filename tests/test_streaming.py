@@ -110,6 +110,15 @@ def test_feed_stream_survives_restart(spark, sf0001, tmp_path):
     assert_matches_sql(got, sf0001, ingest.INGEST_LISTING_FILES_SQL)
 
 
+def test_lines_of_one_file_may_arrive_in_parts_and_again(spark, sf0001):
+    lines = listing_files(spark, sf0001)
+    work = run_dir(spark, "feed-parts")
+    even = F.col("line_no") % 2 == 0
+    for number, part in enumerate([lines.where(even), lines.where(~even), lines]):
+        feed_streams.ingest_batch(part, number, work)
+    assert_matches_sql(feed_streams.ingested_listings(spark, work), sf0001, ingest.INGEST_LISTING_FILES_SQL)
+
+
 def test_quantile_stream_ignores_copies_across_batches(spark, sf001, tmp_path):
     staged = _stage_changes(spark, sf001, str(tmp_path / "staged"), 4)
     inbox = tmp_path / "inbox"
