@@ -15,12 +15,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from estatelens.operators import sequences
 
 # Numeric attributes that lead the feature vector, then the categorical blocks.
 NUMERIC_FEATURES = ["bed", "bath", "house_size", "zip_code"]
@@ -49,15 +51,41 @@ def assign_split(df: DataFrame, key: str = "listing_id") -> DataFrame:
 def vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
     """``column_name, value, n_rows, index`` for the non-NULL values of each column.
 
-    One aggregate counts (column, value) pairs for all columns together; the
-    numbering window runs per column over its distinct values only.
+    One aggregate counts (column, value) pairs for all columns together; a
+    range-partitioned sort numbers them, so no task holds a whole column's values.
     """
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
     ])).alias("p")).select("p.*").where(F.col("value").isNotNull())
     counts = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_rows"))
-    order = Window.partitionBy("column_name").orderBy(F.col("n_rows").desc(), F.col("value").asc())
-    return counts.withColumn("index", (F.row_number().over(order) - 1).cast("int"))
+    placed = sequences.global_positions(counts, [F.col("column_name"), F.col("n_rows").desc(), F.col("value")])
+    firsts = placed.groupBy("column_name").agg(F.min("_idx").alias("_first"))   # one row per column
+    return placed.join(F.broadcast(firsts), "column_name").select(
+        "column_name", "value", "n_rows", (F.col("_idx") - F.col("_first")).cast("int").alias("index"))
+
+
+def block_sizes(vocab: DataFrame) -> dict[str, int]:
+    """The number of known values of each categorical column."""
+    sizes = dict(vocab.groupBy("column_name").agg(F.count(F.lit(1))).collect())
+    return {c: sizes.get(c, 0) for c in CATEGORICAL_FEATURES}
+
+
+def block_offsets(sizes: dict[str, int]) -> dict[str, int]:
+    """The first slot of each categorical column's block in the feature vector."""
+    ends = list(accumulate(sizes.values(), initial=len(NUMERIC_FEATURES)))
+    return dict(zip(sizes, ends))
+
+
+def with_category_indices(df: DataFrame, vocab: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """``df`` plus ``<column>_index`` for each category, joined from the vocabulary table.
+
+    NULL and unknown values take index k, as in the indexer models.
+    """
+    for c in CATEGORICAL_FEATURES:
+        known = vocab.where(F.col("column_name") == c).select(F.col("value").alias(c), F.col("index").alias("_known"))
+        df = (df.join(known, c, "left")
+              .withColumn(f"{c}_index", F.coalesce("_known", F.lit(sizes[c])).cast("double")).drop("_known"))
+    return df
 
 
 def labels_by_column(vocab: DataFrame, columns: list[str]) -> dict[str, list[str]]:
@@ -75,16 +103,13 @@ def indexer_models(labels: dict[str, list[str]], columns: list[str]) -> list[Str
             for c in columns]
 
 
-def slot_layout(spark: SparkSession, labels: dict[str, list[str]]) -> DataFrame:
+def slot_layout(vocab: DataFrame) -> DataFrame:
     """``slot, source_column, value``: the meaning of every position of the feature vector."""
-    rows = [(i, c, None) for i, c in enumerate(NUMERIC_FEATURES)]
-    offset = len(NUMERIC_FEATURES)
-    for c in CATEGORICAL_FEATURES:
-        rows += [(offset + i, c, v) for i, v in enumerate(labels[c])]
-        offset += len(labels[c])
-    schema = T.StructType([T.StructField("slot", T.IntegerType()), T.StructField("source_column", T.StringType()),
-                           T.StructField("value", T.StringType())])
-    return spark.createDataFrame(rows, schema)
+    numeric = vocab.sparkSession.createDataFrame([(i, c, None) for i, c in enumerate(NUMERIC_FEATURES)],
+                                                 "slot int, source_column string, value string")
+    offset = F.coalesce(*[F.when(F.col("column_name") == c, F.lit(first))
+                          for c, first in block_offsets(block_sizes(vocab)).items()])
+    return numeric.union(vocab.select((offset + F.col("index")).cast("int"), "column_name", "value"))
 
 
 @dataclass
@@ -98,10 +123,6 @@ class FeaturePlan:
         out = self.pipeline.transform(df)
         return out.withColumn("label", F.col(label).cast("double")) if label else out
 
-    def index(self, df: DataFrame) -> DataFrame:
-        """Only the indexer stages: adds ``<column>_index`` for each category."""
-        return PipelineModel(self.pipeline.stages[:len(CATEGORICAL_FEATURES)]).transform(df)
-
     @property
     def block_sizes(self) -> dict[str, int]:
         return {c: len(self.labels[c]) for c in CATEGORICAL_FEATURES}
@@ -119,7 +140,7 @@ def fit_feature_plan(imputed: DataFrame) -> FeaturePlan:
     return FeaturePlan(labels, PipelineModel([*indexers, encoder, assembler]))
 
 
-def sparse_slots(indexed: DataFrame, block_sizes: dict[str, int], key: str = "listing_id",
+def sparse_slots(indexed: DataFrame, sizes: dict[str, int], key: str = "listing_id",
                  label: str = "price") -> DataFrame:
     """``key, slot, value, label`` for every non-zero slot, straight from the indexed columns.
 
@@ -128,13 +149,10 @@ def sparse_slots(indexed: DataFrame, block_sizes: dict[str, int], key: str = "li
     """
     entries = [F.struct(F.lit(i).alias("slot"), F.col(c).cast("double").alias("value"))
                for i, c in enumerate(NUMERIC_FEATURES)]
-    offset = len(NUMERIC_FEATURES)
-    for c in CATEGORICAL_FEATURES:
+    for c, offset in block_offsets(sizes).items():
         idx = F.col(f"{c}_index")
-        k = block_sizes[c]
-        entries.append(F.when(idx < k, F.struct((F.lit(offset) + idx.cast("int")).alias("slot"),
-                                                F.lit(1.0).alias("value"))))
-        offset += k
+        entries.append(F.when(idx < sizes[c], F.struct((F.lit(offset) + idx.cast("int")).alias("slot"),
+                                                       F.lit(1.0).alias("value"))))
     return (indexed.select(key, F.col(label).cast("double").alias("label"),
                            F.explode(F.array(*entries)).alias("e"))
             .where(F.col("e").isNotNull() & (F.col("e.value") != 0) & F.col("e.value").isNotNull())

@@ -174,16 +174,18 @@ VOCABULARY_CTE_SQL = IMPUTED_CTE_SQL + """
 CATEGORY_INDEX_VOCABULARY_SQL = VOCABULARY_CTE_SQL + "SELECT column_name, value, n_rows, index FROM vocab"
 
 
-def _feature_plan(spark: SparkSession, data_dir: str):
-    imputed, imputer = imputed_listings(spark, data_dir)
-    return imputed, imputer, features.fit_feature_plan(imputed)
+def _indexed_listings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, int]]:
+    """Imputed listings, one row each, with their category indices, and the number of values per category."""
+    imputed, _ = imputed_listings(spark, data_dir)
+    vocab = features.vocabulary(imputed, features.CATEGORICAL_FEATURES)
+    sizes = features.block_sizes(vocab)
+    return features.with_category_indices(imputed.dropDuplicates(["listing_id"]), vocab, sizes), sizes
 
 
 def encode_listing_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status, city and state indices of every imputed listing (unknown values take index k)."""
-    imputed, _, plan = _feature_plan(spark, data_dir)
-    return (plan.index(imputed.dropDuplicates(["listing_id"]))
-            .select("listing_id", "status_index", "city_index", "state_index"))
+    indexed, _ = _indexed_listings(spark, data_dir)
+    return indexed.select("listing_id", "status_index", "city_index", "state_index")
 
 
 ENCODE_LISTING_CATEGORIES_SQL = VOCABULARY_CTE_SQL + (
@@ -193,9 +195,7 @@ ENCODE_LISTING_CATEGORIES_SQL = VOCABULARY_CTE_SQL + (
 def one_hot_slot_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each position of the feature vector means: numeric slots, then one slot per known value."""
     imputed, _ = imputed_listings(spark, data_dir)
-    labels = features.labels_by_column(features.vocabulary(imputed, features.CATEGORICAL_FEATURES),
-                                       features.CATEGORICAL_FEATURES)
-    return features.slot_layout(spark, labels)
+    return features.slot_layout(features.vocabulary(imputed, features.CATEGORICAL_FEATURES))
 
 
 ONE_HOT_SLOT_LAYOUT_SQL = VOCABULARY_CTE_SQL + """
@@ -210,9 +210,7 @@ SELECT CAST(slot AS INTEGER) AS slot, source_column, value FROM (
 
 def assembled_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-zero slots of every imputed listing's feature vector, with its label (price)."""
-    imputed, _, plan = _feature_plan(spark, data_dir)
-    indexed = plan.index(imputed.dropDuplicates(["listing_id"]))
-    return features.sparse_slots(indexed, plan.block_sizes)
+    return features.sparse_slots(*_indexed_listings(spark, data_dir))
 
 
 ASSEMBLED_FEATURE_VECTORS_SQL = VOCABULARY_CTE_SQL + """
@@ -343,7 +341,9 @@ class Prepared:
 
     @property
     def train(self) -> DataFrame:
-        return self.rows.where(F.col("split") == "train")
+        """Training rows, dealt and ordered by key: the trees' samples depend on the session's shuffle
+        partitions, never on cores or files."""
+        return _dealt_by_key(self.rows.where(F.col("split") == "train")).sortWithinPartitions("listing_id", "label")
 
     @property
     def test(self) -> DataFrame:
@@ -362,15 +362,15 @@ def prepare_trimmed(spark: SparkSession, rows: DataFrame) -> Prepared:
     assembled = features.assign_split(plan.transform(imputed)).select("listing_id", "features", "label",
                                                                       "split", "fold")
     path = f"{run_dir(spark, 'model-rows')}/table"
-    parallelism = spark.sparkContext.defaultParallelism
-    if assembled.rdd.getNumPartitions() < parallelism:
-        # Small inputs arrive in few splits; spread them so every core trains.  Large inputs
-        # already have at least as many splits and are written as they are read.
-        assembled = assembled.repartition(parallelism)
-    assembled.write.parquet(path)
+    _dealt_by_key(assembled).write.parquet(path)
     return Prepared(spark.read.parquet(path), plan, imputer.fills)
 
 
+def _dealt_by_key(rows: DataFrame) -> DataFrame:
+    """Rows in as many partitions as the session shuffles to, by listing."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "listing_id")
+
+
 MODEL_METRIC_SCHEMA = ["model", "n_train", "n_test", "mse", "rmse", "mae", "r2"]
 
 

@@ -414,7 +414,8 @@ def median_price_per_sqft_by_state(spark: SparkSession, data_dir: str) -> DataFr
     """Raw state values ranked by median price per square foot (rows with a positive floor area)."""
     rows = trimmed(spark, data_dir).where(is_present("house_size") & (F.col("house_size") > 0))
     rows = rows.withColumn("price_per_sqft", F.col("price") / F.col("house_size"))
-    return segments.rank_segments(rows, ["state"], "price_per_sqft", median_name="median_price_per_sqft").select(
+    medians = segments.grouped_median_by_position(rows, ["state"], "price_per_sqft", median_name="median_price_per_sqft")
+    return segments.rank_medians(medians, ["state"], "median_price_per_sqft").select(
         "rank", "state", "n_rows", "median_price_per_sqft")
 
 

@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,8 +41,9 @@ def test_fold_and_split_handle_negative_keys(spark):
 
 
 def test_assembled_vectors_agree_with_slots(spark, sf0001):
-    prep_imputed, _, plan = modeling._feature_plan(spark, sf0001)
-    vectors = plan.transform(prep_imputed.dropDuplicates(["listing_id"])).select("listing_id", "features").collect()
+    imputed, _ = modeling.imputed_listings(spark, sf0001)
+    plan = features.fit_feature_plan(imputed)
+    vectors = plan.transform(imputed.dropDuplicates(["listing_id"])).select("listing_id", "features").collect()
     slots = {}
     for r in modeling.assembled_feature_vectors(spark, sf0001).collect():
         slots.setdefault(r["listing_id"], {})[r["slot"]] = r["value"]
@@ -71,12 +73,22 @@ def test_single_feature_path_matches_closed_form(spark, sf001):
         assert math.isclose(g["intercept"], my - slope * mx, rel_tol=1e-9)
 
 
-def test_single_feature_cv_picks_lowest(spark, sf001):
+def test_single_feature_cv_matches_direct_fits_of_each_fold(spark, sf001):
+    _, known = duckdb_rows(sf001, modeling.TRIMMED_CTE_SQL + """
+        SELECT listing_id, house_size, price FROM trimmed WHERE house_size IS NOT NULL AND NOT isnan(house_size)""")
+    ids, x, y = (np.array(column) for column in zip(*known))
+    fold = np.where(ids % 10 > 1, ids // 10 % 5, -1)
     rows = modeling.elastic_net_cv_single_feature(spark, sf001).collect()
     assert len(rows) == 9 and sum(r["is_best"] for r in rows) == 1
-    best = [r for r in rows if r["is_best"]][0]
-    assert best["mean_mse"] == min(r["mean_mse"] for r in rows)
-    assert all(r["mean_mse"] > 0 for r in rows)
+    assert [r["mean_mse"] for r in rows if r["is_best"]] == [min(r["mean_mse"] for r in rows)]
+    for row in rows:
+        reg, alpha, errors = row["reg_param"], row["elastic_net_param"], []
+        for held in range(5):
+            fit, test = (fold >= 0) & (fold != held), fold == held
+            sx, sy, r = x[fit].std(), y[fit].std(), np.corrcoef(x[fit], y[fit])[0, 1]
+            slope = math.copysign(max(abs(r) - reg * alpha / sy, 0), r) / (1 + reg * (1 - alpha) / sy) * sy / sx
+            errors.append(np.mean((y[test] - y[fit].mean() - slope * (x[test] - x[fit].mean())) ** 2))
+        assert math.isclose(row["mean_mse"], np.mean(errors), rel_tol=1e-9)
 
 
 @pytest.mark.parametrize("scale", ["sf001", "odd"])

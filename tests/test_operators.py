@@ -25,6 +25,16 @@ def test_two_medians(spark):
     assert quantiles.exact_quantile(df, "x", 0.5) == 2.0
 
 
+def test_median_by_position_agrees_when_one_group_holds_a_third_of_all_different_values(spark):
+    # Made-up rows: one large group, many small ones, a NULL key, repeated and missing values.
+    rows = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, "large").when(F.col("id") % 3 == 1, (F.col("id") % 40).cast("string")).alias("k"),
+        F.when(F.col("id") % 17 != 0, F.sqrt(F.col("id") * 7919 % 3001)).alias("v"))
+    rows = rows.union(spark.createDataFrame([("odd", 1.0), ("odd", 1.0), ("odd", float("nan")), ("none", None)], "k string, v double"))
+    want = {tuple(r) for r in segments.grouped_median(rows, ["k"], "v").collect()}
+    assert {tuple(r) for r in segments.grouped_median_by_position(rows, ["k"], "v").collect()} == want
+
+
 def test_correlation_is_pairwise_and_null_for_constants(spark):
     df = spark.createDataFrame([(1.0, 2.0, 1.0), (2.0, 4.0, 1.0), (3.0, 6.0, 1.0), (None, 100.0, 1.0)],
                                "x double, y double, c double")
