@@ -115,9 +115,12 @@ def run_daily_change_activity(changes: DataFrame, work: str, available_now: bool
     return path
 
 
-def daily_change_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily counts of upserts and deletes by event time, with a two-day allowance for late arrivals."""
-    path = run_daily_change_activity(change_stream(spark, data_dir), run_dir(spark, "daily-change-activity"))
+def daily_change_activity_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Daily counts of upserts and deletes by event time, with a two-day allowance for late arrivals.
+
+    A later call with the same ``work`` folder goes on where the last one stopped.
+    """
+    path = run_daily_change_activity(change_stream(spark, data_dir), work or run_dir(spark, "daily-change-activity"))
     return daily_activity(spark.read.parquet(path))
 
 
@@ -166,9 +169,12 @@ def run_change_price_quantile(changes: DataFrame, work: str, available_now: bool
     return path
 
 
-def approx_change_price_quantile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running 0.9 quantile of distinct upsert prices (the trim cutoff) after the whole stream."""
-    path = run_change_price_quantile(change_stream(spark, data_dir), run_dir(spark, "change-price-quantile"))
+def approx_change_price_quantile_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """The running 0.9 quantile of distinct upsert prices (the trim cutoff) after the whole stream.
+
+    A later call with the same ``work`` folder goes on where the last one stopped.
+    """
+    path = run_change_price_quantile(change_stream(spark, data_dir), work or run_dir(spark, "change-price-quantile"))
     estimate = read_if_exists(spark, path)
     if estimate is None:
         estimate = spark.createDataFrame([], "n bigint, quantile_90 double")

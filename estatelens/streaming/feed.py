@@ -56,8 +56,11 @@ def quarantined_lines(spark: SparkSession, work: str) -> DataFrame:
     return table.where(F.col("outcome") == "rejected").select(*QUARANTINE_COLUMNS)
 
 
-def ingest_listing_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed listing rows of every valid feed line, ingested as a stream of whole files."""
-    work = run_dir(spark, "feed-ingest-stream")
+def ingest_listing_files_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Typed listing rows of every valid feed line, ingested as a stream of whole files.
+
+    A later call with the same ``work`` folder goes on where the last one stopped.
+    """
+    work = work or run_dir(spark, "feed-ingest-stream")
     run_feed_ingest(feed_line_stream(spark, data_dir), work)
     return ingested_listings(spark, work)
