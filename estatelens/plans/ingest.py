@@ -44,6 +44,24 @@ def quarantine_listing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.where(F.col("outcome") == "rejected").select(*QUARANTINE_COLUMNS)
 
 
+def broker_feed_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected feed lines per brokerage and reason; lines without a valid broker id count under NULL."""
+    parsed = feed.parse_feed_lines(listing_files(spark, data_dir))
+    return parsed.where(F.col("outcome") == "rejected").groupBy("broker_id", "reason").agg(
+        F.count(F.lit(1)).alias("n_lines"))
+
+
+def load_listing_csv_folder(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """Load all files under the folder ``data_dir``, CSV lines with headers, into a typed listings table.
+
+    Typed rows and rejected lines with their reason are written in one pass, as the parts ``outcome=valid``
+    and ``outcome=rejected`` of one table at ``tables`` (unless given, a new folder in the shared location).
+    """
+    parsed = feed.parse_feed_lines(feed.read_feed_folder(spark, data_dir, pattern="*"))
+    written = write_ingest(parsed, tables or f"{run_dir(spark, 'csv-folder')}/tables")
+    return written.where(F.col("outcome") == "valid").select("file_name", *FEED_COLUMNS)
+
+
 def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed file: lines, headers, empty lines, valid records, rejected lines and distinct listings."""
     parsed = feed.parse_feed_lines(listing_files(spark, data_dir))
@@ -136,7 +154,13 @@ INGEST_LISTING_FILES_SQL = PARSED_FEED_CTE_SQL + "SELECT file_name, line_no, " +
 QUARANTINE_LISTING_LINES_SQL = PARSED_FEED_CTE_SQL + (
     "SELECT file_name, line_no, line, failure AS reason FROM parsed WHERE outcome = 'rejected'")
 
-FEED_FILE_AUDIT_SQL = PARSED_FEED_CTE_SQL + """
+BROKER_FEED_REJECTIONS_SQL = PARSED_FEED_CTE_SQL + f"""
+SELECT CASE WHEN {_type_test_sql('bigint', 'v1')} THEN TRY_CAST(v1 AS BIGINT) END AS broker_id, failure AS reason,
+       count(*) AS n_lines
+FROM parsed WHERE outcome = 'rejected' GROUP BY ALL
+"""
+
+FEED_FILE_AUDIT_SQL =PARSED_FEED_CTE_SQL + """
 SELECT file_name, count(*) AS n_lines, count(*) FILTER (WHERE outcome = 'header') AS n_headers,
        count(*) FILTER (WHERE outcome = 'empty') AS n_empty, count(*) FILTER (WHERE outcome = 'valid') AS n_valid,
        count(*) FILTER (WHERE outcome = 'rejected') AS n_rejected,

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from estatelens.functions import csvline
 from estatelens.plans import ingest
 from estatelens.sources import feed
 from tests.support import assert_matches_sql
@@ -11,6 +12,7 @@ CHECKED = [
     (ingest.ingest_listing_files, ingest.INGEST_LISTING_FILES_SQL),
     (ingest.quarantine_listing_lines, ingest.QUARANTINE_LISTING_LINES_SQL),
     (ingest.feed_file_audit, ingest.FEED_FILE_AUDIT_SQL),
+    (ingest.broker_feed_rejections, ingest.BROKER_FEED_REJECTIONS_SQL),
     (ingest.infer_listing_csv_schema, ingest.INFER_LISTING_CSV_SCHEMA_SQL),
 ]
 
@@ -67,6 +69,28 @@ def _feed_table(spark, folder, lines):
     return str(folder)
 
 
+def test_rejected_lines_count_for_their_broker(spark, tmp_path):
+    lines = ["1,7,sold,cheap,,,,,,,,", "1,7,sold,cheap,,,,,,,,", "2,7", "x,y", "3", "4,1.5,sold,,,,,,,,,", "z,\"8\",sold,,,,,,,,,",
+             "5,9,sold,1.0,,,,,,,,", "", "6,99999999999999999999,sold,,,,,,,,,"]
+    rows = ingest.broker_feed_rejections(spark, _feed_table(spark, tmp_path, lines)).collect()
+    assert {(r["broker_id"], r["reason"]): r["n_lines"] for r in rows} == {
+        (7, "bad_value:price"): 2, (7, "field_count"): 1, (None, "field_count"): 2, (None, "bad_value:broker_id"): 2,
+        (8, "bad_value:listing_id"): 1}
+
+
+def test_a_folder_of_csv_files_loads_into_a_table(spark, tmp_path):
+    # Made-up listings: two files with headers, one in a subfolder and with a faulty line.
+    (tmp_path / "in" / "east").mkdir(parents=True)
+    (tmp_path / "in" / "a.csv").write_text(f"{csvline.HEADER_LINE}\n1,7,for_sale,1.5,3,2,0.1,Alder,Ohio,601.0,900.0,2020-01-31\n")
+    (tmp_path / "in" / "east" / "b.csv").write_text(f"{csvline.HEADER_LINE}\n\n2,8,sold,2.5,,,,\"A, B\",Ohio,,,\n3,9,sold,cheap,,,,,,,,\n")
+    rows = ingest.load_listing_csv_folder(spark, str(tmp_path / "in"), str(tmp_path / "tables"))
+    assert rows.columns == ["file_name", *csvline.FEED_COLUMNS]
+    assert {(r["file_name"], r["listing_id"], r["price"], r["city"]) for r in rows.collect()} == {
+        ("a.csv", 1, 1.5, "Alder"), ("east/b.csv", 2, 2.5, "A, B")}
+    rejected = spark.read.parquet(f"{tmp_path}/tables/outcome=rejected").collect()
+    assert [(r["line"], r["reason"], r["broker_id"]) for r in rejected] == [("3,9,sold,cheap,,,,,,,,", "bad_value:price", 9)]
+
+
 def test_quoted_fields_of_any_length_and_shape(spark, tmp_path):
     cities = {1: ('"' + "a, " * 60000 + 'b"', "a, " * 60000 + "b"), 2: ('"Alder" North', '"Alder" North'), 3: ('"say ""hi"", ok"', 'say "hi", ok'), 4: ('"open', '"open')}
     lines = [f"{i},7,for_sale,1.0,3,2,0.1,{raw},Ohio,601.0,900.0," for i, (raw, _) in cities.items()]

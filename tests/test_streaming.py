@@ -82,6 +82,22 @@ def test_change_streams_survive_restart(spark, odd, tmp_path):
     assert_matches_sql(activity, odd, streams.DAILY_CHANGE_ACTIVITY_SQL)
 
 
+def test_stream_jobs_go_on_from_their_work_folder(spark, sf0001, tmp_path):
+    changes = listing_changes(spark, sf0001).withColumn("_part", F.ntile(2).over(Window.orderBy("received_at", "change_id")))
+    lines, folder = listing_files(spark, sf0001), str(tmp_path / "tables")
+    for part in (1, 2):
+        changes.where(F.col("_part") == part).drop("_part").write.mode("append").parquet(f"{folder}/listing_changes.parquet")
+        lines.where(F.col("line_no") % 2 == part - 1).write.mode("append").parquet(f"{folder}/listing_files.parquet")
+        activity = streams.daily_change_activity_stream(spark, folder, f"{tmp_path}/daily")
+        estimate = streams.approx_change_price_quantile_stream(spark, folder, f"{tmp_path}/quantile")
+        loaded = feed_streams.ingest_listing_files_stream(spark, folder, f"{tmp_path}/feed")
+    assert_matches_sql(activity, sf0001, streams.DAILY_CHANGE_ACTIVITY_SQL)
+    assert_matches_sql(loaded, sf0001, ingest.INGEST_LISTING_FILES_SQL)
+    _, want = duckdb_rows(sf0001, """SELECT count(DISTINCT change_id) FROM listing_changes
+                                     WHERE op = 'upsert' AND price IS NOT NULL AND NOT isnan(price)""")
+    assert estimate.first()["n"] == want[0][0]
+
+
 def test_feed_stream_survives_restart(spark, sf0001, tmp_path):
     lines = listing_files(spark, sf0001).orderBy("file_name", "line_no").collect()
     by_file = {}
