@@ -103,25 +103,36 @@ def mixed_pieces(sizes: DataFrame, targets: DataFrame, seed: int = 7) -> DataFra
     return pieces.join(_draws(sources, seed).hint("merge"), ["source_no", "block"]).select("shard", "epoch", "doc_id", "first_word", "n_words")
 
 
+def _passages(pieces: DataFrame) -> DataFrame:
+    """Per document and pass, the unbroken passages taken: doc_id, epoch and passages of first_word and n_words."""
+    before = Window.partitionBy("doc_id", "epoch").orderBy("first_word").rowsBetween(Window.unboundedPreceding, -1)
+    # Words left out before a piece: the same throughout an unbroken passage, and more after every gap.
+    left_out = F.col("first_word") - F.coalesce(F.sum("n_words").over(before), F.lit(0))
+    unbroken = (pieces.withColumn("left_out", left_out).groupBy("doc_id", "epoch", "left_out")
+                .agg(F.min("first_word").alias("first_word"), F.sum("n_words").alias("n_words")))
+    return unbroken.groupBy("doc_id", "epoch").agg(F.collect_list(F.struct("first_word", "n_words")).alias("passages"))
+
+
 def mixed_documents(documents: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0) -> DataFrame:
     """The documents as the mix takes them, with all their columns.
 
-    A document comes once for each pass through its source that takes any of it, with the text taken in
-    that pass: whole and unchanged, or the words of the blocks taken.  documents needs a unique, non-null
-    integer doc_id, source and text; n_chars, if there, is set anew.  Documents without words are not taken.
+    Each pass through a source that takes all of a document gives it whole and unchanged.  One that takes
+    only some of its blocks gives a row for each unbroken passage, so no text skips words of its document.
+    documents needs a unique, non-null integer doc_id, source and text; n_chars, if there, is set anew.
+    Documents without words are not taken.
     """
     sizes = _sizes(documents)
     pieces = mixed_pieces(sizes, written(source_targets(sizes, weights, share, most), "mix-targets"))
-    taken = pieces.groupBy("doc_id", "epoch").agg(F.sum("n_words").alias("_taken"), F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("_pieces"))
-    joined = documents.join(taken.select(F.col("doc_id").alias("_id"), "_taken", "_pieces"), F.col("doc_id") == F.col("_id"))
+    taken = _passages(pieces).select(F.col("doc_id").alias("_id"), F.col("passages").alias("_passages"))
+    joined = documents.join(taken, F.col("doc_id") == F.col("_id"))
     words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
 
-    def part(piece: Column) -> Column:
-        return F.slice(F.col("_words"), piece["first_word"].cast("int") + 1, piece["n_words"].cast("int"))
+    def part(passage: Column) -> Column:
+        return F.concat_ws("", F.slice(F.col("_words"), passage["first_word"].cast("int") + 1, passage["n_words"].cast("int")))
 
-    whole = F.regexp_count("text", F.lit(WORD)) == F.col("_taken")
-    text = F.when(F.col("_words").isNull(), F.col("text")).otherwise(F.concat_ws("", F.flatten(F.transform("_pieces", part))))
-    mixed = joined.withColumn("_words", F.when(~whole, words)).withColumn("text", text)
+    whole = F.regexp_count("text", F.lit(WORD)) == F.col("_passages")[0]["n_words"]
+    texts = F.when(F.col("_words").isNull(), F.array("text")).otherwise(F.transform("_passages", part))
+    mixed = joined.withColumn("_words", F.when(~whole, words)).withColumn("_text", F.explode(texts)).withColumn("text", F.col("_text"))
     if "n_chars" in documents.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return mixed.select(*documents.columns)

@@ -67,6 +67,14 @@ def test_mixed_documents_hold_the_words_taken(spark):
     assert got == {i: n for i, n in taken.items() if n}
 
 
+def test_mixed_texts_are_unbroken_parts_of_their_documents(spark):
+    docs = documents(spark)
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    mixed = mixed_documents(docs, [3, 1, 2], share=0.5).collect()
+    assert all(r.text in texts[r.doc_id] for r in mixed)
+    assert max(Counter(r.doc_id for r in mixed).values()) > 2
+
+
 def test_empty_table(spark):
     docs = documents(spark).limit(0)
     assert mixed_words(docs, [3, 1, 2]).collect() == [] and mixed_documents(docs, [1]).collect() == []
