@@ -1,10 +1,11 @@
 """Mixing of sources to target weights, in words, by fixed-length blocks.
 
 The words of a source, its documents end to end, form blocks of equal length.  The mix takes as many
-blocks of each source as its target asks for and deals them over output shards at random, so each
-shard's counts per source are a multinomial draw.  Which block a draw gets follows a pseudorandom
-permutation of the source's block numbers, passed through again when it is used up: no block is
-taken twice before all others are taken once.
+blocks of each source as its target asks for and draws an output shard for each.  Which block a draw
+gets follows a pseudorandom permutation of the source's block numbers, passed through again when it is
+used up: no block is taken twice before all others are taken once.  Blocks that follow each other in a
+document stay together, in the shard drawn for the first of them, so a source's passages spread over
+the shards as a multinomial draw.
 """
 
 from __future__ import annotations
@@ -104,22 +105,22 @@ def mixed_pieces(sizes: DataFrame, targets: DataFrame, seed: int = 7) -> DataFra
 
 
 def _passages(pieces: DataFrame) -> DataFrame:
-    """Per document and pass, the unbroken passages taken: doc_id, epoch and passages of first_word and n_words."""
+    """Per document and pass, the unbroken passages taken: doc_id, epoch and passages of first_word, n_words and shard."""
     before = Window.partitionBy("doc_id", "epoch").orderBy("first_word").rowsBetween(Window.unboundedPreceding, -1)
     # Words left out before a piece: the same throughout an unbroken passage, and more after every gap.
     left_out = F.col("first_word") - F.coalesce(F.sum("n_words").over(before), F.lit(0))
     unbroken = (pieces.withColumn("left_out", left_out).groupBy("doc_id", "epoch", "left_out")
-                .agg(F.min("first_word").alias("first_word"), F.sum("n_words").alias("n_words")))
-    return unbroken.groupBy("doc_id", "epoch").agg(F.collect_list(F.struct("first_word", "n_words")).alias("passages"))
+                .agg(F.min("first_word").alias("first_word"), F.sum("n_words").alias("n_words"), F.min_by("shard", "first_word").alias("shard")))
+    return unbroken.groupBy("doc_id", "epoch").agg(F.collect_list(F.struct("first_word", "n_words", "shard")).alias("passages"))
 
 
 def mixed_documents(documents: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0) -> DataFrame:
-    """The documents as the mix takes them, with all their columns.
+    """The documents as the mix takes them, with all their columns, laid out by output shard.
 
     Each pass through a source that takes all of a document gives it whole and unchanged.  One that takes
     only some of its blocks gives a row for each unbroken passage, so no text skips words of its document.
     documents needs a unique, non-null integer doc_id, source and text; n_chars, if there, is set anew.
-    Documents without words are not taken.
+    Documents without words are not taken.  The rows of a shard lie together in one partition, in random order.
     """
     sizes = _sizes(documents)
     pieces = mixed_pieces(sizes, written(source_targets(sizes, weights, share, most), "mix-targets"))
@@ -128,11 +129,15 @@ def mixed_documents(documents: DataFrame, weights: list[float], share: float = 1
     words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
 
     def part(passage: Column) -> Column:
-        return F.concat_ws("", F.slice(F.col("_words"), passage["first_word"].cast("int") + 1, passage["n_words"].cast("int")))
+        text = F.concat_ws("", F.slice(F.col("_words"), passage["first_word"].cast("int") + 1, passage["n_words"].cast("int")))
+        return F.struct(passage["shard"].alias("shard"), text.alias("text"))
 
     whole = F.regexp_count("text", F.lit(WORD)) == F.col("_passages")[0]["n_words"]
-    texts = F.when(F.col("_words").isNull(), F.array("text")).otherwise(F.transform("_passages", part))
-    mixed = joined.withColumn("_words", F.when(~whole, words)).withColumn("_text", F.explode(texts)).withColumn("text", F.col("_text"))
+    unchanged = F.array(F.struct(F.col("_passages")[0]["shard"].alias("shard"), F.col("text").alias("text")))
+    texts = F.when(F.col("_words").isNull(), unchanged).otherwise(F.transform("_passages", part))
+    mixed = (joined.withColumn("_words", F.when(~whole, words))
+             .select(*[c for c in documents.columns if c != "text"], F.inline(texts).alias("_shard", "text"))
+             .repartition("_shard").sortWithinPartitions("_shard", F.xxhash64("doc_id", "text")))
     if "n_chars" in documents.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return mixed.select(*documents.columns)

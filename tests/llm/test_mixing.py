@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from estatelens.llm import mixing
 from estatelens.llm.mixing import mixed_documents, mixed_words
 
 SCHEMA = "doc_id bigint, source string, text string, n_chars bigint, size string, target string"
@@ -75,6 +76,23 @@ def test_mixed_texts_are_unbroken_parts_of_their_documents(spark):
     assert max(Counter(r.doc_id for r in mixed).values()) > 2
 
 
+def test_mixed_documents_lie_by_the_shard_drawn(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_BLOCKS", 100)
+    docs = documents(spark)
+    sizes = mixing._sizes(docs)
+    targets = mixing.source_targets(sizes, [3, 1, 2], 1.5, 2.0)
+    drawn = defaultdict(list)
+    for r in mixing._passages(mixing.mixed_pieces(sizes, targets)).collect():
+        for p in r.passages:
+            drawn[r.doc_id, p.n_words].append(p.shard)
+    order = []
+    for r in mixed_documents(docs, [3, 1, 2]).collect():
+        shards = set(drawn[r.doc_id, len(r.text.split())])
+        if len(shards) == 1 and order[-1:] != [*shards]:
+            order += shards
+    assert len(order) == len(set(order)) > 2
+
+
 def test_empty_table(spark):
     docs = documents(spark).limit(0)
     assert mixed_words(docs, [3, 1, 2]).collect() == [] and mixed_documents(docs, [1]).collect() == []
