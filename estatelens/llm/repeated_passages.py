@@ -1,12 +1,12 @@
-"""Removal of passages that an earlier document already holds, by seeds and extension.
+"""Removal of passages that an earlier document already holds, by hashes of windows.
 
-*Seeds.*  In every window of min_words words the short word run with the smallest hash is its
-anchor (winnowing), so two documents that share a window also share its anchor.  Blocks of documents
-are joined on these anchors, about a fifth as many as there are words.
+*Anchors.*  In every window of min_words words the short word run with the smallest hash is its
+anchor (winnowing), so two documents that share a window also share its anchor.  Only windows whose
+anchor occurs in several blocks of documents can repeat across blocks; the others are left out early.
 
-*Extension.*  Around each shared anchor the match is extended to both sides as far as a window over
-the anchor can reach, by comparing whole windows.  A window repeats if a document with a smaller id
-holds it.  Overlapping windows merge into maximal repeats, none shorter than min_words.
+*Windows.*  The hashes of the windows left are grouped to find the smallest doc_id that holds each;
+within a block all windows are compared.  A window repeats if a document with a smaller id holds it.
+Overlapping windows merge into maximal repeats, none shorter than min_words.
 """
 
 from __future__ import annotations
