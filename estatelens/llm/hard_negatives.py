@@ -113,11 +113,25 @@ def _in_trees(vectors: DataFrame) -> DataFrame:
 
 
 def _searched(vectors: DataFrame, queries: DataFrame, same_label: bool, k: int) -> DataFrame:
-    """The k best others of each query (vec_id, label, size, vector, low, high) among all vectors, with their rank."""
+    """The k best others of each query (vec_id, label, size, vector, tree, low, high) among all vectors, with their rank.
+
+    A query's own tree comes first.  The k-th score found there is the least that other trees need to offer,
+    so they return few rows.
+    """
+    query = ["vec_id", "low", "high"]
+    own = written(_found(vectors, queries.withColumn("least", F.col("low")), same_label, k), "own-tree")
+    full = own.groupBy(*query).agg(F.count("*").alias("n"), F.min("score").alias("kth")).where(F.col("n") == k).drop("n")
     last = vectors.agg(F.max("tree")).first()[0] or 0
-    everywhere = queries.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(last))))
-    both = (vectors.withColumns({"low": F.lit(None).cast("double"), "high": F.lit(None).cast("double"), "asks": F.lit(False)})
-            .unionByName(everywhere.withColumn("asks", F.lit(True))))
+    others = (queries.join(full, query, "left").withColumn("least", F.coalesce(F.col("kth").cast("double"), "low")).drop("kth")
+              .withColumn("tree", F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(last)), F.col("tree")))))
+    rank = F.row_number().over(Window.partitionBy(*query).orderBy(F.col("score").desc(), "other"))
+    return own.union(_found(vectors, others, same_label, k)).withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def _found(vectors: DataFrame, queries: DataFrame, same_label: bool, k: int) -> DataFrame:
+    """The k best others of each query within the given tree that score from least to high."""
+    both = (vectors.withColumns({c: F.lit(None).cast("double") for c in ("low", "high", "least")} | {"asks": F.lit(False)})
+            .unionByName(queries.withColumn("asks", F.lit(True))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, trees, tree = [], {}, None
@@ -134,19 +148,17 @@ def _searched(vectors: DataFrame, queries: DataFrame, same_label: bool, k: int)
                 if held:
                     held, trees = [], _forest(held)
                 rows = []
-                for own, label, size, vector, low, high in zip(*(part.column(c).to_pylist() for c in ("vec_id", "label", "size")), part.column("vector"),
-                                                               *(part.column(c).to_pylist() for c in ("low", "high"))):
+                asked = [part.column(c).to_pylist() for c in ("vec_id", "label", "size", "low", "high", "least")]
+                for own, label, size, low, high, least, vector in zip(*asked, part.column("vector")):
                     if size in trees:
-                        best = trees[size].best(own, vector.values.to_numpy(), label, same_label, low, high, k)
+                        best = trees[size].best(own, vector.values.to_numpy(), label, same_label, least, high, k)
                         rows += [(own, low, high, other, int(-score)) for score, other in best]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
                         zip(*rows), (pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.int64()))], ["vec_id", "low", "high", "other", "score"])
 
     # A task reads the vectors of a tree, then the queries one by one.
-    found = both.repartition("tree").sortWithinPartitions("tree", "asks").mapInArrow(search, FOUND)
-    rank = F.row_number().over(Window.partitionBy("vec_id", "low", "high").orderBy(F.col("score").desc(), "other"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k)
+    return both.repartition("tree").sortWithinPartitions("tree", "asks").mapInArrow(search, FOUND)
 
 
 def hard_negatives(vectors: DataFrame, anchor: Column, positives: int = 5, negatives: int = 3, percent: tuple[int, int] = (50, 95), scale: int = 256) -> DataFrame:
@@ -171,7 +183,7 @@ def hard_negatives(vectors: DataFrame, anchor: Column, positives: int = 5, negat
     vector = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.floor(x * scale).cast("double"))
     rows = _in_trees(vectors.where(usable).select("vec_id", F.col("label").cast("bigint").alias("label"), F.size("embedding").alias("size"),
                                                   vector.alias("vector"), F.coalesce(anchor, F.lit(False)).alias("anchor")))
-    anchors, rows = rows.where("anchor").drop("anchor", "tree"), rows.drop("anchor")
+    anchors, rows = rows.where("anchor").drop("anchor"), rows.drop("anchor")
 
     everything = {"low": F.lit(float("-inf")), "high": F.lit(float("inf"))}
     near = _searched(rows, anchors.withColumns(everything), True, positives)
