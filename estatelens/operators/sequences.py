@@ -28,12 +28,7 @@ def global_positions(df: DataFrame, order: list[Column | str], partitions: int |
     partitions, taken from a table with one row per partition.  Unless given,
     the number of ranges follows the session's shuffle partitions.
     """
-    spark = df.sparkSession
-    ranged = df.repartitionByRange(*([partitions] if partitions else []), *order).sortWithinPartitions(*order)
-    tagged = ranged.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
-    path = f"{run_dir(spark, 'ordered-rows')}/table"
-    tagged.write.parquet(path)
-    rows = spark.read.parquet(path)
+    rows = _ordered_rows(df, order, partitions)
     sizes = rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select("_pid", (F.sum("_size").over(Window.orderBy("_pid")) - F.col("_size")).alias("_offset"))
     position = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _POSITION_BITS)
@@ -41,6 +36,30 @@ def global_positions(df: DataFrame, order: list[Column | str], partitions: int |
             .drop("_pid", "_mid", "_offset"))
 
 
+def _ordered_rows(df: DataFrame, order: list[Column | str], partitions: int | None) -> DataFrame:
+    """``df`` sorted by ``order`` and materialised, with each row's range ``_pid`` and its place there, ``_mid``."""
+    spark = df.sparkSession
+    ranged = df.repartitionByRange(*([partitions] if partitions else []), *order).sortWithinPartitions(*order)
+    tagged = ranged.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
+    path = f"{run_dir(spark, 'ordered-rows')}/table"
+    tagged.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def running_sum(df: DataFrame, order: list[Column | str], value: Column, name: str, partitions: int | None = None) -> DataFrame:
+    """``df`` plus ``name``: the sum of ``value`` over all rows up to and including this one in ``order``.
+
+    Sums run within the ranges of a range-partitioned sort and start from the total of all earlier ranges
+    (one row per range), so no task adds up all rows.
+    """
+    rows = _ordered_rows(df.withColumn("_value", value), order, partitions)
+    totals = rows.groupBy("_pid").agg(F.sum("_value").alias("_total"))
+    offsets = totals.select("_pid", (F.sum("_total").over(Window.orderBy("_pid")) - F.col("_total")).alias("_offset"))
+    so_far = F.sum("_value").over(Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (rows.withColumn("_so_far", so_far).join(F.broadcast(offsets), "_pid")
+            .select(*[F.col(c) for c in df.columns], (F.col("_offset") + F.col("_so_far")).alias(name)))
+
+
 def number_rows(df: DataFrame, order: list[Column | str], name: str = "rank") -> DataFrame:
     """Number the rows 1.. in ``order`` (ties in ``order`` get distinct, arbitrary numbers)."""
     numbered = global_positions(df, order)
