@@ -16,12 +16,12 @@ import inspect
 from pyspark.sql import DataFrame
 
 from estatelens import workflow
-from estatelens.plans import changefeed, ingest, modeling, places, reports
+from estatelens.plans import changefeed, deliveries, ensemble, ingest, market, modeling, places, reports
 from estatelens.session import build_session
 from estatelens.streaming import changes as change_streams
 from estatelens.streaming import feed as feed_streams
 
-JOB_MODULES = [reports, places, ingest, changefeed, modeling, change_streams, feed_streams, workflow]
+JOB_MODULES = [reports, places, ingest, changefeed, deliveries, market, modeling, ensemble, change_streams, feed_streams, workflow]
 # Functions with a job-like signature that return stream sources, not results.
 NOT_JOBS = {"change_stream", "feed_line_stream"}
 

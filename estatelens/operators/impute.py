@@ -17,6 +17,8 @@ aggregate passes and brings back only the fill constants.
 from __future__ import annotations
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.param import Param, Params
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -118,13 +120,23 @@ def apply_fill_values(df: DataFrame, fills: dict[str, object]) -> DataFrame:
     return df.select(*out)
 
 
-class ListingImputerModel(Model):
-    """Fills gaps with learned constants (see :func:`apply_fill_values`)."""
+class ListingImputerModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """Fills gaps with learned constants (see :func:`apply_fill_values`); saved with the pipeline it is part of."""
+
+    fillValues = Param(Params._dummy(), "fillValues", "fill value of each column")
+    droppedColumns = Param(Params._dummy(), "droppedColumns", "columns to drop after filling")
 
     def __init__(self, fills: dict[str, object] | None = None, drop: list[str] | None = None):
         super().__init__()
-        self.fills = dict(fills or {})
-        self.drop = list(drop or [])
+        self._set(fillValues=dict(fills or {}), droppedColumns=list(drop or []))
+
+    @property
+    def fills(self) -> dict[str, object]:
+        return self.getOrDefault(self.fillValues)
+
+    @property
+    def drop(self) -> list[str]:
+        return self.getOrDefault(self.droppedColumns)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return apply_fill_values(dataset, self.fills).drop(*self.drop)

@@ -111,7 +111,7 @@ def _type_test_sql(kind: str, value: str) -> str:
     return _TYPE_TESTS[kind].replace("@", value)
 
 
-_SQL_TYPE = {c: ("bigint" if c in csvline.INTEGER_COLUMNS else "double" if c in csvline.DECIMAL_COLUMNS
+FEED_SQL_TYPES = {c: ("bigint" if c in csvline.INTEGER_COLUMNS else "double" if c in csvline.DECIMAL_COLUMNS
                  else "date" if c in csvline.DATE_COLUMNS else None) for c in FEED_COLUMNS}
 
 
@@ -137,8 +137,8 @@ WITH cleaned AS (
 ), judged AS (
   SELECT *, CASE WHEN kind <> 'data' THEN NULL WHEN len(toks) <> 12 THEN 'field_count'
 """ + "\n".join(
-    f"    WHEN v{i} IS NOT NULL AND NOT {_type_test_sql(_SQL_TYPE[c], f'v{i}')} THEN 'bad_value:{c}'"
-    for i, c in enumerate(FEED_COLUMNS) if _SQL_TYPE[c]) + """
+    f"    WHEN v{i} IS NOT NULL AND NOT {_type_test_sql(FEED_SQL_TYPES[c], f'v{i}')} THEN 'bad_value:{c}'"
+    for i, c in enumerate(FEED_COLUMNS) if FEED_SQL_TYPES[c]) + """
     END AS failure
   FROM valued
 ), parsed AS (
@@ -148,7 +148,7 @@ WITH cleaned AS (
 """
 
 INGEST_LISTING_FILES_SQL = PARSED_FEED_CTE_SQL + "SELECT file_name, line_no, " + ", ".join(
-    f"CAST(v{i} AS {(_SQL_TYPE[c] or 'VARCHAR').upper()}) AS {c}" for i, c in enumerate(FEED_COLUMNS)) + \
+    f"CAST(v{i} AS {(FEED_SQL_TYPES[c] or 'VARCHAR').upper()}) AS {c}" for i, c in enumerate(FEED_COLUMNS)) + \
     " FROM parsed WHERE outcome = 'valid'"
 
 QUARANTINE_LISTING_LINES_SQL = PARSED_FEED_CTE_SQL + (

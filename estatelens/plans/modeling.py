@@ -13,6 +13,8 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -393,16 +395,46 @@ def fit_boosting(prep: Prepared):
     return models.gradient_boosting().fit(prep.train)
 
 
+def fit_price_model(rows: DataFrame, estimator=None) -> PipelineModel:
+    """Fit the forest (or another estimator) on the training side of trimmed listings, as one pipeline.
+
+    The pipeline takes listings as they are: it holds the fill values and vocabularies learned with the
+    model, and ignores any price.
+    """
+    prep = prepare_trimmed(rows.sparkSession, rows)
+    fills = impute.ListingImputerModel({c: v for c, v in prep.fills.items() if c != "price"})
+    return PipelineModel([fills, *prep.plan.pipeline.stages, (estimator or models.random_forest()).fit(prep.train)])
+
+
+def train_price_model(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
+    """Train the forest on the listings and save it, with all it needs to score listings; returns its path."""
+    path = path or f"{run_dir(spark, 'price-model')}/model"
+    fit_price_model(trimmed(spark, data_dir)).save(path)
+    return path
+
+
+def load_price_model(path: str) -> PipelineModel:
+    """A saved price model: scores listings without fitting anything."""
+    return PipelineModel.load(path)
+
+
+def _price_model(spark: SparkSession, data_dir: str, model_path: str | None) -> tuple[PipelineModel, DataFrame]:
+    """The saved model at the path, or a new one; and the trimmed listings with their label and split."""
+    rows = trimmed(spark, data_dir)
+    model = load_price_model(model_path) if model_path else fit_price_model(rows)
+    return model, features.assign_split(rows).withColumn("label", F.col("price"))
+
+
 def linear_price_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpenalised linear model on all features: held-out MSE, RMSE, MAE and R2."""
     prep = prepare(spark, data_dir)
     return _metrics_row("linear", prep.train, fit_linear(prep).transform(prep.test))
 
 
-def random_forest_price_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fifteen-tree forest of depth up to 25: held-out metrics."""
-    prep = prepare(spark, data_dir)
-    return _metrics_row("random_forest", prep.train, fit_forest(prep).transform(prep.test))
+def random_forest_price_model_metrics(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fifteen-tree forest of depth up to 25: held-out metrics.  Fits no forest if given a saved one."""
+    model, rows = _price_model(spark, data_dir, model_path)
+    return _metrics_row("random_forest", rows.where("split = 'train'"), model.transform(rows.where("split = 'test'")))
 
 
 def gradient_boosted_price_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -446,17 +478,21 @@ def tuned_linear_price_model_metrics(spark: SparkSession, data_dir: str) -> Data
     return _tuned_row(prepare(spark, data_dir))
 
 
-def price_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four price models fitted on one split and ranked by held-out RMSE."""
-    return leaderboard(prepare(spark, data_dir))
+def price_model_leaderboard(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The four price models fitted on one split and ranked by held-out RMSE; the forest may be a saved one."""
+    forest = random_forest_price_model_metrics(spark, data_dir, model_path) if model_path else None
+    return leaderboard(prepare(spark, data_dir), forest)
+
 
+def leaderboard(prep: Prepared, forest: DataFrame | None = None) -> DataFrame:
+    """Fit the models on the prepared training rows and rank them on the held-out rows.
 
-def leaderboard(prep: Prepared) -> DataFrame:
-    """Fit the four models on the prepared training rows and rank them on the held-out rows."""
+    ``forest`` may give the metrics of a forest that is already fitted.
+    """
     rows = [
         _metrics_row("linear", prep.train, fit_linear(prep).transform(prep.test)),
         _tuned_row(prep).select(*MODEL_METRIC_SCHEMA),
-        _metrics_row("random_forest", prep.train, fit_forest(prep).transform(prep.test)),
+        forest or _metrics_row("random_forest", prep.train, fit_forest(prep).transform(prep.test)),
         _metrics_row("gradient_boosting", prep.train, fit_boosting(prep).transform(prep.test)),
     ]
     board = rows[0]
@@ -466,33 +502,29 @@ def leaderboard(prep: Prepared) -> DataFrame:
         "rank", "model", "n_test", "mse", "rmse", "mae", "r2")
 
 
-def feature_importance_by_source_column(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance_by_source_column(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Forest importance summed per source column, ranked."""
-    prep = prepare(spark, data_dir)
-    forest = fit_forest(prep)
-    rows = models.block_importances(forest.featureImportances, prep.plan.block_sizes, features.NUMERIC_FEATURES)
+    stages = _price_model(spark, data_dir, model_path)[0].stages
+    sizes = {stage.getInputCol(): len(stage.labels) for stage in stages if isinstance(stage, StringIndexerModel)}
+    rows = models.block_importances(stages[-1].featureImportances, sizes, features.NUMERIC_FEATURES)
     ranked = sorted(rows, key=lambda r: (-r[1], r[0]))
     schema = T.StructType([T.StructField("rank", T.IntegerType()), T.StructField("source_column", T.StringType()),
                            T.StructField("importance", T.DoubleType())])
     return spark.createDataFrame([(i + 1, c, v) for i, (c, v) in enumerate(ranked)], schema)
 
 
-def held_out_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forest's predicted price next to the actual (imputed) price of every held-out listing."""
-    prep = prepare(spark, data_dir)
-    forest = fit_forest(prep)
-    return forest.transform(prep.test.dropDuplicates(["listing_id"])).select("listing_id", "label", "prediction")
+def held_out_price_predictions(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The forest's predicted price next to the actual price of every held-out listing."""
+    model, rows = _price_model(spark, data_dir, model_path)
+    held_out = rows.where("split = 'test'").dropDuplicates(["listing_id"])
+    return model.transform(held_out).select("listing_id", "label", "prediction")
 
 
-def score_unpriced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_unpriced_listings(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Price estimates for listings without a price, from the forest; written as a table."""
-    prep = prepare(spark, data_dir)
-    forest = fit_forest(prep)
-    unpriced = (listings(spark, data_dir).where(~is_present("price")).dropDuplicates(["listing_id"]))
-    fills = {c: v for c, v in prep.fills.items() if c != "price"}
-    filled = impute.ListingImputerModel(fills).transform(unpriced)
-    scored = forest.transform(prep.plan.transform(filled, label=None)).select(
-        "listing_id", F.col("prediction").alias("predicted_price"))
+    model, _ = _price_model(spark, data_dir, model_path)
+    unpriced = listings(spark, data_dir).where(~is_present("price")).dropDuplicates(["listing_id"])
+    scored = model.transform(unpriced).select("listing_id", F.col("prediction").alias("predicted_price"))
     path = f"{run_dir(spark, 'scored-listings')}/table"
     scored.write.parquet(path)
     return spark.read.parquet(path)
