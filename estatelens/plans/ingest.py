@@ -57,7 +57,8 @@ def load_listing_csv_folder(spark: SparkSession, data_dir: str, tables: str | No
     Typed rows and rejected lines with their reason are written in one pass, as the parts ``outcome=valid``
     and ``outcome=rejected`` of one table at ``tables`` (unless given, a new folder in the shared location).
     """
-    parsed = feed.parse_feed_lines(feed.read_feed_folder(spark, data_dir, pattern="*"))
+    lines = feed.read_csv_lines(spark, data_dir).withColumn("line_no", F.lit(None).cast("int"))
+    parsed = feed.parse_feed_lines(lines).drop("line_no")
     written = write_ingest(parsed, tables or f"{run_dir(spark, 'csv-folder')}/tables")
     return written.where(F.col("outcome") == "valid").select("file_name", *FEED_COLUMNS)
 

@@ -101,3 +101,26 @@ def test_quoted_fields_of_any_length_and_shape(spark, tmp_path):
 def test_feeds_without_a_valid_line(spark, tmp_path):
     for name, lines in {"rejected": ["x,y"], "empty": []}.items():
         assert ingest.ingest_listing_files(spark, _feed_table(spark, tmp_path / name, lines)).collect() == []
+
+
+def test_csv_folder_names_and_large_files(spark, tmp_path):
+    # Made-up listings: a folder and a file with spaces, a plus and an accent in their names, and a long file.
+    header = csvline.HEADER_LINE
+    folder = tmp_path / "in box+1"
+    (folder / "día 1").mkdir(parents=True)
+    (folder / "día 1" / "a b+c%20.csv").write_text(f"{header}\r\n1,7,sold,5,,,,,,,,\r\n", encoding="utf-8")
+    (folder / "long.csv").write_text("\n".join([header, *(f"{i},7,sold,5,,,,,,,," for i in range(2, 60000))]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        lines = feed.read_csv_lines(spark, str(folder))
+        assert lines.where("file_name = 'long.csv'").select(F.spark_partition_id()).distinct().count() > 3
+        rows = ingest.load_listing_csv_folder(spark, str(folder)).select("file_name", "listing_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(r.listing_id for r in rows) == list(range(1, 60000))
+    assert {r.file_name for r in rows} == {"día 1/a b+c%20.csv", "long.csv"}
+    (folder / "_SUCCESS").touch()
+    assert feed.read_csv_lines(spark, str(folder)).count() == 60001
+    (folder / "día 1" / "_new.csv").write_text("9,7,sold,5,,,,,,,,\n")
+    with pytest.raises(ValueError, match="_new.csv"):
+        ingest.load_listing_csv_folder(spark, str(folder))
