@@ -12,9 +12,9 @@ effect, which together gives exactly-once results across stops and restarts.
   partitioned by the month of the change; a batch only reads the months it
   touches, and a day's on-time counts stop changing once its two-day
   allowance has passed.
-* :func:`run_change_price_quantile` de-duplicates redeliveries within a
-  watermark on the arrival clock and keeps a quantile sketch in the state
-  store, so its state has a fixed size however long the stream runs.
+* :func:`run_change_price_quantile` keeps the ids of counted changes in a durable
+  table and one small quantile sketch per micro-batch; an estimate merges the
+  sketches, so no price is read twice.
 """
 
 from __future__ import annotations
@@ -143,29 +143,52 @@ FROM judged GROUP BY change_date, op
 
 # --- running price quantile ----------------------------------------------------------
 
-def change_price_quantile(changes: DataFrame, p: float = 0.9, relative_error: float = 0.001) -> DataFrame:
-    """Streaming aggregate: count and sketch p-quantile of the prices of distinct upserts.
+#: Ids of a change table lie in ranges of this size; a batch is only checked against the ranges that it touches.
+ID_RANGE = 1_000_000
+#: Size of a sketch: its rank error is well below 0.5%.
+SKETCH_SIZE = 1000
 
-    The ids of all changes seen stay in the query's checkpointed state, so a copy counts once however
-    late it arrives, and a late new change always counts.
+
+def record_prices(batch: DataFrame, batch_id: int, work: str) -> None:
+    """Add a batch's new changes to the table of counted ids, and a sketch of their prices to that of sketches.
+
+    Where copies of a change disagree, the earliest received one decides: the stream comes in that order, so
+    it stands in the first batch that holds any.  Both writes replace what an earlier try of the batch left.
     """
-    accuracy = int(round(1.0 / relative_error))
-    distinct = changes.dropDuplicates(["change_id"])
-    priced = distinct.where((F.col("op") == "upsert") & is_present("price"))
-    return priced.groupBy().agg(F.count(F.lit(1)).alias("n"),
-                                F.percentile_approx("price", p, accuracy).cast("double").alias("quantile_90"))
+    spark = batch.sparkSession
+    first = F.min_by(F.struct("op", "price"), F.col("received_at"))
+    changes = batch.groupBy("change_id").agg(first.alias("f")).select("change_id", "f.*", F.expr(f"change_id div {ID_RANGE}").alias("id_range"))
+    prior = read_if_exists(spark, f"{work}/changes")
+    if prior is not None:
+        ranges = [r[0] for r in changes.select("id_range").distinct().collect()]
+        known = prior.where((F.col("batch") < batch_id) & F.col("id_range").isin(ranges)).select("change_id")
+        changes = changes.join(known, "change_id", "left_anti")
+    path = f"{work}/changes/batch={batch_id}"
+    changes.write.mode("overwrite").partitionBy("id_range").parquet(path)
+    counted = read_if_exists(spark, path)
+    if counted is not None:
+        priced = counted.where((F.col("op") == "upsert") & is_present("price"))
+        sketch = priced.agg(F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double("price", SKETCH_SIZE).alias("sketch"))
+        sketch.write.mode("overwrite").parquet(f"{work}/sketches/batch={batch_id}")
+
+
+def price_quantile(sketches: DataFrame, p: float = 0.9) -> DataFrame:
+    """One row, ``n`` and ``quantile_90``: the number of prices and their quantile, from all sketches together."""
+    merged = sketches.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.kll_merge_agg_double("sketch").alias("sketch"))
+    return merged.select("n", F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(p))).alias("quantile_90"))
 
 
 def run_change_price_quantile(changes: DataFrame, work: str, available_now: bool = True) -> str:
     """Keep the running estimate in a one-row table under ``work`` (rewritten per micro-batch)."""
     path = f"{work}/estimate"
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        record_prices(batch, batch_id, work)
+        sketches = read_if_exists(batch.sparkSession, f"{work}/sketches")
+        if sketches is not None:
+            price_quantile(sketches).write.mode("overwrite").parquet(path)
 
-    writer = (change_price_quantile(changes).writeStream.outputMode("complete").foreachBatch(publish)
-              .option("checkpointLocation", f"{work}/checkpoint"))
-    run_query(writer, available_now)
+    run_query(changes.writeStream.foreachBatch(publish).option("checkpointLocation", f"{work}/checkpoint"), available_now)
     return path
 
 

@@ -163,3 +163,13 @@ def test_quantile_stream_counts_late_changes_once_after_a_stop(spark, tmp_path):
         spark.createDataFrame([tuple(row.values())], CHANGE_SCHEMA).write.parquet(str(inbox / f"part-{i}"))
         path = streams.run_change_price_quantile(_staged_stream(spark, str(inbox)), work)
     assert spark.read.parquet(path).first()["n"] == 4
+
+
+def test_quantile_stream_follows_the_earliest_copy(spark, odd, tmp_path):
+    # In these tables copies of a change disagree; any batching must count what the first copy says.
+    expected = duckdb_rows(odd, """SELECT count(*) FROM (SELECT arg_min(struct_pack(op := op, price := price), received_at) AS f FROM listing_changes GROUP BY change_id)
+                                   WHERE f.op = 'upsert' AND f.price IS NOT NULL AND NOT isnan(f.price)""")[1][0][0]
+    assert streams.approx_change_price_quantile_stream(spark, odd).first()["n"] == expected
+    staged = _stage_changes(spark, odd, str(tmp_path), 5)
+    path = streams.run_change_price_quantile(_staged_stream(spark, os.path.dirname(staged[0])), run_dir(spark, "quantile-disagreeing"))
+    assert spark.read.parquet(path).first()["n"] == expected
