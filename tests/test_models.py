@@ -2,9 +2,13 @@
 
 import math
 
+import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from estatelens.operators import models
 from estatelens.plans import modeling
 from tests.support import duckdb_rows
 
@@ -80,3 +84,19 @@ def test_importances_sum_to_one(spark, sf0001):
         ["bed", "bath", "house_size", "zip_code", "status", "city", "state"])
     assert all(0 <= r["importance"] <= 1 for r in rows)
     assert abs(sum(r["importance"] for r in rows) - 1) < 1e-9
+
+
+@pytest.mark.parametrize("groups", [40, 4200])
+def test_linear_model_equals_an_exact_fit_at_any_width(spark, groups):
+    # One slot per group and one for x: least squares is then one slope within all groups and a level for each.
+    rng = np.random.default_rng(1)
+    group = np.repeat(np.arange(groups), 3)
+    x = rng.normal(size=len(group)) + group % 7
+    y = 100 * rng.normal(size=groups)[group] + 30 * x + rng.normal(size=len(group)) * 20
+    rows = [(Vectors.sparse(groups + 1, [0, int(g) + 1], [float(v), 1.0]), float(label), i) for i, (g, v, label) in enumerate(zip(group, x, y))]
+    schema = T.StructType([T.StructField("features", VectorUDT()), T.StructField("label", T.DoubleType()), T.StructField("i", T.LongType())])
+    frame = spark.createDataFrame(rows, schema).repartition(4).cache()
+    got = dict(models.linear_regression().fit(frame).transform(frame).select("i", "prediction").collect())
+    mean_x, mean_y = (np.bincount(group, v)[group] / 3 for v in (x, y))
+    exact = mean_y + (x - mean_x) * ((x - mean_x) @ (y - mean_y)) / ((x - mean_x) @ (x - mean_x))
+    assert np.abs(np.array([got[i] for i in range(len(x))]) - exact).max() < 0.001 * y.std()
