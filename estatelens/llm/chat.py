@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 from estatelens.llm.text_arrays import pieces
 from estatelens.llm.tokens import encoder
 
-#: Tokens that the marks and the role of one turn may take.
-TURN_OVERHEAD = 16
-
 _MARK = r"(?=\||/?s>|</?SYS>>|/?INST\])"
 _PLAIN, _ESCAPED = re.compile(r"([<\[])(\\*)" + _MARK), re.compile(r"([<\[])\\(\\*)" + _MARK)
 _TURN = re.compile(r"<\|turn\|>([^\n]*)\n(.*?)<\|end\|>\n", re.DOTALL)
@@ -45,6 +42,11 @@ def _role(mark: str) -> str:
     return re.sub(r"\\(.)", lambda found: "\n" if found[1] == "n" else found[1], unescaped(mark))
 
 
+def _turn(role: str, text: str) -> tuple[bool, str, str]:
+    """Whether a turn is one to learn from, what stands before its text, and its escaped text."""
+    return role == "assistant", f"<|turn|>{_role_mark(role)}\n", escaped(text)
+
+
 class _Conversation:
     """Cuts the turns of one conversation into windows as they come; only the current window is held.
 
@@ -54,35 +56,34 @@ class _Conversation:
     def __init__(self, conv_id: int, longest: int, history: int):
         self.conv_id, self.longest, self.history = conv_id, longest, history
         self.system, self.system_tokens = None, 0
-        self.turns: deque = deque()  # (total before the turn, role, text) of the repeated and the new turns
-        self.repeated, self.total, self.window = 0, 0, 0
+        self.turns: deque = deque()  # (total before the turn, turn) of the repeated and the new turns
+        self.repeated, self.total, self.window, self.room_for_system = 0, 0, 0, True
 
-    def add(self, role: str, text: str, tokens: int) -> Iterator[tuple]:
+    def add(self, role: str, turn: tuple[bool, str, str], tokens: int) -> Iterator[tuple]:
         if self.total == 0 and role == "system" and 2 * tokens <= self.longest:
-            self.system, self.system_tokens = (role, text), tokens
+            self.system, self.system_tokens = turn, tokens
         if len(self.turns) > self.repeated and self.total - self.turns[0][0] + tokens + self.kept_system() > self.longest:
             yield self.finished()
+            self.room_for_system = tokens + self.system_tokens <= self.longest
             room = max(0, min(self.history, self.longest - tokens - self.system_tokens))
             while self.turns and self.total - self.turns[0][0] > room:
                 self.turns.popleft()
             self.repeated = len(self.turns)
-        self.turns.append((self.total, role, text))
+        self.turns.append((self.total, turn))
         self.total += tokens
 
     def kept_system(self) -> int:
         """Tokens of the system turn where it stands before turns that don't include it."""
-        return self.system_tokens if self.system and self.turns[0][0] > 0 else 0
+        return self.system_tokens if self.system and self.room_for_system and self.turns[0][0] > 0 else 0
 
     def finished(self) -> tuple:
         parts, loss, length, new_from = [], [], 0, 0
-        turns = [(role, text) for _, role, text in self.turns]
-        repeated = self.repeated
+        turns, repeated = [turn for _, turn in self.turns], self.repeated
         if self.kept_system():
             turns, repeated = [self.system, *turns], repeated + 1
-        for i, (role, text) in enumerate(turns):
+        for i, (learned, head, body) in enumerate(turns):
             new_from = length if i == repeated else new_from
-            head, body = f"<|turn|>{_role_mark(role)}\n", escaped(text)
-            if role == "assistant" and i >= repeated and body:
+            if learned and i >= repeated and body:
                 loss.append({"start": length + len(head), "end": length + len(head) + len(body)})
             parts += head, body, "<|end|>\n"
             length += len(head) + len(body) + len("<|end|>\n")
@@ -122,8 +123,9 @@ def formatted_conversations(turns: DataFrame, tokenizer_path: str, longest: int
       turn, if the conversation opens with one, and the last turns before it, up to history tokens;
     * loss: the code points to learn from, the texts of new assistant turns.  Repeated turns are masked.
 
-    A turn longer than a window stays whole in a window of its own.  A system turn that takes over half a
-    window is not repeated.  Turns stream through sorted, so a task holds one window at a time.
+    Tokens are those of the finished text, marks and roles included.  A turn longer than a window stays
+    whole in a window of its own.  A system turn is not repeated if it takes over half a window, or does not
+    fit beside a long turn.  Turns stream through sorted, so a task holds one window at a time.
     """
     columns = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     ordered = columns.repartition("conv_id").sortWithinPartitions("conv_id", F.col("turn").asc_nulls_last(), "role", "text")
@@ -131,13 +133,15 @@ def formatted_conversations(turns: DataFrame, tokenizer_path: str, longest: int
     def windows(batches):
         encode, current = encoder(tokenizer_path).encode, None
         for batch in pieces(batches):
-            _, offsets = encode(batch.column("text"))
-            for conv_id, role, text, tokens in zip(*(batch.column(name).to_pylist() for name in ("conv_id", "role", "text")), (offsets[1:] - offsets[:-1]).tolist()):
+            roles = batch.column("role").to_pylist()
+            turns = [_turn(role, text) for role, text in zip(roles, batch.column("text").to_pylist())]
+            _, offsets = encode(pa.array([f"{head}{body}<|end|>\n" for _, head, body in turns], pa.string()))
+            for conv_id, role, turn, tokens in zip(batch.column("conv_id").to_pylist(), roles, turns, (offsets[1:] - offsets[:-1]).tolist()):
                 if current is None or current.conv_id != conv_id:
                     if current is not None:
                         yield current.finished()
                     current = _Conversation(conv_id, longest, history)
-                yield from current.add(role, text, tokens + TURN_OVERHEAD)
+                yield from current.add(role, turn, tokens)
         if current is not None:
             yield current.finished()
 

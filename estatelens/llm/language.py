@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from estatelens.llm.text_arrays import LOWER, Words, code_range_hashes, pieces, utf8
 
-#: Longer words are cut every so many characters; longer pieces are left out.
-LONGEST_WORD, LONGEST_PIECE = 32, 12
+#: Words up to this many characters are scored together, longer ones one by one.  For learning, these are cut.
+SHORT_WORD = 32
 #: Probability of a character that no piece holds, and factor per character that keeps sums in range.
 UNKNOWN, SCALE = 1e-7, 30.0
-SLOTS = 1 << 21
+#: Most words that a task remembers, and most scores it holds for them.
+SLOTS, SCORES = 1 << 21, 1 << 23
 UNDETERMINED = "und"
 
 _NO_LETTER = np.ones(256, bool)
@@ -35,7 +36,7 @@ def vocabulary(path: str) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all text pieces of a sentencepiece vocabulary in ascending order, and their lengths."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     texts = [model.id_to_piece(i) for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    texts = [text for text in texts if 0 < len(text) <= LONGEST_PIECE]
+    texts = [text for text in texts if text]
     codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
     sizes = np.array([len(text) for text in texts])
     hashes = code_range_hashes(codes, np.cumsum(sizes) - sizes, np.cumsum(sizes))
@@ -46,7 +47,7 @@ def vocabulary(path: str) -> tuple[np.ndarray, np.ndarray]:
 class _Lattice:
     """All pieces within a set of words, by where they end and how long they are."""
 
-    def __init__(self, words: list[str], piece_hashes: np.ndarray):
+    def __init__(self, words: list[str], piece_hashes: np.ndarray, longest_piece: int):
         self.order = np.argsort([-len(word) for word in words], kind="stable")
         ordered = [words[i] for i in self.order]
         self.sizes = np.array([len(word) for word in ordered], np.int64)
@@ -55,7 +56,7 @@ class _Lattice:
         arcs, firsts = [], []
         for end in range(1, int(self.sizes.max(initial=0)) + 1):
             reach = int(np.searchsorted(-self.sizes, -end, side="right"))  # words that are long enough
-            for length in range(1, min(end, LONGEST_PIECE) + 1):
+            for length in range(1, min(end, longest_piece) + 1):
                 arcs.append((end, length))
                 firsts.append(starts[:reach] + end - length)
         reaches = [len(first) for first in firsts]
@@ -108,11 +109,36 @@ class LanguageModel:
     languages: list[str]
     piece_hashes: np.ndarray
     chances: np.ndarray  # [piece, language]
+    longest_piece: int
+
+
+def _long_word_score(word: str, model: LanguageModel) -> np.ndarray:
+    """The score of _Lattice for one word of any length: only the last few sums of the forward pass are held."""
+    codes, reach = np.frombuffer(word.encode("utf-32-le"), np.uint32), model.longest_piece
+    lengths = np.arange(1, reach + 1)
+    recent, lost = np.zeros((reach, len(model.languages))), np.zeros(len(model.languages))
+    recent[0] = 1.0
+    for block in range(0, len(codes), 1024):
+        ends = np.arange(block, min(block + 1024, len(codes)))[:, None] + 1
+        starts = ends - lengths
+        inside = starts >= 0
+        hashes = code_range_hashes(codes, np.maximum(starts, 0).ravel(), np.broadcast_to(ends, starts.shape).ravel()).reshape(starts.shape)
+        place = np.minimum(np.searchsorted(model.piece_hashes, hashes), len(model.piece_hashes) - 1)
+        known = inside & (model.piece_hashes[place] == hashes)
+        arcs = np.where(known[..., None], model.chances[place], 0.0)
+        arcs[:, 0][~known[:, 0]] = UNKNOWN
+        arcs *= (SCALE ** lengths)[:, None]
+        for arc in arcs:
+            total = (recent * arc).sum(axis=0)
+            recent[1:] = recent[:-1] / total
+            recent[0] = 1.0
+            lost += np.log(total)
+    return lost
 
 
 def _parts(word: str) -> list[str]:
     word = "▁" + word
-    return [word[i: i + LONGEST_WORD] for i in range(0, len(word), LONGEST_WORD)]
+    return [word[i: i + SHORT_WORD] for i in range(0, len(word), SHORT_WORD)]
 
 
 class _Scorer:
@@ -120,27 +146,33 @@ class _Scorer:
 
     def __init__(self, model: LanguageModel):
         self.model = model
-        self.keys, self.known = np.zeros(SLOTS, np.uint64), np.zeros((SLOTS, len(model.languages)), np.float32)
+        self.slots = min(SLOTS, 1 << (SCORES // max(1, len(model.languages))).bit_length() - 1)
+        self.keys, self.known = np.zeros(self.slots, np.uint64), np.zeros((self.slots, len(model.languages)), np.float32)
 
     def word_scores(self, data: np.ndarray, words: Words) -> np.ndarray:
         hashes = words.hashes()
-        slots = hashes & np.uint64(SLOTS - 1)
+        slots = hashes & np.uint64(self.slots - 1)
         scores = self.known[slots].astype(np.float64)
         new = np.flatnonzero(self.keys[slots] != hashes)
         if len(new):
             distinct, first, place = np.unique(hashes[new], return_index=True, return_inverse=True)
             first, raw = new[first], data.tobytes()
-            parts = [_parts(raw[a:b].decode()) for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
-            owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
-            found = np.zeros((len(parts), self.known.shape[1]))
-            np.add.at(found, owner, _Lattice([part for p in parts for part in p], self.model.piece_hashes).scores(self.model.chances))
+            texts = ["▁" + raw[a:b].decode() for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
+            short = np.array([len(text) <= SHORT_WORD for text in texts])
+            found = np.zeros((len(texts), self.known.shape[1]), np.float32)  # as remembered, so a word's score never changes
+            lattice = _Lattice([text for text, is_short in zip(texts, short) if is_short], self.model.piece_hashes, self.model.longest_piece)
+            found[short] = lattice.scores(self.model.chances)
+            for i in np.flatnonzero(~short):
+                found[i] = _long_word_score(texts[i], self.model)
             scores[new] = found[place]
-            own = distinct & np.uint64(SLOTS - 1)
+            own = distinct & np.uint64(self.slots - 1)
             _, kept = np.unique(own, return_index=True)  # of new words with one slot, the first
             self.keys[own[kept]], self.known[own[kept]] = distinct[kept], found[kept]
         return scores
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+        if not self.model.languages:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         data, offsets = utf8(texts)
         data = LOWER[data]
         words = Words(data, offsets, _NO_LETTER)
@@ -170,8 +202,8 @@ def train(labelled: DataFrame, vocabulary_path: str, sample_rows: int = 1500, ro
     for language in languages:
         chance = F.when(F.col("lang") == language, F.lit(sample_rows / len(languages) / sizes[language])).otherwise(chance)
     drawn = F.pmod(F.xxhash64(F.lit(11), "doc_id"), F.lit(1 << 30)) < chance * (1 << 30)
-    least = labelled.groupBy("lang").agg(F.min("doc_id").alias("doc_id"))  # small languages keep one document at least
-    sample = labelled.where(drawn).unionByName(labelled.join(least, ["lang", "doc_id"]).select(*labelled.columns)) if min(sizes.values()) < 50 else labelled.where(drawn)
+    least = labelled.groupBy("lang").agg(F.min("doc_id").alias("least"))  # every language keeps one document at least
+    sample = labelled.join(F.broadcast(least), "lang").where(drawn | (F.col("doc_id") == F.col("least")))
     lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     words = sample.select("lang", F.explode(F.split(lower, r"[\x00-\x60\x7B-\x7F]+")).alias("word")).where("word <> ''")
     counted = words.groupBy("lang", "word").count().toArrow()
@@ -188,14 +220,20 @@ def train(labelled: DataFrame, vocabulary_path: str, sample_rows: int = 1500, ro
     np.add.at(counts, (rows, columns), amounts)
 
     hashes, lengths = vocabulary(vocabulary_path)
-    lattice = _Lattice(list(place), hashes)
+    longest_piece = int(lengths.max())
+    lattice = _Lattice(list(place), hashes, longest_piece)
     start = 20.0 ** -lengths.astype(float)
     chances = np.repeat((start / start.sum())[:, None], len(languages), axis=1)
     for _ in range(rounds):
         used = lattice.expected(chances, counts)
         used += 0.01 * used.mean(axis=1, keepdims=True) + 1e-3
         chances = used / used.sum(axis=0)
-    return LanguageModel(languages, hashes, chances)
+    return LanguageModel(languages, hashes, chances, longest_piece)
+
+
+def no_language() -> LanguageModel:
+    """The model of a corpus without labels: every text is undetermined."""
+    return LanguageModel([], np.zeros(0, np.uint64), np.zeros((0, 0)), 0)
 
 
 def predicted_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -220,8 +258,12 @@ def held_out() -> Column:
 
 
 def language_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Predicted language of every document, by a model that has not seen the held-out fifth."""
+    """Predicted language of every document, by a model that has not seen the held-out fifth.
+
+    Without any labelled text to learn from, all documents are undetermined.
+    """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    model = train(documents.where(~held_out()), path)
+    labelled = documents.where(~held_out() & F.col("text").isNotNull() & F.col("lang").isNotNull())
+    model = no_language() if labelled.isEmpty() else train(labelled, path)
     return predicted_languages(documents, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

@@ -21,8 +21,8 @@ BLOCK_WORDS, LEAST_BLOCKS = 128, 64
 SHARD_BLOCKS, DRAWS = 8192, 4096
 #: Documents per bucket of the distributed running sums.
 BUCKET_ROWS = 4096
-#: Steps through the block numbers; one that divides the number of blocks gives way to the other.
-STEPS = (100_000_007, 100_000_037)
+#: Rounds of the permutation, and widths of the grid of block numbers that are tried for it.
+ROUNDS, WIDTHS = 4, 64
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -54,25 +54,39 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, most: f
 
 
 def _with_blocks(sources: DataFrame) -> DataFrame:
-    """Adds the block length, the number of blocks and the number of blocks to take."""
+    """Adds the block length, the number of blocks, the grid that holds their numbers and the places to draw from it.
+
+    The grid has the width, about the square root of the number of blocks, that leaves fewest places unused.
+    """
     words = F.greatest(F.lit(1), F.least(F.lit(BLOCK_WORDS), F.expr(f"source_size div {LEAST_BLOCKS}")))
+    widest = F.ceil(F.sqrt("n_blocks"))
+    grids = F.transform(F.sequence(F.greatest(F.least(F.lit(2), widest), widest - WIDTHS + 1), widest),
+                        lambda width: F.struct((F.ceil(F.col("n_blocks") / width) * width).alias("n_places"), (-width).alias("narrow")))
     return (sources.where("source_size > 0").withColumn("block_words", words.cast("bigint"))
-            .withColumn("n_blocks", F.ceil(F.col("source_size") / F.col("block_words")))
-            .withColumn("n_draws", F.round(F.col("target") * F.col("n_blocks") / F.col("source_size")).cast("bigint")))
+            .withColumn("n_blocks", F.ceil(F.col("source_size") / F.col("block_words"))).withColumn("grid", F.array_min(grids))
+            .withColumn("n_places", F.col("grid.n_places")).withColumn("width", -F.col("grid.narrow")).drop("grid")
+            .withColumn("n_draws", F.round(F.col("target") * F.col("n_places") / F.col("source_size")).cast("bigint")))
 
 
 def _draws(sources: DataFrame, seed: int) -> DataFrame:
-    """One row per block to take: source_no, block, epoch (earlier passes through the source) and shard."""
+    """One row per place to draw: source_no, block, epoch (earlier passes through the source) and shard.
+
+    Unused places of the grid have numbers that no block has.
+    """
     shards = F.greatest(F.lit(1), F.ceil(F.sum("n_draws").over(Window.partitionBy()) / SHARD_BLOCKS))
     batches = (sources.where("n_draws > 0").withColumn("n_shards", shards.cast("bigint"))
                .withColumn("batch", F.explode(F.expr(f"sequence(0, (n_draws - 1) div {DRAWS})"))).repartition("source_no", "batch"))
     last = F.least(F.col("n_draws"), (F.col("batch") + 1) * DRAWS) - 1
-    draws = batches.withColumn("draw", F.explode(F.sequence(F.col("batch") * DRAWS, last)))
-    epoch = F.expr("draw div n_blocks")
-    step = F.when(F.col("n_blocks") % STEPS[0] == 0, STEPS[1]).otherwise(STEPS[0])
-    start = F.pmod(F.xxhash64(F.lit(seed), "source", epoch), F.col("n_blocks"))
-    return draws.select("source_no", F.pmod((F.col("draw") % F.col("n_blocks")) * step + start, F.col("n_blocks")).alias("block"),
-                        epoch.alias("epoch"), F.pmod(F.xxhash64(F.lit(seed + 1), "source", "draw"), F.col("n_shards")).alias("shard"))
+    draws = (batches.withColumn("draw", F.explode(F.sequence(F.col("batch") * DRAWS, last))).withColumn("epoch", F.expr("draw div n_places"))
+             .withColumn("height", F.expr("n_places div width"))
+             .withColumn("column", F.expr("(draw % n_places) div height")).withColumn("row", F.expr("(draw % n_places) % height")))
+    # Each step shifts one coordinate by a hash of the other, which can be undone: no two draws of a pass meet.
+    for i in range(ROUNDS):
+        for moved, size, other in (("column", "width", "row"), ("row", "height", "column")):
+            shift = F.pmod(F.xxhash64(F.lit(seed), F.lit(i), F.lit(moved), "source", "epoch", other), F.col(size))
+            draws = draws.withColumn(moved, (F.col(moved) + shift) % F.col(size))
+    return draws.select("source_no", (F.col("column") * F.col("height") + F.col("row")).alias("block"), "epoch",
+                        F.pmod(F.xxhash64(F.lit(seed + 1), "source", "draw"), F.col("n_shards")).alias("shard"))
 
 
 def _starts(sizes: DataFrame) -> DataFrame:
@@ -125,22 +139,23 @@ def mixed_documents(documents: DataFrame, weights: list[float], share: float = 1
     sizes = _sizes(documents)
     pieces = mixed_pieces(sizes, written(source_targets(sizes, weights, share, most), "mix-targets"))
     taken = _passages(pieces).select(F.col("doc_id").alias("_id"), F.col("passages").alias("_passages"))
-    joined = documents.join(taken, F.col("doc_id") == F.col("_id"))
-    words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+    joined = documents.select(F.struct("*").alias("_document")).join(taken, F.col("_document.doc_id") == F.col("_id"))
+    own = F.col("_document.text")
+    words = F.regexp_extract_all(own, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
 
     def part(passage: Column) -> Column:
         text = F.concat_ws("", F.slice(F.col("_words"), passage["first_word"].cast("int") + 1, passage["n_words"].cast("int")))
         return F.struct(passage["shard"].alias("shard"), text.alias("text"))
 
-    whole = F.regexp_count("text", F.lit(WORD)) == F.col("_passages")[0]["n_words"]
-    unchanged = F.array(F.struct(F.col("_passages")[0]["shard"].alias("shard"), F.col("text").alias("text")))
+    whole = F.regexp_count(own, F.lit(WORD)) == F.col("_passages")[0]["n_words"]
+    unchanged = F.array(F.struct(F.col("_passages")[0]["shard"].alias("shard"), own.alias("text")))
     texts = F.when(F.col("_words").isNull(), unchanged).otherwise(F.transform("_passages", part))
-    mixed = (joined.withColumn("_words", F.when(~whole, words))
-             .select(*[c for c in documents.columns if c != "text"], F.inline(texts).alias("_shard", "text"))
-             .repartition("_shard").sortWithinPartitions("_shard", F.xxhash64("doc_id", "text")))
-    if "n_chars" in documents.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return mixed.select(*documents.columns)
+    mixed = (joined.withColumn("_words", F.when(~whole, words)).select("_document", F.inline(texts).alias("_shard", "_text"))
+             .repartition("_shard").sortWithinPartitions("_shard", F.xxhash64("_document.doc_id", "_text")))
+    columns = {c: F.col(f"_document.`{c}`") for c in documents.columns} | {"text": F.col("_text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length("_text").cast(documents.schema["n_chars"].dataType)
+    return mixed.select(*(column.alias(c) for c, column in columns.items()))
 
 
 def mixed_words(documents: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0) -> DataFrame:

@@ -144,10 +144,10 @@ def without_repeated_passages(documents: DataFrame, min_words: int = 50) -> Data
     dropped.
     """
     cut = repeated_passages(documents, min_words, own_space=True).where("n_removed = 0 OR n_removed < n_words")
-    joined = documents.drop("text").join(cut.select(F.col("doc_id").alias("_id"), F.col("kept").alias("text")), F.col("doc_id") == F.col("_id"))
-    if "n_chars" in documents.columns:
-        joined = joined.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return joined.select(*documents.columns)
+    columns = {c: documents[c] for c in documents.columns} | {"text": cut["kept"]}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length(cut["kept"]).cast(documents.schema["n_chars"].dataType)
+    return documents.join(cut, documents["doc_id"] == cut["doc_id"]).select(*(column.alias(c) for c, column in columns.items()))
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ import itertools
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from estatelens.llm.language import SCALE, UNKNOWN, _Lattice, held_out, predicted_languages, train
+from estatelens.llm.language import SCALE, UNKNOWN, LanguageModel, _Lattice, _long_word_score, _Scorer, held_out, language_report, predicted_languages, train
 from estatelens.llm.text_arrays import code_range_hashes
 
 
@@ -29,8 +30,28 @@ def test_forward_sums_all_segmentations():
             total += np.prod([chances[texts.index(p)] if p in texts else np.full(2, UNKNOWN * (len(p) == 1)) for p in parts], axis=0)
         return total
 
-    got = _Lattice(words, hashes[order]).scores(chances[order])
+    got = _Lattice(words, hashes[order], 3).scores(chances[order])
     np.testing.assert_allclose(got, [np.log(plain(w) * SCALE ** len(w)) for w in words])
+    model = LanguageModel(["x", "y"], hashes[order], chances[order], 3)
+    np.testing.assert_allclose([_long_word_score(w, model) for w in words], got)
+    long = "abacb" * 40  # a run of letters without spaces
+    np.testing.assert_allclose(_long_word_score(long, model), _Lattice([long], hashes[order], 3).scores(chances[order])[0])
+
+
+def test_scores_do_not_depend_on_words_seen(spark, path, sf0001):
+    model = train(spark.read.parquet(f"{sf0001}/documents.parquet"), path, sample_rows=50)
+    texts = pa.array(["the quick brown fox " + "letters" * 15, "und der " * 9])
+    scorer = _Scorer(model)
+    first, again = scorer.predict(texts), scorer.predict(texts)
+    assert first[0] == again[0] and (first[1] == again[1]).all()
+
+
+def test_report_without_documents_or_labels(spark, tmp_path, path):
+    frame = spark.createDataFrame([(i, "some words", None) for i in range(5)], "doc_id bigint, text string, lang string")
+    for name, rows in (("empty", frame.limit(0)), ("unlabelled", frame)):
+        rows.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        got = language_report(spark, f"{tmp_path}/{name}").collect()
+        assert len(got) == rows.count() and all((r.lang_pred, r.score) == ("und", 0) for r in got)
 
 
 def test_held_out_accuracy_and_odd_texts(spark, path, sf001):

@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from estatelens.llm import mixing
 from estatelens.llm.mixing import mixed_documents, mixed_words
@@ -93,6 +94,28 @@ def test_mixed_documents_lie_by_the_shard_drawn(spark, monkeypatch):
     assert len(order) == len(set(order)) > 2
 
 
+def test_a_pass_takes_every_block_once_in_scattered_order(spark):
+    # Sources of these many blocks, and one of more blocks than any step through them could multiply.
+    sizes = [1, 2, 13, 67, 72, 81, 105, 108, 4999]
+    sources = spark.createDataFrame([(i, f"s{i}", n, float(n)) for i, n in enumerate(128 * n if n > 63 else n for n in sizes)], "source_no int, source string, source_size bigint, target double")
+    blocks = defaultdict(list)
+    for r in mixing._draws(mixing._with_blocks(sources), 7).collect():
+        blocks[r.source_no].append(r.block)
+    for i, n in enumerate(sizes):
+        assert len(set(blocks[i])) == len(blocks[i]) <= n * 1.08 + 1 and set(range(n)) <= set(blocks[i])
+        if n > 60:
+            assert sum(abs(a - b) == 1 for a, b in zip(blocks[i], blocks[i][1:])) < 0.2 * n
+    huge = spark.createDataFrame([(0, "s", 128 * 10 ** 14, 5.0 * 128)], "source_no int, source string, source_size bigint, target double")
+    drawn = mixing._draws(mixing._with_blocks(huge), 7).collect()
+    assert len({r.block for r in drawn}) == 5 and all(0 <= r.block <= 10 ** 14 for r in drawn)
+
+
+def test_columns_may_have_any_name(spark):
+    docs = documents(spark).withColumnsRenamed({"size": "_id", "target": "_shard"}).withColumn("_passages", F.lit(1))
+    mixed = mixed_documents(docs, [3, 1, 2])
+    assert mixed.columns == docs.columns and {(r._id, r._passages) for r in mixed.collect()} == {("clash", 1)}
+
+
 def test_empty_table(spark):
     docs = documents(spark).limit(0)
     assert mixed_words(docs, [3, 1, 2]).collect() == [] and mixed_documents(docs, [1]).collect() == []

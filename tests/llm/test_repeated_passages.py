@@ -73,3 +73,8 @@ def test_other_text_stays_as_it_is(spark):
     rows = without_repeated_passages(frame).collect()
     assert sorted((r.doc_id, r.text, r.kept) for r in rows if r.text) == [(1, docs[0][1], "x"), (2, " start \ntail ", "y"), (5, "é  a", "z")]
     assert {r.doc_id: r.n_chars for r in rows} == {r.doc_id: len(r.text) if r.text else None for r in rows} and len(rows) == 4
+
+
+def test_columns_may_have_any_name(spark):
+    frame = spark.createDataFrame([(1, "a b", "x", 5), (2, "c", "y", 6)], "doc_id bigint, text string, _id string, kept int")
+    assert sorted(map(tuple, without_repeated_passages(frame).collect())) == [(1, "a b", "x", 5), (2, "c", "y", 6)]

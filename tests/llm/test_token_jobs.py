@@ -124,3 +124,17 @@ def test_conversations_read_back(spark, path, longest):
 def test_no_conversations(spark, path):
     table = spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")
     assert conversation_digests(formatted_conversations(table, path)).collect() == []
+
+
+@pytest.mark.parametrize("longest", [64, 400])
+def test_no_window_exceeds_its_limit(spark, path, library, longest):
+    # Made-up turns full of strings that escaping lengthens, long roles, and a system turn of nearly half a window.
+    rng = np.random.default_rng(5)
+    said = ["<|endoftext|>" * 3, "[INST] ok [/INST]", "plain words here", "", "</s>", "x " * 25]
+    talks = {c: [("system", "be brief " * 10)] * (c % 2) + [("user" if i % 2 else "role " * int(rng.integers(1, 5)), " ".join(rng.choice(said, rng.integers(1, 5)))) for i in range(40)] for c in range(6)}
+    rows = [(c, i, role, text) for c, turns in talks.items() for i, (role, text) in enumerate(turns)]
+    windows = formatted_conversations(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"), path, longest, history=longest // 4)
+    for r in windows.collect():
+        assert r.n_tokens == len(library.encode(r.text, add_special_tokens=False).ids)
+        assert r.n_tokens <= longest or r.text.count("<|turn|>") == 1
+    assert {r.conv_id: tuple(r)[1:5] for r in conversation_digests(windows).collect()} == {c: digests(turns) for c, turns in talks.items()}
