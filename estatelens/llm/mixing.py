@@ -74,19 +74,22 @@ def _draws(sources: DataFrame, seed: int) -> DataFrame:
     Unused places of the grid have numbers that no block has.
     """
     shards = F.greatest(F.lit(1), F.ceil(F.sum("n_draws").over(Window.partitionBy()) / SHARD_BLOCKS))
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a row here stands for many draws
     batches = (sources.where("n_draws > 0").withColumn("n_shards", shards.cast("bigint"))
-               .withColumn("batch", F.explode(F.expr(f"sequence(0, (n_draws - 1) div {DRAWS})"))).repartition("source_no", "batch"))
+               .withColumn("batch", F.explode(F.expr(f"sequence(0, (n_draws - 1) div {DRAWS})"))).repartition(tasks, "source_no", "batch"))
     last = F.least(F.col("n_draws"), (F.col("batch") + 1) * DRAWS) - 1
     draws = (batches.withColumn("draw", F.explode(F.sequence(F.col("batch") * DRAWS, last))).withColumn("epoch", F.expr("draw div n_places"))
-             .withColumn("height", F.expr("n_places div width"))
-             .withColumn("column", F.expr("(draw % n_places) div height")).withColumn("row", F.expr("(draw % n_places) % height")))
-    # Each step shifts one coordinate by a hash of the other, which can be undone: no two draws of a pass meet.
-    for i in range(ROUNDS):
-        for moved, size, other in (("column", "width", "row"), ("row", "height", "column")):
-            shift = F.pmod(F.xxhash64(F.lit(seed), F.lit(i), F.lit(moved), "source", "epoch", other), F.col(size))
-            draws = draws.withColumn(moved, (F.col(moved) + shift) % F.col(size))
-    return draws.select("source_no", (F.col("column") * F.col("height") + F.col("row")).alias("block"), "epoch",
-                        F.pmod(F.xxhash64(F.lit(seed + 1), "source", "draw"), F.col("n_shards")).alias("shard"))
+             .withColumn("height", F.expr("n_places div width")))
+
+    def shifted(at: Column, i: Column) -> Column:
+        # Each coordinate moves by a hash of the other, which can be undone: no two draws of a pass meet.
+        column = (at["column"] + F.pmod(F.xxhash64(F.lit(seed), i, "source", "epoch", at["row"]), F.col("width"))) % F.col("width")
+        row = (at["row"] + F.pmod(F.xxhash64(F.lit(seed + 2), i, "source", "epoch", column), F.col("height"))) % F.col("height")
+        return F.struct(column.alias("column"), row.alias("row"))
+
+    start = F.struct(F.expr("(draw % n_places) div height").alias("column"), F.expr("(draw % n_places) % height").alias("row"))
+    place = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, shifted, lambda at: at["column"] * F.col("height") + at["row"])
+    return draws.select("source_no", place.alias("block"), "epoch", F.pmod(F.xxhash64(F.lit(seed + 1), "source", "draw"), F.col("n_shards")).alias("shard"))
 
 
 def _starts(sizes: DataFrame) -> DataFrame:
