@@ -23,8 +23,6 @@ from estatelens.llm.text_arrays import LOWER, Words, mix, pieces, utf8, window_h
 
 #: Length of the bit sketches in 64-bit words.
 SKETCH_WORDS = 16
-#: Chunks with fewer shingles say little and are left out where a set has FIRM_CHUNKS or more.
-FIRM_SHINGLES, FIRM_CHUNKS = 3, 8
 #: Sets with few chunks are sketched several times, until they have so many.
 LEAST_CHUNKS = 64
 #: Documents per part of the range of chunk keys.
@@ -66,7 +64,7 @@ class _Sets:
         return sketch.view(np.int64)
 
     def chunk_keys(self, percent: int) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of all chunks worth joining on, and the set that each belongs to (ids, repeated)."""
+        """Keys of all chunks that hold a shingle, and the set that each belongs to (ids, repeated)."""
         keys, owners = [], []
         own = np.searchsorted(BANDS, self.sizes, side="right") - 1
         # A smaller partner may lie in the band below; both then use that band's chunks.
@@ -87,10 +85,10 @@ class _Sets:
                 np.bitwise_xor.at(parity, slot, hashes)
                 filled = np.bincount(slot, minlength=place[-1])
                 row = np.repeat(rows, chunks[rows])
-                firm = filled >= np.where(chunks[row] >= FIRM_CHUNKS, FIRM_SHINGLES, 1)
-                row, number = row[firm], (np.arange(place[-1]) - place[row])[firm]
+                held = filled > 0
+                row, number = row[held], (np.arange(place[-1]) - place[row])[held]
                 scheme = mix((band[row] * 1024 + sketch).astype(np.uint64) << np.uint64(32) ^ number.astype(np.uint64))
-                keys.append(mix(parity[firm] ^ scheme))
+                keys.append(mix(parity[held] ^ scheme))
                 owners.append(self.ids[row])
         return np.concatenate([np.zeros(0, np.uint64), *keys]), np.concatenate([np.zeros(0, np.int64), *owners])
 
@@ -147,6 +145,31 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * F.col("common") >= percent * (F.size("own") + F.size("other") - F.col("common"))).select("a", "b"))
 
 
+def _pairs_apart(apart: DataFrame, sketches: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets in different components that may still link; apart has each set_id and its component.
+
+    Sets that share a template agree in chunks without being similar, so chunks alone would compare them all.
+    Only shingles that several components hold can be common to such a pair; the others lie *outside*.
+
+    * A set with more shingles outside than a link allows to differ has no partner.
+    * The shingles outside of both sets differ too, so at least one of the two has its fair share or less of them.
+    * Similar sets share one of their rarest shingles: as many as may differ, and one more.
+    """
+    shingles = apart.join(full, "set_id").select("set_id", "component", F.explode("shingles").alias("shingle"))
+    common = (shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("component").alias("low"), F.max("component").alias("high"))
+              .where("low < high").select("shingle", "holders"))
+    ranked = shingles.join(common, "shingle").groupBy("set_id", "component").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("common"))
+    ranked = ranked.join(sketches, "set_id").withColumn("outside", F.col("n_shingles") - F.size("common"))
+    spare = F.floor(F.col("n_shingles") * (100 - percent) / 100) - F.col("outside")
+    keys = written(ranked.where(spare >= 0).select("set_id", "component", "n_shingles", "sketch", "outside",
+                                                   F.explode(F.slice("common", F.lit(1), (spare + 1).cast("int"))["shingle"]).alias("shingle")), "rare-shingles")
+    other = keys.select("shingle", F.col("set_id").alias("b"), F.col("component").alias("other_component"),
+                        F.col("n_shingles").alias("other_size"), F.col("sketch").alias("other_sketch"))
+    near = keys.where((100 + percent) * F.col("outside") <= (100 - percent) * F.col("n_shingles"))
+    pairs = near.join(other, (near.shingle == other.shingle) & (F.col("component") != F.col("other_component")) & _can_be_similar(percent))
+    return pairs.select(F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b")).distinct()
+
+
 def similar_documents(documents: DataFrame, shingle_words: int = 4, percent: int = 85) -> DataFrame:
     """Group documents that links of similar shingle sets connect.
 
@@ -158,7 +181,7 @@ def similar_documents(documents: DataFrame, shingle_words: int = 4, percent: int
     doc_id, n_shingles and component_id, the smallest doc_id that links reach, the document included.
 
     Equal sets count as one.  In every group of sets that share a chunk, all are first verified against
-    one of them; only sets that stay in different components are then compared with each other.
+    one of them; only sets that stay in different components are then joined again, on their rarest shingles.
     """
     sets = written(_shingle_sets(documents, shingle_words), "shingle-sets")
     n_parts = max(1, -(-sets.count() // PART_ROWS))
@@ -188,13 +211,9 @@ def similar_documents(documents: DataFrame, shingle_words: int = 4, percent: int
     placed = written(members.join(linked.withColumnRenamed("id", "set_id"), "set_id", "left")
                      .select("chunk", "set_id", F.coalesce("component", "set_id").alias("component")), "placed-members")
     mixed = placed.groupBy("chunk").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_members = placed.join(mixed.select("chunk"), "chunk").join(sketches, "set_id")
-    other = open_members.select("chunk", F.col("set_id").alias("b"), F.col("component").alias("other_component"),
-                                F.col("n_shingles").alias("other_size"), F.col("sketch").alias("other_sketch"))
-    rest = (open_members.join(other, (open_members.chunk == other.chunk) & (F.col("set_id") < F.col("b"))
-                              & (F.col("component") != F.col("other_component")) & _can_be_similar(percent))
-            .select(F.col("set_id").alias("a"), "b").distinct())
-    linked = components(links.union(_verified(rest, full, percent)))
+    apart = placed.join(mixed.select("chunk"), "chunk").select("set_id", "component").distinct()
+    rest = _verified(_pairs_apart(apart, sketches, full, percent), full, percent)
+    linked = components(linked.toDF("a", "b").union(rest))
 
     grouped = sets.join(linked.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn(
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")))

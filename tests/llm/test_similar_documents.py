@@ -6,7 +6,7 @@ import re
 import pytest
 
 from estatelens.llm.components import components
-from estatelens.llm.similar_documents import similar_documents
+from estatelens.llm.similar_documents import SKETCH_WORDS, _pairs_apart, similar_documents
 
 
 def shingles(text, k):
@@ -53,6 +53,29 @@ def test_equals_all_pairs(spark, k, percent):
     assert got == plain(docs, k, percent)
 
 
+def from_template(n, words, own, rng):
+    """Invented texts that share a template and differ in the given share of words at its end."""
+    template = [f"t{i}" for i in range(words - int(words * own))]
+    return [" ".join(template + [f"own{rng.random()}" for _ in range(int(words * own))]) for _ in range(n)]
+
+
+def test_documents_from_templates_equal_all_pairs(spark):
+    rng, texts = random.Random(5), []
+    for words, own in [(60, 0.4), (90, 0.2), (90, 0.1), (90, 0.04), (200, 0.3)]:
+        some = from_template(25, words, own, rng)
+        texts += some + [edited(some[0].split(), 1, rng), edited(some[1].split(), 2, rng)]
+    docs = list(enumerate(texts))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()}
+    assert got == plain(docs, 4, 85)
+
+
+def test_documents_from_a_template_are_not_compared_with_each_other(spark):
+    docs = enumerate(from_template(300, 60, 0.4, random.Random(6)))
+    sets = spark.createDataFrame([(i, i, [hash(w) for w in text.split()]) for i, text in docs], "set_id bigint, component bigint, shingles array<bigint>")
+    sketches = sets.selectExpr("set_id", "cast(size(shingles) AS bigint) AS n_shingles", f"array_repeat(0L, {SKETCH_WORDS}) AS sketch")
+    assert _pairs_apart(sets.select("set_id", "component"), sketches, sets.select("set_id", "shingles"), 85).count() == 0
+
+
 def test_given_tables(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
