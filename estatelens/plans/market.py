@@ -1,13 +1,16 @@
-"""The housing market: comparable sales of each home for sale, and a monthly report per region."""
+"""The housing market: comparable sales of each home for sale, a monthly report per region, and a price index."""
 
 from __future__ import annotations
 
+import datetime as dt
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estatelens.functions.missing import is_present
 from estatelens.operators import changes as ops
-from estatelens.operators import segments, sequences
+from estatelens.operators import quantiles, segments, sequences
 from estatelens.plans.changefeed import DISTINCT_CHANGES_CTE_SQL
 from estatelens.plans.places import STATE_KEYS_CTE_SQL, raw_state_matches
 from estatelens.sources.tables import listing_changes, listings, states
@@ -97,6 +100,11 @@ def listing_transitions(snapshot: DataFrame, distinct_changes: DataFrame, column
             .where(F.col("op") != "snapshot").drop("has_before"))
 
 
+def is_sale():
+    """Whether a transition sells a home: it is 'sold' now and was not just before."""
+    return (F.col("status") == "sold") & ~F.col("before_status").eqNullSafe(F.lit("sold"))
+
+
 def monthly_market(snapshot: DataFrame, distinct_changes: DataFrame, reference: DataFrame) -> DataFrame:
     """Sales, median sale price, homes for sale and months of supply per calendar month and census region.
 
@@ -106,7 +114,7 @@ def monthly_market(snapshot: DataFrame, distinct_changes: DataFrame, reference:
     last; those without a sale or a home for sale are left out.
     """
     moves = listing_transitions(snapshot, distinct_changes, ["status", "state", "price"]).withColumn("month", F.trunc("changed_at", "MM"))
-    sales = moves.where((F.col("status") == "sold") & ~F.col("before_status").eqNullSafe(F.lit("sold"))).select("month", "state", "price")
+    sales = moves.where(is_sale()).select("month", "state", "price")
     came = moves.where("status = 'for_sale'").select("month", "state", F.lit(1).alias("more"))
     left = moves.where("before_status = 'for_sale'").select("month", F.col("before_state").alias("state"), F.lit(-1).alias("more"))
     # Homes for sale in the snapshot have no month: they come before all changes.
@@ -175,3 +183,56 @@ SELECT coalesce(a.month, b.month) AS month, coalesce(a.census_region, b.census_r
        CASE WHEN n_sales > 0 THEN coalesce(n_for_sale, 0) / n_sales END AS months_of_supply
 FROM sales a FULL JOIN stock b ON a.month = b.month AND a.census_region IS NOT DISTINCT FROM b.census_region
 """
+
+
+# --- repeat-sales price index -----------------------------------------------------------
+
+def repeat_sale_steps(sales: DataFrame) -> DataFrame:
+    """How prices moved between two sales of one home, summed per pair of months.
+
+    sales has listing_id, changed_at, change_id and a positive price.  Only consecutive sales of a home in
+    different months count.  Returns from_month, to_month, n_pairs and log_ratio, the sum of
+    ln(later price / earlier price).
+    """
+    dated = sales.withColumn("month", F.trunc("changed_at", "MM"))
+    return (sequences.with_neighbor(dated, "listing_id", ["changed_at", "change_id"], ["month", "price"], prefix="before_")
+            .where("before_month < month").groupBy(F.col("before_month").alias("from_month"), F.col("month").alias("to_month"))
+            .agg(F.count(F.lit(1)).alias("n_pairs"), F.sum(F.log(F.col("price") / F.col("before_price"))).alias("log_ratio")))
+
+
+def monthly_levels(steps: list[tuple[dt.date, dt.date, int, float]]) -> list[tuple[dt.date, int, float | None]]:
+    """Rows (month, n_pairs, price_index) whose levels fit all repeat sales best, by least squares.
+
+    The earliest month has 100.  Months that no chain of repeat sales links to it have no index.
+    """
+    months = sorted({month for step in steps for month in step[:2]})
+    place = {month: i for i, month in enumerate(months)}
+    pairs, rises = np.zeros((len(months), len(months))), np.zeros(len(months))
+    for earlier, later, n, log_ratio in steps:
+        i, j = place[earlier], place[later]
+        pairs[i, j] = pairs[j, i] = n
+        rises[i] -= log_ratio
+        rises[j] += log_ratio
+    linked = np.arange(len(months)) == 0
+    while (reached := linked | (pairs[linked] > 0).any(axis=0)).sum() > linked.sum():
+        linked = reached
+    # The normal equations of the fit; the earliest month's level is 0.
+    later = np.flatnonzero(linked)[1:]
+    equations = np.diag(pairs.sum(axis=0)) - pairs
+    levels = np.zeros(len(months))
+    levels[later] = np.linalg.solve(equations[np.ix_(later, later)], rises[later])
+    return [(month, int(pairs[i].sum()), float(100 * np.exp(levels[i])) if linked[i] else None) for i, month in enumerate(months)]
+
+
+def repeat_sales_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly house price index from homes sold more than once.
+
+    Comparing each home with itself keeps a changing mix of homes from passing for a change in prices.
+    Placeholder prices (0 and 1) and the top tenth of sale prices are left out.  Spark sums the repeat sales
+    per pair of months; only these sums, whose number the calendar bounds, reach the driver for the fit.
+    """
+    changes = ops.dedupe_changes(listing_changes(spark, data_dir), ["listing_id", "op", "changed_at", "status", "price"])
+    moves = listing_transitions(listings(spark, data_dir).select("listing_id", "status", "price"), changes, ["status", "price"])
+    sales = moves.where(is_sale() & is_present("price") & (F.col("price") > 1)).select("listing_id", "change_id", "changed_at", "price")
+    steps = repeat_sale_steps(quantiles.trimmed_listings(sales)).collect()
+    return spark.createDataFrame(monthly_levels([tuple(step) for step in steps]), "month date, n_pairs bigint, price_index double")

@@ -1,16 +1,18 @@
 """Comparable sales and the monthly report against searches and replays in plain Python, and against SQL."""
 
 import datetime as dt
+import math
 import random
 import statistics
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from estatelens.operators import sequences
 from estatelens.plans import market
 from pyspark.sql import functions as F
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, duckdb_rows
 
 
 @pytest.mark.parametrize("scale", ["sf0001", "odd"])
@@ -77,3 +79,46 @@ def test_monthly_market_equals_daily_replay(spark):
                     expected[month, r] = (len(sales[r]), statistics.median(prices) if prices else None, stock[r], stock[r] / len(sales[r]) if sales[r] else None)
             sales.clear()
     assert {(r.month, r.census_region): tuple(r)[2:] for r in got.collect()} == expected
+
+
+SALES_SQL = market.DISTINCT_CHANGES_CTE_SQL + """
+, events AS (
+  SELECT DISTINCT ON (listing_id) listing_id, CAST(NULL AS TIMESTAMP) AS changed_at, CAST(NULL AS BIGINT) AS change_id, status, price, false AS changed FROM listings
+  UNION ALL SELECT listing_id, changed_at, change_id, CASE WHEN op = 'upsert' THEN status END, price, true FROM distinct_changes
+), steps AS (
+  SELECT *, lag(status) OVER (PARTITION BY listing_id ORDER BY changed_at NULLS FIRST, change_id NULLS FIRST) AS before FROM events
+)
+SELECT listing_id, changed_at, price FROM steps
+WHERE changed AND status = 'sold' AND before IS DISTINCT FROM 'sold' AND price > 1 AND NOT isnan(price) ORDER BY listing_id, changed_at, change_id
+"""
+
+
+def fitted_index(sales):
+    """The index by a direct least-squares fit with one equation per repeat sale."""
+    prices = sorted(price for *_, price in sales)
+    cutoff = prices[-(-9 * len(prices) // 10) - 1]
+    sales = [(i, at.date().replace(day=1), price) for i, at, price in sales if price < cutoff]
+    pairs = [(a[1], b[1], math.log(b[2] / a[2])) for a, b in zip(sales, sales[1:]) if a[0] == b[0] and a[1] != b[1]]
+    months = sorted({m for pair in pairs for m in pair[:2]})
+    design = np.array([[(m == b) - (m == a) for m in months] for a, b, _ in pairs], float)
+    levels = np.linalg.lstsq(design, np.array([rise for *_, rise in pairs]), rcond=None)[0]
+    return {m: (sum(m in pair[:2] for pair in pairs), 100 * math.exp(level - levels[0])) for m, level in zip(months, levels)}
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_price_index_equals_direct_fit(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    expected = fitted_index(duckdb_rows(folder, SALES_SQL)[1])
+    got = {r.month: (r.n_pairs, r.price_index) for r in market.repeat_sales_price_index(spark, folder).collect()}
+    assert len(got) > 2 and got.keys() == expected.keys()
+    for month, (n, index) in got.items():
+        assert n == expected[month][0] and index == pytest.approx(expected[month][1], rel=1e-9)
+
+
+def test_price_index_needs_a_chain_to_the_first_month():
+    months = [dt.date(2024, m, 1) for m in range(1, 6)]
+    steps = [(months[0], months[2], 2, 2 * math.log(1.5)), (months[1], months[3], 1, 0.3), (months[2], months[4], 1, math.log(2))]
+    got = market.monthly_levels(steps)
+    assert [(m, n) for m, n, _ in got] == list(zip(months, [2, 1, 3, 1, 1]))
+    assert [index and round(index, 6) for *_, index in got] == [100, None, 150, None, 300]
+    assert market.monthly_levels([]) == []
