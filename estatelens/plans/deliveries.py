@@ -1,6 +1,6 @@
-"""Jobs that hold the brokers' delivered records against the listings: refresh, drift and price estimates.
+"""Jobs that hold the brokers' delivered records against the listings: refresh, check, drift and price estimates.
 
-A delivered record counts once per listing: the last one by file name, then line, decides.
+Except in the check, a delivered record counts once per listing: the last one by file name, then line, decides.
 """
 
 from __future__ import annotations
@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.functions.missing import is_present
+from estatelens.operators import changes as ops
 from estatelens.operators import sequences
 from estatelens.plans import modeling
+from estatelens.plans.changefeed import DISTINCT_CHANGES_CTE_SQL
 from estatelens.plans.ingest import PARSED_FEED_CTE_SQL, FEED_SQL_TYPES, write_ingest
 from estatelens.session import run_dir
 from estatelens.sources import feed
-from estatelens.sources.tables import LISTING_COLUMNS, listing_files, listings
+from estatelens.sources.tables import LISTING_COLUMNS, ROW_IMAGE_COLUMNS, listing_changes, listing_files, listings
 
 ATTRIBUTES = LISTING_COLUMNS[1:]
 
@@ -82,6 +84,78 @@ UNION ALL SELECT listing_id, {", ".join(ATTRIBUTES)}, NULL FROM known WHERE list
 """
 
 
+# --- check against the listings ---------------------------------------------------------
+
+#: The folder that dates a delivery.
+DATED_FOLDER = r"(?:^|/)(\d{4}-\d{2}-\d{2})/"
+
+
+def listings_at_moments(snapshot: DataFrame, distinct_changes: DataFrame, moments: DataFrame) -> DataFrame:
+    """Each distinct (``listing_id``, ``moment``) with ``standing``: the listing's attributes just before the moment.
+
+    ``standing`` is NULL where there was no such listing.  Changes and moments are sorted together over many
+    tasks and the changes numbered, so a moment finds its last change by a join on a unique number, however
+    many changes and moments one listing has.
+    """
+    points = (distinct_changes.select("listing_id", F.col("changed_at").alias("moment"), "change_id", F.struct("op", *ROW_IMAGE_COLUMNS).alias("change"))
+              .unionByName(moments.select("listing_id", "moment").distinct(), allowMissingColumns=True))
+    # A moment has no change_id and so precedes the changes made right then.
+    placed = sequences.running_sum(points, ["listing_id", "moment", "change_id"], F.when(F.col("change_id").isNull(), 0).otherwise(1), "n_before")
+    changes = placed.where("change_id IS NOT NULL").select(F.col("listing_id").alias("changed_listing"), F.col("n_before").alias("number"), "change")
+    first = snapshot.dropDuplicates(["listing_id"]).select("listing_id", F.struct(*ROW_IMAGE_COLUMNS).alias("first"))
+    found = (placed.where("change_id IS NULL").select("listing_id", "moment", "n_before")
+             .join(changes, (F.col("n_before") == F.col("number")) & (F.col("listing_id") == F.col("changed_listing")), "left")
+             .join(first, "listing_id", "left"))
+    changed = F.struct(*[F.col(f"change.{c}").alias(c) for c in ROW_IMAGE_COLUMNS])
+    return found.select("listing_id", "moment", F.when(F.col("change").isNull(), F.col("first")).when(F.col("change.op") == "upsert", changed).alias("standing"))
+
+
+def reconciled(records: DataFrame, snapshot: DataFrame, distinct_changes: DataFrame) -> DataFrame:
+    """Every record with whether its listing existed at the end of the delivery's date, and the attributes that differed.
+
+    The date is that of the folder YYYY-MM-DD in ``file_name``; without one, nothing can be compared and all
+    findings are NULL.  Missing values equal each other.
+    """
+    dated = records.withColumn("feed_date", F.regexp_extract("file_name", DATED_FOLDER, 1).try_cast("date"))
+    dated = dated.withColumn("moment", F.date_add("feed_date", 1).cast("timestamp_ntz"))
+    standing = listings_at_moments(snapshot, distinct_changes, dated.where("moment IS NOT NULL"))
+    is_listed = F.when(F.col("feed_date").isNotNull(), F.col("standing").isNotNull())
+    differing = F.concat_ws(",", *[F.when(~F.col(c).eqNullSafe(F.col(f"standing.{c}")), F.lit(c)) for c in ROW_IMAGE_COLUMNS])
+    return dated.join(standing, ["listing_id", "moment"], "left").select(
+        "file_name", "line_no", "listing_id", "feed_date", is_listed.alias("is_listed"), F.when(is_listed, differing).alias("differing_columns"))
+
+
+def reconcile_feed_with_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each record of the brokers' files against the listing as it stood that day.
+
+    Finds listings that the platform lacks or holds with other values.  Later changes never matter.
+    """
+    parsed = feed.parse_feed_lines(listing_files(spark, data_dir))
+    records = parsed.where((F.col("outcome") == "valid") & F.col("listing_id").isNotNull()).select("file_name", "line_no", "listing_id", *ROW_IMAGE_COLUMNS)
+    return reconciled(records, listings(spark, data_dir), ops.dedupe_changes(listing_changes(spark, data_dir)))
+
+
+RECONCILE_FEED_WITH_LISTINGS_SQL = PARSED_FEED_CTE_SQL + DISTINCT_CHANGES_CTE_SQL.replace("WITH distinct_changes", ", distinct_changes") + """
+, records AS (
+  SELECT file_name, line_no, """ + ", ".join(f"CAST(v{i} AS {(FEED_SQL_TYPES[c] or 'VARCHAR').upper()}) AS {c}" for i, c in enumerate(LISTING_COLUMNS)) + f""",
+         TRY_CAST(regexp_extract(file_name, '{DATED_FOLDER}', 1) AS DATE) AS feed_date
+  FROM parsed WHERE outcome = 'valid'
+), states AS (
+  SELECT DISTINCT ON (listing_id) listing_id, NULL AS changed_at, NULL AS change_id, 'upsert' AS op, {", ".join(ROW_IMAGE_COLUMNS)} FROM listings
+  UNION ALL SELECT listing_id, changed_at, change_id, op, {", ".join(ROW_IMAGE_COLUMNS)} FROM distinct_changes
+), compared AS (
+  SELECT r.file_name, r.line_no, r.listing_id, r.feed_date, s.op IS NOT DISTINCT FROM 'upsert' AS is_listed,
+         concat_ws(',', {", ".join(f"CASE WHEN r.{c} IS DISTINCT FROM s.{c} THEN '{c}' END" for c in ROW_IMAGE_COLUMNS)}) AS differing_columns
+  FROM records r LEFT JOIN states s ON s.listing_id = r.listing_id AND (s.changed_at IS NULL OR s.changed_at < r.feed_date + INTERVAL 1 DAY)
+  WHERE r.listing_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY r.file_name, r.line_no ORDER BY s.changed_at DESC NULLS LAST, s.change_id DESC NULLS LAST) = 1
+)
+SELECT file_name, line_no, listing_id, feed_date, CASE WHEN feed_date IS NOT NULL THEN is_listed END AS is_listed,
+       CASE WHEN feed_date IS NOT NULL AND is_listed THEN differing_columns END AS differing_columns
+FROM compared
+"""
+
+
 # --- drift --------------------------------------------------------------------------
 
 TEXT_ATTRIBUTES = ["status", "city", "state"]

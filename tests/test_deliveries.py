@@ -1,5 +1,6 @@
 """Refresh, drift and estimates of delivered listings."""
 
+import datetime as dt
 import math
 import os
 import random
@@ -18,6 +19,7 @@ from tests.support import assert_matches_sql
 
 @pytest.mark.parametrize("scale", ["sf0001", "odd"])
 @pytest.mark.parametrize("job, sql", [(deliveries.refresh_listings_from_feed, deliveries.REFRESH_LISTINGS_FROM_FEED_SQL),
+                                      (deliveries.reconcile_feed_with_listings, deliveries.RECONCILE_FEED_WITH_LISTINGS_SQL),
                                       (deliveries.feed_drift_report, deliveries.FEED_DRIFT_REPORT_SQL)])
 def test_jobs_match_sql(spark, request, scale, job, sql):
     folder = request.getfixturevalue(scale)
@@ -97,3 +99,25 @@ def test_five_jobs_share_a_saved_model(spark, sf0001, tmp_path):
     new = deliveries.score_new_feed_listings(spark, sf0001, path).collect()
     known = {r[0] for r in tables.listings(spark, sf0001).select("listing_id").collect()}
     assert new and len({r.listing_id for r in new}) == len(new) and not known & {r.listing_id for r in new}
+
+
+def test_records_are_held_against_their_own_day(spark):
+    nan, image = float("nan"), "status string, price double, bed double, bath double, acre_lot double, city string, state string, zip_code double, house_size double, prev_sold_date date"
+
+    def row(status, price=1.0, bed=0.0):
+        return status, price, bed, None, None, "Town", None, None, None, None
+
+    snapshot = [(1, *row("for_sale", nan)), (2, *row("for_sale")), (2, *row("for_sale"))]
+    # Listing 1 is sold in the last second of 2 May and deleted at midnight; listing 3 is new on 3 May.
+    changes = [(10, 1, "upsert", dt.datetime(2024, 5, 2, 23, 59, 59), *row("sold")), (11, 1, "delete", dt.datetime(2024, 5, 3), *[None] * 10),
+               (12, 3, "upsert", dt.datetime(2024, 5, 3, 8), *row("for_sale")), (13, 3, "upsert", dt.datetime(2024, 5, 3, 8), *row("pending"))]
+    records = [("in/2024-05-01/a.csv", 1, 1, *row("for_sale", nan, -0.0)), ("in/2024-05-02/a.csv", 1, 1, *row("for_sale", nan)), ("in/2024-05-03/a.csv", 1, 1, *row("sold")),
+               ("in/2024-05-02/a.csv", 2, 3, *row("pending")), ("2024-05-03/a.csv", 2, 3, *row("pending")), ("in/2024-05-03/a.csv", 3, 2, *row("for_sale", None)),
+               ("in/2024-13-03/a.csv", 1, 2, *row("for_sale")), ("in/a-2024-05-03.csv", 1, 2, *row("for_sale"))]
+    got = deliveries.reconciled(spark.createDataFrame(records, f"file_name string, line_no int, listing_id bigint, {image}"),
+                                spark.createDataFrame(snapshot, f"listing_id bigint, {image}"),
+                                spark.createDataFrame(changes, f"change_id bigint, listing_id bigint, op string, changed_at timestamp_ntz, {image}"))
+    assert {(r.file_name, r.line_no): (r.is_listed, r.differing_columns) for r in got.collect()} == {
+        ("in/2024-05-01/a.csv", 1): (True, ""), ("in/2024-05-02/a.csv", 1): (True, "status,price"), ("in/2024-05-03/a.csv", 1): (False, None),
+        ("in/2024-05-02/a.csv", 2): (False, None), ("2024-05-03/a.csv", 2): (True, ""), ("in/2024-05-03/a.csv", 3): (True, "price"),
+        ("in/2024-13-03/a.csv", 1): (None, None), ("in/a-2024-05-03.csv", 1): (None, None)}
