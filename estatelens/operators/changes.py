@@ -1,33 +1,23 @@
-"""The listing change feed: de-duplication, ordering and merging into the current table.
+"""The listing change feed: de-duplication, ordering and merging into the current listings.
 
 A change is identified by ``change_id``; redelivered copies agree in every
 column but ``received_at``.  Per listing, the *deciding* change is the one with
 the latest ``changed_at``, ties going to the larger ``change_id``; arrival
 order never matters.
 
-:class:`CurrentListings` keeps the current listings as a Parquet table
-bucketed by a hash of ``listing_id``.  A merge writes new versions of only the
-buckets its changes touch, beside the old ones, and then publishes them with
-one small file; a merge that stops before that leaves the table as it was.
-Every stored row remembers the change that decided it, and deleted listings
-stay as tombstones, so applying the same changes again - in any batches, in any
-order - gives the same table.
+The current listings are the snapshot with the deciding changes applied.  Each
+batch of changes appends its own deciding changes to one Parquet table, and
+reading picks the deciding ones among all of them.  A batch applied twice only
+adds equal rows, and a failed append adds none, so any batches in any order,
+with stops and repeats, give the same listings.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from estatelens.sources.tables import LISTING_COLUMNS, LISTING_SCHEMA, ROW_IMAGE_COLUMNS
 
-# Bucket sizing: about this many listings per bucket, as a power of two.
-ROWS_PER_BUCKET = 250_000
-MIN_BUCKETS = 4
+from estatelens.sources.tables import ROW_IMAGE_COLUMNS, read_if_exists
 
 
 def dedupe_changes(changes: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -75,155 +65,34 @@ def deciding_changes(distinct_changes: DataFrame) -> DataFrame:
                          *[F.col(f"d.{c}").alias(c) for c in ROW_IMAGE_COLUMNS])
 
 
-def bucket_of(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
+def record_changes(changes: DataFrame, path: str) -> None:
+    """Append the deciding changes of a batch (copies allowed, any order) to the table at ``path``."""
+    deciding_changes(dedupe_changes(changes)).write.mode("append").parquet(path)
 
-def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    """Power-of-two bucket count giving about ``rows_per_bucket`` listings per bucket."""
-    wanted = max(1, -(-rows // rows_per_bucket))
-    return max(MIN_BUCKETS, 1 << (wanted - 1).bit_length())
 
+def recorded_changes(spark: SparkSession, path: str) -> DataFrame | None:
+    """Per listing, the deciding change among all recorded at ``path``; None before the first.
 
-STATE_SCHEMA = T.StructType([
-    *LISTING_SCHEMA.fields,
-    T.StructField("last_changed_at", T.TimestampNTZType()),
-    T.StructField("last_change_id", T.LongType()),
-    T.StructField("last_received_at", T.TimestampNTZType()),
-    T.StructField("deleted", T.BooleanType()),
-    T.StructField("bucket", T.IntegerType()),
-])
-PUBLISHED_SCHEMA = "number bigint, version string, n_buckets int, touched array<int>"
+    Written to a new path, the result can take the place of a table that has grown over many batches.
+    """
+    recorded = read_if_exists(spark, path)
+    return None if recorded is None else deciding_changes(recorded)
 
 
-class CurrentListings:
-    """The current listings as a bucketed Parquet table that change batches are merged into.
+def with_changes(snapshot: DataFrame, decided: DataFrame | None) -> DataFrame:
+    """The snapshot's listings, each once, with one deciding change per listing applied.
 
-    ``versions/`` holds bucket contents and ``published/`` one row per merge, which names the buckets
-    that its version replaces.  One writer at a time; superseded versions stay readable until an
-    operator of the table removes them.
+    Deletes remove a listing, upserts replace its row image or add it; the
+    broker stays that of the snapshot.  ``last_changed_at`` is NULL for
+    listings without a change.
     """
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        """``buckets`` is fixed when the table is initialised; an existing table keeps its own."""
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.buckets = buckets
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "CurrentListings":
-        """An existing table, with the bucket count it was written with."""
-        table = cls(spark, path)
-        table.buckets = table._published().first()["n_buckets"]
-        return table
-
-    @classmethod
-    def open_or_initialize(cls, spark: SparkSession, path: str, snapshot: DataFrame,
-                           buckets: int | None = None) -> "CurrentListings":
-        """The table at ``path``, started from ``snapshot`` if nothing has been published there."""
-        table = cls(spark, path, buckets)
-        return cls.open(spark, path) if table.exists() else table.initialize(snapshot)
-
-    # -- creation ---------------------------------------------------------------
-    def initialize(self, snapshot: DataFrame) -> "CurrentListings":
-        """Write the snapshot (one row per listing) as the starting table."""
-        # A table is initialised once, then only merged into.
-        if self.exists():
-            raise ValueError(f"{self.path} already holds a table")
-        if self.buckets is None:
-            # The row count of a Parquet scan comes from file footers, not a full read.
-            self.buckets = bucket_count(snapshot.count())
-        rows = (snapshot.dropDuplicates(["listing_id"])
-                .select(*LISTING_COLUMNS,
-                        F.lit(None).cast("timestamp_ntz").alias("last_changed_at"),
-                        F.lit(None).cast("bigint").alias("last_change_id"),
-                        F.lit(None).cast("timestamp_ntz").alias("last_received_at"),
-                        F.lit(False).alias("deleted"),
-                        bucket_of(F.col("listing_id"), self.buckets).alias("bucket")))
-        self._publish(0, self._write_version(rows))
-        return self
-
-    def exists(self) -> bool:
-        try:
-            return not self._published().isEmpty()
-        except AnalysisException as err:
-            if err.getCondition() == "PATH_NOT_FOUND":
-                return False
-            raise
-
-    # -- versions ---------------------------------------------------------------
-    def _published(self) -> DataFrame:
-        return self.spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{self.path}/published")
-
-    def _write_version(self, rows: DataFrame) -> str:
-        """Write bucket contents beside the current ones; nobody reads them before they are published."""
-        version = f"v-{uuid.uuid4().hex}"
-        rows.repartition("bucket").write.partitionBy("bucket").parquet(f"{self.path}/versions/version={version}")
-        return version
-
-    def _publish(self, number: int, version: str) -> None:
-        """Make a version current for the buckets it holds: a single file, so all of them or none."""
-        written = self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.path}/versions/version={version}")
-        row = written.agg(F.lit(number).cast("bigint").alias("number"), F.lit(version).alias("version"),
-                          F.lit(self.buckets).alias("n_buckets"), F.collect_set("bucket").alias("touched"))
-        row.coalesce(1).write.mode("append").parquet(f"{self.path}/published")
-
-    # -- reading --------------------------------------------------------------
-    def table(self, buckets: list[int] | None = None) -> DataFrame:
-        """All stored rows, tombstones included, with their bucket; of the given buckets only, if any are given."""
-        # One short row per bucket, which holds about 250,000 listings.
-        current = (self._published().select("number", "version", F.explode("touched").alias("bucket"))
-                   .groupBy("bucket").agg(F.max_by("version", "number").alias("version")).collect())
-        wanted = None if buckets is None else set(buckets)
-        root = f"{self.path}/versions"
-        paths = [f"{root}/version={r['version']}/bucket={r['bucket']}" for r in current
-                 if wanted is None or r["bucket"] in wanted]
-        if not paths:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.schema(STATE_SCHEMA).option("basePath", root).parquet(*paths).select(*STATE_SCHEMA.names)
-
-    def listings(self) -> DataFrame:
-        """The current listings: live rows only, with ``last_changed_at``."""
-        return self.table().where(~F.col("deleted")).select(*LISTING_COLUMNS, "last_changed_at")
-
-    # -- merging --------------------------------------------------------------
-    def merge(self, changes: DataFrame) -> int:
-        """Apply a batch of changes (copies allowed, any order); returns the number of buckets rewritten."""
-        decided = (deciding_changes(dedupe_changes(changes))
-                   .withColumn("bucket", bucket_of(F.col("listing_id"), self.buckets)))
-        # At most ``buckets`` small integers: which buckets this batch touches.
-        touched = [r[0] for r in changes.select(bucket_of(F.col("listing_id"), self.buckets).alias("b"))
-                   .distinct().collect()]
-        if not touched:
-            return 0
-        current = self.table(touched)
-        c, d = current.alias("c"), decided.alias("d")
-        joined = c.join(d, on=[F.col("c.listing_id") == F.col("d.listing_id")], how="full_outer")
-        incoming = F.struct(F.col("d.changed_at"), F.col("d.change_id"), arrival_rank(F.col("d.first_received_at")))
-        stored = F.struct(F.col("c.last_changed_at"), F.col("c.last_change_id"),
-                          arrival_rank(F.col("c.last_received_at")))
-        newer = F.col("d.listing_id").isNotNull() & (
-            F.col("c.listing_id").isNull() | F.col("c.last_changed_at").isNull() | (incoming > stored))
-        is_delete = F.col("d.op") == "delete"
-        cols = [F.coalesce(F.col("d.listing_id"), F.col("c.listing_id")).alias("listing_id"),
-                F.col("c.broker_id").alias("broker_id")]
-        for name in ROW_IMAGE_COLUMNS:
-            cols.append(F.when(newer, F.when(is_delete, F.lit(None)).otherwise(F.col(f"d.{name}")))
-                        .otherwise(F.col(f"c.{name}")).alias(name))
-        cols += [F.when(newer, F.col("d.changed_at")).otherwise(F.col("c.last_changed_at")).alias("last_changed_at"),
-                 F.when(newer, F.col("d.change_id")).otherwise(F.col("c.last_change_id")).alias("last_change_id"),
-                 F.when(newer, F.col("d.first_received_at")).otherwise(F.col("c.last_received_at"))
-                 .alias("last_received_at"),
-                 F.when(newer, is_delete).otherwise(F.col("c.deleted")).alias("deleted"),
-                 F.coalesce(F.col("d.bucket"), F.col("c.bucket")).alias("bucket")]
-        number = self._published().agg(F.max("number")).first()[0] + 1
-        self._publish(number, self._write_version(joined.select(*cols)))
-        return len(touched)
-
-
-def apply_changes(spark: SparkSession, snapshot: DataFrame, changes: DataFrame, path: str,
-                  buckets: int | None = None) -> CurrentListings:
-    """Merge ``changes`` into the current-listings table at ``path``, started from ``snapshot`` if there is none."""
-    table = CurrentListings.open_or_initialize(spark, path, snapshot, buckets)
-    table.merge(changes)
-    return table
+    base = snapshot.dropDuplicates(["listing_id"])
+    if decided is None:
+        return base.select("listing_id", "broker_id", *ROW_IMAGE_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("last_changed_at"))
+    s, d = base.alias("s"), decided.alias("d")
+    joined = s.join(d, F.col("s.listing_id") == F.col("d.listing_id"), "full_outer")
+    changed = F.col("d.listing_id").isNotNull()
+    kept = joined.where(~changed | (F.col("d.op") == "upsert"))
+    return kept.select(F.coalesce("d.listing_id", "s.listing_id").alias("listing_id"), F.col("s.broker_id").alias("broker_id"),
+                       *[F.when(changed, F.col(f"d.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in ROW_IMAGE_COLUMNS],
+                       F.when(changed, F.col("d.changed_at")).alias("last_changed_at"))

@@ -42,19 +42,14 @@ WITH distinct_changes AS (
 DEDUPE_LISTING_CHANGES_SQL = DISTINCT_CHANGES_CTE_SQL + f"SELECT {', '.join(DEDUPED_COLUMNS)} FROM distinct_changes"
 
 
-def current_listings(spark: SparkSession, data_dir: str, buckets: int | None = None,
-                     path: str | None = None) -> ops.CurrentListings:
-    """The current-listings table at ``path`` (a new one by default) with the whole change feed merged in."""
-    path = path or f"{run_dir(spark, 'current-listings')}/table"
-    return ops.apply_changes(spark, listings(spark, data_dir), listing_changes(spark, data_dir), path, buckets)
-
-
 def apply_listing_changes(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The listings after merging the change feed: upserts applied, deletes removed, the rest kept.
 
-    With ``path``, the table there is updated in place, or started from the snapshot if there is none.
+    The changes are recorded at ``path`` (a new table by default), on top of those already there.
     """
-    return current_listings(spark, data_dir, path=path).listings().select(*CURRENT_COLUMNS)
+    path = path or run_dir(spark, "recorded-changes")
+    ops.record_changes(listing_changes(spark, data_dir), path)
+    return ops.with_changes(listings(spark, data_dir), ops.recorded_changes(spark, path))
 
 
 APPLIED_CTE_SQL = DISTINCT_CHANGES_CTE_SQL + f"""
@@ -157,8 +152,10 @@ FROM u WHERE rn > 1 AND from_status IS DISTINCT FROM to_status GROUP BY from_sta
 
 def rank_states_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """States ranked by median trimmed price on the current listings, after merging the feed."""
-    current = current_listings(spark, data_dir).listings()
-    cut = quantiles.trimmed_listings(current)
+    # Trimming and ranking read the merged prices several times.
+    merged = run_dir(spark, "current-prices")
+    listings_as_of(listings(spark, data_dir), listing_changes(spark, data_dir)).select("state", "price").write.parquet(merged)
+    cut = quantiles.trimmed_listings(spark.read.parquet(merged))
     return segments.rank_segments(cut, ["state"]).select("rank", "state", "median_price", "n_rows")
 
 
@@ -221,26 +218,15 @@ SELECT * FROM d WHERE drop_pct >= 10.0
 AS_OF_DEFAULT = "2024-07-01 00:00:00"
 
 
-def listings_as_of(snapshot: DataFrame, changes: DataFrame, as_of: str) -> DataFrame:
+def listings_as_of(snapshot: DataFrame, changes: DataFrame, as_of: str | None = None) -> DataFrame:
     """The listings as they stood at ``as_of``: the snapshot with every change made before then applied.
 
-    Same rules as the merge (deciding change per listing, deletes remove,
-    upserts replace the row image, broker kept from the snapshot) but as one
-    plan with no table writes: two aggregates keyed by listing and a full
-    outer join that reuses their partitioning.
+    Without ``as_of``, all changes count.  One plan with no table writes: two aggregates keyed by
+    listing and a full outer join that reuses their partitioning.
     """
-    cutoff = F.lit(as_of).cast("timestamp_ntz")
-    decided = ops.deciding_changes(ops.dedupe_changes(changes.where(F.col("changed_at") < cutoff)))
-    base = snapshot.dropDuplicates(["listing_id"])
-    s, d = base.alias("s"), decided.alias("d")
-    joined = s.join(d, F.col("s.listing_id") == F.col("d.listing_id"), "full_outer")
-    changed = F.col("d.listing_id").isNotNull()
-    kept = joined.where(~changed | (F.col("d.op") == "upsert"))
-    cols = [F.coalesce(F.col("d.listing_id"), F.col("s.listing_id")).alias("listing_id"),
-            F.col("s.broker_id").alias("broker_id")]
-    cols += [F.when(changed, F.col(f"d.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in ROW_IMAGE_COLUMNS]
-    cols.append(F.when(changed, F.col("d.changed_at")).alias("last_changed_at"))
-    return kept.select(*cols)
+    if as_of is not None:
+        changes = changes.where(F.col("changed_at") < F.lit(as_of).cast("timestamp_ntz"))
+    return ops.with_changes(snapshot, ops.deciding_changes(ops.dedupe_changes(changes)))
 
 
 def as_of_listing_state(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:

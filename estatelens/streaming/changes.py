@@ -5,9 +5,9 @@ size.  Progress lives in each query's checkpoint folder; every sink is written
 so that a micro-batch replayed after a failure or restart has no further
 effect, which together gives exactly-once results across stops and restarts.
 
-* :func:`run_latest_listing_state` merges each micro-batch into the bucketed
-  current-listings table (idempotent and order-free, see
-  :class:`estatelens.operators.changes.CurrentListings`).
+* :func:`run_latest_listing_state` appends each micro-batch's deciding changes
+  to a table that is applied to the snapshot on reading (idempotent and
+  order-free, see :mod:`estatelens.operators.changes`).
 * :func:`run_daily_change_activity` keeps a durable table of first arrivals,
   partitioned by the month of the change; a batch only reads the months it
   touches, and a day's on-time counts stop changing once its two-day
@@ -19,14 +19,13 @@ effect, which together gives exactly-once results across stops and restarts.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.functions.missing import is_present
 from estatelens.operators import changes as ops
 from estatelens.session import run_dir
-from estatelens.sources.tables import CHANGE_SCHEMA, listings, stream_table
+from estatelens.sources.tables import CHANGE_SCHEMA, listings, read_if_exists, stream_table
 
 # Days after the end of a change's day during which it still counts in the daily activity.
 ALLOWANCE_DAYS = 2
@@ -46,11 +45,10 @@ def run_query(writer, available_now: bool = True):
 
 # --- current listings -----------------------------------------------------------
 
-def run_latest_listing_state(changes: DataFrame, table: ops.CurrentListings, checkpoint: str,
-                             available_now: bool = True):
-    """Merge every micro-batch of ``changes`` into ``table``; returns the (finished) query."""
+def run_latest_listing_state(changes: DataFrame, path: str, checkpoint: str, available_now: bool = True):
+    """Record the deciding changes of every micro-batch at ``path``; returns the (finished) query."""
     writer = (changes.writeStream
-              .foreachBatch(lambda batch, _batch_id: table.merge(batch))
+              .foreachBatch(lambda batch, _batch_id: ops.record_changes(batch, path))
               .option("checkpointLocation", checkpoint))
     return run_query(writer, available_now)
 
@@ -61,9 +59,8 @@ def latest_listing_state_stream(spark: SparkSession, data_dir: str, work: str |
     A later call with the same ``work`` folder goes on where the last one stopped.
     """
     work = work or run_dir(spark, "latest-listing-state")
-    table = ops.CurrentListings.open_or_initialize(spark, f"{work}/table", listings(spark, data_dir))
-    run_latest_listing_state(change_stream(spark, data_dir), table, f"{work}/checkpoint")
-    return table.listings()
+    run_latest_listing_state(change_stream(spark, data_dir), f"{work}/changes", f"{work}/checkpoint")
+    return ops.with_changes(listings(spark, data_dir), ops.recorded_changes(spark, f"{work}/changes"))
 
 
 # --- daily activity ------------------------------------------------------------
@@ -206,13 +203,3 @@ def approx_change_price_quantile_stream(spark: SparkSession, data_dir: str, work
     return estimate.unionByName(
         spark.createDataFrame([(0, None)], "n bigint, quantile_90 double")).groupBy().agg(
         F.max("n").alias("n"), F.max("quantile_90").alias("quantile_90"))
-
-
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None before anything has been written there."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise

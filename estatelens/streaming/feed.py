@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from estatelens.plans.ingest import INGESTED_COLUMNS, QUARANTINE_COLUMNS
 from estatelens.session import run_dir
 from estatelens.sources.feed import parse_feed_lines
-from estatelens.sources.tables import FEED_SCHEMA, stream_table
-from estatelens.streaming.changes import run_query, read_if_exists
+from estatelens.sources.tables import FEED_SCHEMA, read_if_exists, stream_table
+from estatelens.streaming.changes import run_query
 
 
 def feed_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:

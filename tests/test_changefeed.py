@@ -39,49 +39,49 @@ def test_merge_is_idempotent_and_order_free(spark, odd):
     expected = _rows(changefeed.apply_listing_changes(spark, odd))
 
     # Applying the whole feed again changes nothing.
-    table = ops.apply_changes(spark, snapshot, feed, f"{run_dir(spark, 'merge-law')}/t", buckets=8)
-    table.merge(feed)
-    assert_same_rows(*_rows(table.listings()), *expected)
+    path = run_dir(spark, "merge-law")
+    for _ in range(2):
+        assert_same_rows(*_rows(changefeed.apply_listing_changes(spark, odd, path)), *expected)
 
-    # Batches by arrival day, newest first, with one batch replayed, give the same table.
-    table2 = ops.CurrentListings(spark, f"{run_dir(spark, 'merge-law')}/t", buckets=8).initialize(snapshot)
+    # Batches by arrival day, newest first, with one batch replayed, give the same listings.
+    path = run_dir(spark, "merge-law")
     days = sorted({r[0] for r in feed.select(F.to_date("received_at")).distinct().collect()}, reverse=True)
     chunks = [days[i:i + 60] for i in range(0, len(days), 60)]
     for chunk in chunks + chunks[:1]:
-        table2.merge(feed.where(F.to_date("received_at").isin(chunk)))
-    assert_same_rows(*_rows(table2.listings()), *expected)
-
+        ops.record_changes(feed.where(F.to_date("received_at").isin(chunk)), path)
+    assert_same_rows(*_rows(ops.with_changes(snapshot, ops.recorded_changes(spark, path))), *expected)
 
-def test_bucket_count_scales_and_reopens(spark, sf0001):
-    assert ops.bucket_count(0) == ops.MIN_BUCKETS
-    assert ops.bucket_count(3_000_000) == 16
-    assert ops.bucket_count(10 ** 13) == 1 << 26
-    path = f"{run_dir(spark, 'reopen')}/t"
-    first = ops.CurrentListings(spark, path, buckets=16).initialize(listings(spark, sf0001))
-    again = ops.CurrentListings.open(spark, path)
-    assert again.buckets == first.buckets == 16
-    again.merge(listing_changes(spark, sf0001))
-    assert again.table().select("bucket").distinct().count() <= 16
+    # The recorded changes, reduced to one per listing in a new table, still take late batches.
+    reduced = run_dir(spark, "merge-law")
+    ops.recorded_changes(spark, path).write.parquet(reduced)
+    ops.record_changes(feed.where(F.to_date("received_at").isin(chunks[-1])), reduced)
+    assert_same_rows(*_rows(ops.with_changes(snapshot, ops.recorded_changes(spark, reduced))), *expected)
 
 
-def test_a_merge_that_stops_before_publishing_loses_nothing(spark, sf0001, monkeypatch):
-    path = f"{run_dir(spark, 'stopped-merge')}/t"
+def test_a_merge_that_stops_loses_nothing(spark, sf0001):
+    path = run_dir(spark, "stopped-merge")
     snapshot, feed = listings(spark, sf0001), listing_changes(spark, sf0001)
-    table = ops.CurrentListings(spark, path, buckets=4).initialize(snapshot)
-    before = _rows(table.listings())
-
-    def stop(*_):
-        raise RuntimeError("stopped")
-
-    with monkeypatch.context() as patched:
-        patched.setattr(ops.CurrentListings, "_publish", stop)
-        with pytest.raises(RuntimeError, match="stopped"):
-            table.merge(feed)
-    assert_same_rows(*_rows(ops.CurrentListings.open(spark, path).listings()), *before)
-    # Run again in place, twice: the same listings as from a new table.
-    expected = _rows(changefeed.apply_listing_changes(spark, sf0001))
-    for _ in range(2):
-        assert_same_rows(*_rows(changefeed.apply_listing_changes(spark, sf0001, path)), *expected)
+    early = feed.where("changed_at < TIMESTAMP_NTZ '2024-06-01'")
+
+    def current():
+        return _rows(ops.with_changes(snapshot, ops.recorded_changes(spark, path)))
+
+    failing = feed.withColumn("price", F.when(F.col("changed_at") > F.lit("2024-06-02").cast("timestamp_ntz"),
+                                              F.raise_error(F.lit("stopped")).cast("double")).otherwise(F.col("price")))
+    for applied in (feed.limit(0), early):
+        ops.record_changes(applied, path)
+        before = current()
+        with pytest.raises(Exception, match="stopped"):
+            ops.record_changes(failing, path)
+        assert_same_rows(*current(), *before)
+    assert_same_rows(*_rows(changefeed.apply_listing_changes(spark, sf0001, path)), *_rows(changefeed.apply_listing_changes(spark, sf0001)))
+
+
+def test_listings_without_recorded_changes_are_the_snapshot(spark, sf0001):
+    snapshot = listings(spark, sf0001)
+    rows = ops.with_changes(snapshot, ops.recorded_changes(spark, run_dir(spark, "nothing-recorded")))
+    assert rows.columns == changefeed.CURRENT_COLUMNS
+    assert_same_rows(*_rows(rows.drop("last_changed_at")), *_rows(snapshot.distinct()))
 
 
 def test_as_of_after_the_last_change_equals_the_merge(spark, odd):

@@ -70,14 +70,14 @@ def test_change_streams_survive_restart(spark, odd, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     work = run_dir(spark, "stream-restart")
-    table = ops.CurrentListings(spark, f"{work}/table", buckets=8).initialize(listings(spark, odd))
     # First run sees half the deliveries, the second run resumes from the same checkpoints.
     for chunk in (staged[:3], staged[3:]):
         for path in chunk:
             os.rename(path, inbox / os.path.basename(path))
-        streams.run_latest_listing_state(_staged_stream(spark, str(inbox)), table, f"{work}/ckpt-state")
+        streams.run_latest_listing_state(_staged_stream(spark, str(inbox)), f"{work}/changes", f"{work}/ckpt-state")
         streams.run_daily_change_activity(_staged_stream(spark, str(inbox)), f"{work}/daily")
-    assert_matches_sql(table.listings(), odd, changefeed.APPLY_LISTING_CHANGES_SQL)
+    current = ops.with_changes(listings(spark, odd), ops.recorded_changes(spark, f"{work}/changes"))
+    assert_matches_sql(current, odd, changefeed.APPLY_LISTING_CHANGES_SQL)
     activity = streams.daily_activity(spark.read.parquet(f"{work}/daily/first_arrivals"))
     assert_matches_sql(activity, odd, streams.DAILY_CHANGE_ACTIVITY_SQL)
 
