@@ -10,8 +10,8 @@ effect, which together gives exactly-once results across stops and restarts.
   order-free, see :mod:`estatelens.operators.changes`).
 * :func:`run_daily_change_activity` keeps a durable table of first arrivals,
   partitioned by the month of the change; a batch only reads the months it
-  touches, and a day's on-time counts stop changing once its two-day
-  allowance has passed.
+  touches.  Once a day's two-day allowance has passed, its totals are written
+  down for good and read from there.
 * :func:`run_change_price_quantile` keeps the ids of counted changes in a durable
   table and one small quantile sketch per micro-batch; an estimate merges the
   sketches, so no price is read twice.
@@ -19,6 +19,8 @@ effect, which together gives exactly-once results across stops and restarts.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,15 +76,35 @@ def _first_arrivals(batch: DataFrame) -> DataFrame:
             .withColumn("change_month", F.trunc("change_date", "month")))
 
 
-def record_first_arrivals(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Append the batch's changes not seen in earlier batches to the first-arrival table at ``path``.
+def _deadline():
+    """The last moment at which a change still counts for its day."""
+    return F.date_add("change_date", 1 + ALLOWANCE_DAYS).cast("timestamp_ntz")
+
+
+def _counted(arrivals: DataFrame) -> DataFrame:
+    return (arrivals.where("arrival = 'on_time'").groupBy("change_date", "op")
+            .agg(F.count(F.lit(1)).alias("n_changes"), F.countDistinct("listing_id").alias("n_listings")))
+
+
+def _not_closed(arrivals: DataFrame, last_closed: dt.date | None) -> DataFrame:
+    """Arrivals of the days after last_closed; older months are not read."""
+    if last_closed is None:
+        return arrivals
+    return arrivals.where((F.col("change_month") >= F.lit(last_closed.replace(day=1))) & (F.col("change_date") > F.lit(last_closed)))
+
 
-    Output of batch N goes to ``batch=N``, partitioned by month of the change,
-    and is overwritten if the batch is replayed; earlier arrivals are looked up
-    only in the months the batch touches (a literal list of at most a few
-    months, pruning the scan to those folders).
+def record_daily_activity(batch: DataFrame, batch_id: int, work: str) -> None:
+    """Append the batch's new changes to the first arrivals, then close the days whose allowance has passed.
+
+    The feed comes in order of receipt, so nothing on time can follow once a later receipt than a day's
+    deadline has been seen.  Should it happen all the same, the change counts as too late: closed totals stay.
+
+    Output of batch N goes to ``batch=N`` and is overwritten if the batch is replayed; earlier arrivals are
+    looked up only in the months the batch touches (a literal list, pruning the scan to those folders).
     """
-    spark = batch.sparkSession
+    spark, path = batch.sparkSession, f"{work}/first_arrivals"
+    closed = read_if_exists(spark, f"{work}/closed_days")
+    last_closed = None if closed is None else closed.where(F.col("batch") < batch_id).agg(F.max("change_date")).first()[0]
     firsts = _first_arrivals(batch)
     months = [r[0] for r in firsts.select("change_month").distinct().collect()]
     prior = read_if_exists(spark, path)
@@ -90,26 +112,39 @@ def record_first_arrivals(batch: DataFrame, batch_id: int, path: str) -> None:
         known = prior.where((F.col("batch") < batch_id) & F.col("change_month").isin(months)).select(
             "change_month", "change_id")
         firsts = firsts.join(known, ["change_month", "change_id"], "left_anti")
-    firsts.write.mode("overwrite").partitionBy("change_month").parquet(f"{path}/batch={batch_id}")
+    on_time = F.col("first_received_at") <= _deadline()
+    if last_closed is not None:
+        on_time &= F.col("change_date") > F.lit(last_closed)
+    (firsts.withColumn("arrival", F.when(on_time, "on_time").otherwise("late"))
+     .write.mode("overwrite").partitionBy("arrival", "change_month").parquet(f"{path}/batch={batch_id}"))
 
+    reached, arrivals = batch.agg(F.max("received_at")).first()[0], read_if_exists(spark, path)
+    if reached is not None and arrivals is not None:
+        due = _not_closed(arrivals, last_closed).where(_deadline() < F.lit(str(reached)).cast("timestamp_ntz"))
+        _counted(due).write.mode("overwrite").parquet(f"{work}/closed_days/batch={batch_id}")
 
-def daily_activity(first_arrivals: DataFrame, allowance_days: int = ALLOWANCE_DAYS) -> DataFrame:
-    """Per (change_date, op): changes counted, their distinct listings, and changes dropped as too late."""
-    deadline = F.date_add("change_date", 1 + allowance_days).cast("timestamp_ntz")
-    on_time = F.col("first_received_at") <= deadline
-    return first_arrivals.groupBy("change_date", "op").agg(
-        F.count(F.when(on_time, 1)).alias("n_changes"),
-        F.countDistinct(F.when(on_time, F.col("listing_id"))).alias("n_listings"),
-        F.count(F.when(~on_time, 1)).alias("n_dropped"))
 
+def daily_activity(spark: SparkSession, work: str) -> DataFrame:
+    """Per (change_date, op): changes counted, their distinct listings, and changes dropped as too late.
 
-def run_daily_change_activity(changes: DataFrame, work: str, available_now: bool = True) -> str:
-    """Stream ``changes`` into the first-arrival table under ``work``; returns the table path."""
-    path = f"{work}/first_arrivals"
-    writer = (changes.writeStream.foreachBatch(lambda batch, batch_id: record_first_arrivals(batch, batch_id, path))
+    Totals of closed days are read as they were written; only open days and late changes are counted.
+    """
+    arrivals, closed = (read_if_exists(spark, f"{work}/{table}") for table in ("first_arrivals", "closed_days"))
+    if arrivals is None:
+        return spark.createDataFrame([], "change_date date, op string, n_changes bigint, n_listings bigint, n_dropped bigint")
+    last_closed = None if closed is None else closed.agg(F.max("change_date")).first()[0]
+    totals = _counted(_not_closed(arrivals, last_closed))
+    if closed is not None:
+        totals = totals.unionByName(closed.drop("batch"))
+    dropped = arrivals.where("arrival = 'late'").groupBy("change_date", "op").agg(F.count(F.lit(1)).alias("n_dropped"))
+    return totals.join(dropped, ["change_date", "op"], "full_outer").na.fill(0, ["n_changes", "n_listings", "n_dropped"])
+
+
+def run_daily_change_activity(changes: DataFrame, work: str, available_now: bool = True):
+    """Stream ``changes`` into the tables under ``work`` that :func:`daily_activity` reads; returns the (finished) query."""
+    writer = (changes.writeStream.foreachBatch(lambda batch, batch_id: record_daily_activity(batch, batch_id, work))
               .option("checkpointLocation", f"{work}/checkpoint"))
-    run_query(writer, available_now)
-    return path
+    return run_query(writer, available_now)
 
 
 def daily_change_activity_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
@@ -117,8 +152,9 @@ def daily_change_activity_stream(spark: SparkSession, data_dir: str, work: str |
 
     A later call with the same ``work`` folder goes on where the last one stopped.
     """
-    path = run_daily_change_activity(change_stream(spark, data_dir), work or run_dir(spark, "daily-change-activity"))
-    return daily_activity(spark.read.parquet(path))
+    work = work or run_dir(spark, "daily-change-activity")
+    run_daily_change_activity(change_stream(spark, data_dir), work)
+    return daily_activity(spark, work)
 
 
 DAILY_CHANGE_ACTIVITY_SQL = """

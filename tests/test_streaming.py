@@ -78,10 +78,36 @@ def test_change_streams_survive_restart(spark, odd, tmp_path):
         streams.run_daily_change_activity(_staged_stream(spark, str(inbox)), f"{work}/daily")
     current = ops.with_changes(listings(spark, odd), ops.recorded_changes(spark, f"{work}/changes"))
     assert_matches_sql(current, odd, changefeed.APPLY_LISTING_CHANGES_SQL)
-    activity = streams.daily_activity(spark.read.parquet(f"{work}/daily/first_arrivals"))
+    activity = streams.daily_activity(spark, f"{work}/daily")
     assert_matches_sql(activity, odd, streams.DAILY_CHANGE_ACTIVITY_SQL)
 
 
+def test_totals_of_closed_days_are_final(spark):
+    # Made-up changes: (change_id, listing_id, day of the change, moment of receipt), one batch each.
+    def batch(*rows):
+        full = [{f.name: None for f in CHANGE_SCHEMA} | {"change_id": c, "listing_id": l, "op": "upsert", "changed_at": dt.datetime.fromisoformat(day),
+                                                         "received_at": dt.datetime.fromisoformat(received)} for c, l, day, received in rows]
+        return spark.createDataFrame([tuple(row.values()) for row in full], CHANGE_SCHEMA)
+
+    def totals():
+        return {str(r["change_date"]): tuple(r)[2:] for r in streams.daily_activity(spark, work).collect()}
+
+    work = run_dir(spark, "closed-days")
+    assert totals() == {}
+    first = batch((1, 1, "2024-01-31", "2024-01-31T10:00"), (2, 1, "2024-01-31", "2024-02-03"), (3, 2, "2024-02-01", "2024-02-03"))
+    for number in (0, 0):
+        streams.record_daily_activity(first, number, work)
+    assert totals() == {"2024-01-31": (2, 1, 0), "2024-02-01": (1, 1, 0)}
+    second = batch((4, 3, "2024-01-31", "2024-02-03T00:00:01"), (5, 3, "2024-02-01", "2024-02-03T00:00:01"), (1, 1, "2024-01-31", "2024-02-03T00:00:01"))
+    for number in (1, 1):
+        streams.record_daily_activity(second, number, work)
+    assert totals() == {"2024-01-31": (2, 1, 1), "2024-02-01": (2, 2, 0)}
+    assert [str(r[0]) for r in spark.read.parquet(f"{work}/closed_days").select("change_date").collect()] == ["2024-01-31"]
+    # Out of order: received on time, but delivered after its day was closed.
+    streams.record_daily_activity(batch((6, 4, "2024-01-31", "2024-02-01")), 2, work)
+    assert totals() == {"2024-01-31": (2, 1, 2), "2024-02-01": (2, 2, 0)}
+
+
 def test_stream_jobs_go_on_from_their_work_folder(spark, sf0001, tmp_path):
     changes = listing_changes(spark, sf0001).withColumn("_part", F.ntile(2).over(Window.orderBy("received_at", "change_id")))
     lines, folder = listing_files(spark, sf0001), str(tmp_path / "tables")
