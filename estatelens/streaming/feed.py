@@ -5,12 +5,13 @@ A batch classifies its lines (see
 batch already wrote, and writes valid rows and rejected lines together under a
 ``batch=<id>`` folder.  A replayed batch overwrites its own folder, so every
 line lands exactly once, however often the job stops and restarts, also when
-a file is delivered again or its lines arrive in several parts.
+a file is delivered again or its lines arrive in several parts.  Lines are kept by
+the month in their file's name, and a batch is only checked against its own months.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.plans.ingest import INGESTED_COLUMNS, QUARANTINE_COLUMNS
@@ -25,13 +26,21 @@ def feed_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "listing_files", FEED_SCHEMA)
 
 
+def file_month() -> Column:
+    """Year and month of the first date in ``file_name`` as a number such as 202403; 0 without a date."""
+    digits = F.regexp_replace(F.regexp_extract("file_name", r"([0-9]{4}-[0-9]{2})-[0-9]{2}", 1), "-", "")
+    return F.when(digits == "", 0).otherwise(digits.try_cast("int"))
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, work: str) -> None:
-    parsed = parse_feed_lines(batch).where(F.col("outcome").isin("valid", "rejected"))
+    """Write the batch's lines that no earlier batch has written, valid and rejected ones."""
+    parsed = parse_feed_lines(batch).where(F.col("outcome").isin("valid", "rejected")).withColumn("file_month", file_month())
     done = read_if_exists(batch.sparkSession, f"{work}/ingested")
     if done is not None:
-        earlier = done.where(F.col("batch") < batch_id).select("file_name", "line_no")
+        months = [r[0] for r in batch.select(file_month()).distinct().collect()]
+        earlier = done.where((F.col("batch") < batch_id) & F.col("file_month").isin(months)).select("file_name", "line_no")
         parsed = parsed.join(earlier, ["file_name", "line_no"], "left_anti")
-    parsed.write.mode("overwrite").partitionBy("outcome").parquet(f"{work}/ingested/batch={batch_id}")
+    parsed.write.mode("overwrite").partitionBy("outcome", "file_month").parquet(f"{work}/ingested/batch={batch_id}")
 
 
 def run_feed_ingest(lines: DataFrame, work: str, available_now: bool = True):

@@ -152,6 +152,11 @@ def test_feed_stream_survives_restart(spark, sf0001, tmp_path):
     assert_matches_sql(got, sf0001, ingest.INGEST_LISTING_FILES_SQL)
 
 
+def test_lines_are_kept_by_the_month_of_their_file(spark):
+    names = [("incoming/2024-03-31/feed-001-00001.csv",), ("incoming/2023-12-01/2024-01-01.csv",), ("undated-1.csv",)]
+    assert [r[0] for r in spark.createDataFrame(names, "file_name string").select(feed_streams.file_month()).collect()] == [202403, 202312, 0]
+
+
 def test_lines_of_one_file_may_arrive_in_parts_and_again(spark, sf0001):
     lines = listing_files(spark, sf0001)
     work = run_dir(spark, "feed-parts")
