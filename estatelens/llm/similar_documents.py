@@ -27,6 +27,8 @@ SKETCH_WORDS = 16
 LEAST_CHUNKS = 64
 #: Documents per part of the range of chunk keys.
 PART_ROWS = 8192
+#: A chunk that more sets than this share is a crowd, whose sets are not all compared in pairs.
+CROWD = 32
 
 _EDGES = [1]
 while _EDGES[-1] < 1 << 40:
@@ -71,7 +73,8 @@ class _Sets:
         below = np.searchsorted(BANDS, -(-self.sizes * percent // 100), side="right") - 1
         for band, wanted in ((own, self.sizes > 0), (below, (self.sizes > 0) & (below < own))):
             largest = BANDS[np.maximum(band, 0) + 1] - 1
-            chunks = largest * (100 - percent) // percent + 1
+            # Two linked sets of this band differ by fewer shingles than this.
+            chunks = 2 * largest * (100 - percent) // (100 + percent) + 1
             sketches = np.where(chunks > 1, -(-LEAST_CHUNKS // chunks), 1)
             for sketch in range(int(sketches[wanted].max(initial=0))):
                 rows = np.flatnonzero(wanted & (sketches > sketch))
@@ -113,19 +116,22 @@ def _chunk_members(documents: DataFrame, n_parts: int, shingle_words: int, perce
             order = np.lexsort((owners, keys))
             keys, owners = keys[order], owners[order]
             new = np.append(True, (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1]))[: len(keys)]
-            yield from blocks.split_by_part(task, keys[new], n_parts, sets=owners[new]).to_batches()
+            # Within a part, half of a key tells chunks apart well enough: a mistaken pair fails the later checks.
+            short = keys[new].astype(np.uint32).view(np.int32)
+            yield from blocks.split_by_part(task, keys[new], n_parts, short=short, sets=owners[new]).drop_columns("keys").to_batches()
 
     def shared(requests: pa.Table) -> pa.Table:
-        keys, owners = blocks.flat(requests, "keys", "sets")
+        keys, owners = blocks.flat(requests, "short", "sets")
         order = np.lexsort((owners, keys))
         keys, owners = keys[order], owners[order]
         new = np.append(True, (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1]))[: len(keys)]
         keys, owners = keys[new], owners[new]
         same = np.append(keys[1:] == keys[:-1], False)
         same[1:] |= same[:-1].copy()
-        return pa.table({"chunk": keys[same], "set_id": owners[same]})
+        part = requests.column("part")[0].as_py() if requests.num_rows else 0
+        return pa.table({"chunk": keys[same].astype(np.int64) + (part << 32), "set_id": owners[same]})
 
-    return (documents.select("text").mapInArrow(requests, "part int, block int, keys array<bigint>, sets array<bigint>")
+    return (documents.select("text").mapInArrow(requests, "part int, block int, short array<int>, sets array<bigint>")
             .groupBy("part").applyInArrow(shared, "chunk bigint, set_id bigint"))
 
 
@@ -145,6 +151,19 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * F.col("common") >= percent * (F.size("own") + F.size("other") - F.col("common"))).select("a", "b"))
 
 
+def _near(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sizes and sketches allow a link."""
+    own, other = sketches.withColumnRenamed("set_id", "a"), sketches.toDF("b", "other_size", "other_sketch")
+    return pairs.join(own, "a").join(other, "b").where(_can_be_similar(percent)).select("a", "b")
+
+
+def _pairs_in_chunks(members: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of sets of similar size that share a chunk; members has chunk, set_id and n_shingles."""
+    other = members.select("chunk", F.col("set_id").alias("b"), F.col("n_shingles").alias("other_size"))
+    similar_size = 100 * F.least("n_shingles", "other_size") >= percent * F.greatest("n_shingles", "other_size")
+    return members.join(other, "chunk").where((F.col("set_id") < F.col("b")) & similar_size).select(F.col("set_id").alias("a"), "b").distinct()
+
+
 def _pairs_apart(apart: DataFrame, sketches: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of sets in different components that may still link; apart has each set_id and its component.
 
@@ -181,7 +200,8 @@ def similar_documents(documents: DataFrame, shingle_words: int = 4, percent: int
     doc_id, n_shingles and component_id, the smallest doc_id that links reach, the document included.
 
     Equal sets count as one.  In every group of sets that share a chunk, all are first verified against
-    one of them; only sets that stay in different components are then joined again, on their rarest shingles.
+    one of them.  Of the sets that stay in different components, those of small groups are compared in pairs,
+    those of crowds are joined again, on their rarest shingles.
     """
     sets = written(_shingle_sets(documents, shingle_words), "shingle-sets")
     n_parts = max(1, -(-sets.count() // PART_ROWS))
@@ -193,26 +213,37 @@ def similar_documents(documents: DataFrame, shingle_words: int = 4, percent: int
             own = _Sets(batch.column("text"), shingle_words)
             yield pa.RecordBatch.from_arrays([batch.column("set_id"), blocks.lists(own.hashes.view(np.int64), own.first)], ["set_id", "shingles"])
 
-    wanted = holders.join(members.select("set_id").distinct(), "set_id").select("set_id", "doc_id")
-    full = written(documents.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id").select("set_id", "text")
-                   .mapInArrow(shingles, "set_id bigint, shingles array<bigint>"), "shingles")
+    sketches = holders.select("set_id", "n_shingles", "sketch")
+    crowds = members.groupBy("chunk").agg(F.count("*").alias("crowd"))
+    members = written(members.join(crowds, "chunk").join(sketches.drop("sketch"), "set_id"), "sized-members")
 
     # The set that shares chunks with most others is the likeliest original of a group of near copies.
-    crowds = members.groupBy("chunk").agg(F.count("*").alias("crowd"))
-    shared = members.join(crowds, "chunk").groupBy("set_id").agg(F.sum("crowd").alias("shared"))
+    shared = members.groupBy("set_id").agg(F.sum("crowd").alias("shared"))
     centres = members.join(shared, "set_id").groupBy("chunk").agg(F.max(F.struct("shared", "set_id"))["set_id"].alias("a"))
-    sketches = holders.select("set_id", "n_shingles", "sketch")
-    other = sketches.toDF("a", "other_size", "other_sketch")
-    stars = members.join(centres, "chunk").where("a <> set_id").select("a", "set_id").distinct()
-    stars = stars.join(sketches, "set_id").join(other, "a").where(_can_be_similar(percent)).select("a", F.col("set_id").alias("b"))
-    links = written(_verified(stars, full, percent), "star-links")
-
-    linked = components(links)
-    placed = written(members.join(linked.withColumnRenamed("id", "set_id"), "set_id", "left")
-                     .select("chunk", "set_id", F.coalesce("component", "set_id").alias("component")), "placed-members")
+    stars = members.join(centres, "chunk").where("a <> set_id").select("a", F.col("set_id").alias("b")).distinct()
+    stars = written(_near(stars, sketches, percent), "stars")
+    # With two sets in a chunk, the star is their only pair.
+    pairs = written(_near(_pairs_in_chunks(members.where(F.col("crowd").between(3, CROWD)), percent), sketches, percent), "pairs")
+    crowded = members.where(F.col("crowd") > CROWD).select("chunk", "set_id")
+
+    def shingles(batches):
+        for batch in pieces(batches):
+            own = _Sets(batch.column("text"), shingle_words)
+            yield pa.RecordBatch.from_arrays([batch.column("set_id"), blocks.lists(own.hashes.view(np.int64), own.first)], ["set_id", "shingles"])
+
+    compared = stars.union(pairs).select(F.explode(F.array("a", "b")).alias("set_id")).union(crowded.select("set_id")).distinct()
+    wanted = holders.join(compared, "set_id").select("set_id", "doc_id")
+    full = written(documents.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id").select("set_id", "text")
+                   .mapInArrow(shingles, "set_id bigint, shingles array<bigint>"), "shingles")
+
+    linked = written(components(written(_verified(stars, full, percent), "star-links")), "star-components")
+    pairs = (pairs.join(linked.toDF("a", "own"), "a", "left").join(linked.toDF("b", "other"), "b", "left")
+             .where(F.coalesce("own", "a") != F.coalesce("other", "b")).select("a", "b"))
+    placed = crowded.join(linked.toDF("set_id", "component"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     mixed = placed.groupBy("chunk").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = placed.join(mixed.select("chunk"), "chunk").select("set_id", "component").distinct()
-    rest = _verified(_pairs_apart(apart, sketches, full, percent), full, percent)
+    apart = written(placed.join(mixed.select("chunk"), "chunk").select("set_id", "component").distinct(), "apart")
+    pairs = written(pairs.union(_pairs_apart(apart, sketches, full, percent)).distinct(), "pairs-apart")
+    rest = _verified(pairs, full, percent)
     linked = components(linked.toDF("a", "b").union(rest))
 
     grouped = sets.join(linked.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn(

@@ -7,6 +7,7 @@ import pytest
 
 from estatelens.llm.components import components
 from estatelens.llm.similar_documents import SKETCH_WORDS, _pairs_apart, similar_documents
+from estatelens.llm.tables import written
 
 
 def shingles(text, k):
@@ -76,6 +77,33 @@ def test_documents_from_a_template_are_not_compared_with_each_other(spark):
     assert _pairs_apart(sets.select("set_id", "component"), sketches, sets.select("set_id", "shingles"), 85).count() == 0
 
 
+def test_crowds_and_small_groups_give_the_same_links(spark, monkeypatch):
+    """Made-up texts from templates, with every chunk of more than three sets treated as a crowd."""
+    monkeypatch.setattr("estatelens.llm.similar_documents.CROWD", 3)
+    rng, texts = random.Random(8), []
+    for words, own in [(60, 0.4), (90, 0.1), (90, 0.04), (200, 0.3)]:
+        some = from_template(12, words, own, rng)
+        texts += some + [edited(some[0].split(), 1, rng), edited(some[1].split(), 2, rng), edited(some[1].split(), 3, rng)]
+    docs = list(enumerate(texts))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()}
+    assert got == plain(docs, 4, 85)
+
+
+def test_texts_that_only_share_a_passage_are_ruled_out_without_their_shingles(spark, monkeypatch):
+    tables = {}
+
+    def kept(frame, label):
+        tables[label] = written(frame, label)
+        return tables[label]
+
+    monkeypatch.setattr("estatelens.llm.similar_documents.written", kept)
+    # Made-up texts: half of each is one passage, the rest is its own.
+    docs = list(enumerate(from_template(20, 400, 0.5, random.Random(9))))
+    got = similar_documents(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()
+    assert all(r.component_id == r.doc_id for r in got)
+    assert tables["chunk-members"].count() > 0 and tables["shingles"].count() == 0
+
+
 def test_given_tables(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
