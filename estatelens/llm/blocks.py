@@ -1,9 +1,9 @@
 """Finding keys that several blocks of documents hold, without a row for every key.
 
-Documents are dealt into blocks of about BLOCK_ROWS by their id.  A block sends its distinct 64-bit
-keys as sorted arrays, one for each *part* of the key range, and hears back which of them matter
-elsewhere.  A key that a third of all documents hold thus costs one entry per block, and no task
-sees more than one part's keys or one block's texts.
+Documents are dealt by their id into blocks of about BLOCK_ROWS, or fewer if their texts are long.  A
+block sends its distinct 64-bit keys as sorted arrays, one for each *part* of the key range, and hears
+back which of them matter elsewhere.  A key that a third of all documents hold thus costs one entry per
+block, and no task sees more than one part's keys or one block's texts.
 """
 
 from __future__ import annotations
@@ -14,12 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 512
+#: Text in a block; a task takes about 50 times as much memory while it works on one.
+BLOCK_BYTES = 1 << 21
 
 
 def dealt_into_blocks(documents: DataFrame, rows: int | None = None) -> tuple[DataFrame, int]:
     """doc_id and text with their block number, kept together by block; and the number of blocks."""
-    n_blocks = max(1, -(-documents.count() // (rows or BLOCK_ROWS)))
+    size = documents.agg(F.count("*").alias("rows"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    n_blocks = max(1, -(-size["rows"] // (rows or BLOCK_ROWS)), -(-size["bytes"] // BLOCK_BYTES))
     block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int")
     return documents.select("doc_id", "text", block.alias("block")).repartition("block"), n_blocks
 

@@ -21,7 +21,7 @@ from estatelens.llm import blocks
 from estatelens.llm.text_arrays import Words, covered, utf8, window_hashes, window_minima
 
 #: Blocks per part of the key range: a part then holds about a million anchors.
-BLOCKS_PER_PART = 8
+BLOCKS_PER_PART = 16
 REQUEST = "part int, block int, keys array<bigint>"
 REPLY = "block int, keys array<bigint>"
 

@@ -14,9 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text is worked on in pieces of about this many bytes; a longer single text is one piece.
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 20
 #: Bytes are hashed this many at a time, as that takes about 40 times their memory.
-HASH_BYTES = 1 << 20
+HASH_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, *range(9, 14)]] = True

@@ -4,7 +4,9 @@ import hashlib
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from estatelens.llm.blocks import dealt_into_blocks
 from estatelens.llm.repeated_passages import repeated_passages, without_repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -55,6 +57,13 @@ def test_several_blocks_agree_with_one(spark, monkeypatch):
     assert got == plain(docs, 13)
 
 
+def test_long_texts_lie_in_blocks_of_bounded_size(spark):
+    docs = spark.range(16).selectExpr("id AS doc_id", "repeat(concat('word', id, ' '), 150000) AS text")
+    texts, n_blocks = dealt_into_blocks(docs)
+    sizes = [r.n for r in texts.groupBy("block").agg(F.sum(F.octet_length("text")).alias("n")).collect()]
+    assert n_blocks >= 7 and max(sizes) < sum(sizes) / 2
+
+
 def test_empty_table(spark):
     assert repeated_passages(spark.createDataFrame([], SCHEMA)).collect() == []
 
