@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,6 +65,13 @@ def test_tuned_model_picks_a_grid_candidate(spark, sf0001):
     _check_metric_laws(tuned)
 
 
+def test_tuning_fits_one_model_on_the_rows(prepared, monkeypatch):
+    fits = []
+    monkeypatch.setattr(LinearRegression, "_fit", lambda self, *rows, own=LinearRegression._fit: fits.append(self) or own(self, *rows))
+    row = modeling._tuned_row(prepared).first()
+    assert [(m.getRegParam(), m.getElasticNetParam()) for m in fits] == [(row["reg_param"], row["elastic_net_param"])]
+
+
 def test_forest_predictions_and_scores_stay_in_label_range(spark, sf0001, prepared):
     lo, hi = prepared.train.agg(F.min("label"), F.max("label")).first()
     held = modeling.held_out_price_predictions(spark, sf0001)
