@@ -73,11 +73,11 @@ def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, powe
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
-def pieces(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches into runs of rows holding about PIECE_BYTES of text each."""
+def pieces(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches into runs of rows holding about size bytes of text each."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-        group = np.cumsum(sizes, dtype=np.int64) // PIECE_BYTES
+        group = np.cumsum(sizes, dtype=np.int64) // size
         edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for start, end in zip(edges, edges[1:]):
             if end > start:

@@ -20,11 +20,13 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from estatelens.llm.text_arrays import code_points, code_range_hashes
+from estatelens.llm.text_arrays import code_points, code_range_hashes, pieces
 
 #: Distinct pieces whose ids a process remembers; beyond this it starts afresh.
-REMEMBERED_PIECES = 2_000_000
-SLOTS = 1 << 22
+REMEMBERED_PIECES = 500_000
+SLOTS = 1 << 20
+#: Text is encoded this many bytes at a time, as that takes about 70 times their memory.
+ENCODED_BYTES = 1 << 17
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 #: What the byte-level splitting pattern takes for white space.
@@ -141,13 +143,21 @@ class Encoder:
         for token in self.special:
             whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
         if not whole.any():
-            return self._encode_pieces(texts)
-        ids, offsets = self._encode_pieces(pc.if_else(pa.array(whole), "", texts))
+            return self._encode_runs(texts)
+        ids, offsets = self._encode_runs(pc.if_else(pa.array(whole), "", texts))
         parts = np.split(ids, offsets[1:-1])
         for row in np.flatnonzero(whole):
             parts[row] = np.array(self.tokenizer.encode(texts[row].as_py(), add_special_tokens=False).ids, np.int32)
         return np.concatenate(parts), np.append(0, np.cumsum([len(part) for part in parts]))
 
+    def _encode_runs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        runs = pieces(iter([pa.record_batch([texts], ["text"])]), size=ENCODED_BYTES)
+        ids, offsets = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        for own, ends in (self._encode_pieces(run.column("text")) for run in runs):
+            ids.append(own)
+            offsets.append(offsets[-1][-1] + ends[1:])
+        return np.concatenate(ids), np.concatenate(offsets)
+
     def _encode_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         joined, codes, offsets = code_points(texts)
         starts = piece_starts(codes, offsets)

@@ -2,14 +2,17 @@
 
 import hashlib
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from estatelens.llm.chat import conversation_digests, escaped, formatted_conversations, unescaped
 from estatelens.llm.packing import best_cuts, packed_documents
 from estatelens.llm.token_counts import COUNTS_SCHEMA, token_counts
+from estatelens.llm.tokens import Encoder
 from estatelens.session import run_dir
 
 SCHEMA = "doc_id bigint, text string, digest string, tokenizer string"
@@ -52,6 +55,18 @@ def test_counts_of_an_empty_table(spark, path):
     assert token_counts(documents(spark).limit(0), path, run_dir(spark, "counts-test")).collect() == []
 
 
+def test_many_texts_are_encoded_in_little_memory(path, library):
+    text, encoder = "Three bedrooms, two baths and a view of the lake. " * 20, Encoder(path)
+    encoder.encode(pa.array([text]))
+    tracemalloc.start()
+    ids, offsets = encoder.encode(pa.array([text, None] * 1000))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    own = library.encode(text, add_special_tokens=False).ids
+    assert ids.tolist() == own * 1000 and np.diff(offsets).tolist() == [len(own), 0] * 1000
+    assert peak < 25 * 1000 * len(text)
+
+
 def test_cuts_are_the_cheapest():
     random = np.random.default_rng(5)
     for _ in range(30):
