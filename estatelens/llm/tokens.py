@@ -25,7 +25,7 @@ from estatelens.llm.text_arrays import code_points, code_range_hashes, pieces
 #: Distinct pieces whose ids a process remembers; beyond this it starts afresh.
 REMEMBERED_PIECES = 500_000
 SLOTS = 1 << 20
-#: Text is encoded this many bytes at a time, as that takes about 70 times their memory.
+#: Text is encoded this many bytes at a time, as that takes about 50 times their memory.
 ENCODED_BYTES = 1 << 17
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
