@@ -119,16 +119,16 @@ def _searched(vectors: DataFrame, queries: DataFrame, same_label: bool, k: int)
     so they return few rows.
     """
     query = ["vec_id", "low", "high"]
-    own = written(_found(vectors, queries.withColumn("least", F.col("low")), same_label, k), "own-tree")
+    trees = (vectors.agg(F.max("tree")).first()[0] or 0) + 1
+    own = written(_found(vectors, queries.withColumn("least", F.col("low")), trees, same_label, k), "own-tree")
     full = own.groupBy(*query).agg(F.count("*").alias("n"), F.min("score").alias("kth")).where(F.col("n") == k).drop("n")
-    last = vectors.agg(F.max("tree")).first()[0] or 0
     others = (queries.join(full, query, "left").withColumn("least", F.coalesce(F.col("kth").cast("double"), "low")).drop("kth")
-              .withColumn("tree", F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(last)), F.col("tree")))))
+              .withColumn("tree", F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(trees - 1)), F.col("tree")))))
     rank = F.row_number().over(Window.partitionBy(*query).orderBy(F.col("score").desc(), "other"))
-    return own.union(_found(vectors, others, same_label, k)).withColumn("rank", rank).where(F.col("rank") <= k)
+    return own.union(_found(vectors, others, trees, same_label, k)).withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _found(vectors: DataFrame, queries: DataFrame, same_label: bool, k: int) -> DataFrame:
+def _found(vectors: DataFrame, queries: DataFrame, trees: int, same_label: bool, k: int) -> DataFrame:
     """The k best others of each query within the given tree that score from least to high."""
     both = (vectors.withColumns({c: F.lit(None).cast("double") for c in ("low", "high", "least")} | {"asks": F.lit(False)})
             .unionByName(queries.withColumn("asks", F.lit(True))))
@@ -157,8 +157,9 @@ def _found(vectors: DataFrame, queries: DataFrame, same_label: bool, k: int) ->
                     yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
                         zip(*rows), (pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.int64()))], ["vec_id", "low", "high", "other", "score"])
 
-    # A task reads the vectors of a tree, then the queries one by one.
-    return both.repartition("tree").sortWithinPartitions("tree", "asks").mapInArrow(search, FOUND)
+    # A task reads the vectors of a tree, then the queries one by one.  Every tree has its own task: hashed
+    # numbers would put several trees into some tasks, and small ones would be merged although searches are long.
+    return both.repartitionById(trees, "tree").sortWithinPartitions("tree", "asks").mapInArrow(search, FOUND)
 
 
 def hard_negatives(vectors: DataFrame, anchor: Column, positives: int = 5, negatives: int = 3, percent: tuple[int, int] = (50, 95), scale: int = 256) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from estatelens.llm.hard_negatives import hard_negatives
+from estatelens.llm.hard_negatives import _found, hard_negatives
 
 
 def plain(rows, positives=5, negatives=3):
@@ -42,3 +42,12 @@ def test_without_anchors_or_rows(spark):
     frame = spark.createDataFrame([(1, [1.0], 1), (2, [1.0], 2)], "vec_id bigint, embedding array<double>, label int")
     assert hard_negatives(frame, F.col("vec_id") == 5).collect() == []
     assert hard_negatives(frame.limit(0), F.col("vec_id") == 1).collect() == []
+
+
+def test_every_tree_is_searched_by_its_own_task(spark):
+    trees = 12
+    rows = [(i, i % 2, 1, [float(i)], i % trees) for i in range(10 * trees)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, label bigint, size int, vector array<double>, tree int")
+    queries = vectors.where(f"vec_id < {trees}").withColumns({c: F.lit(x) for c, x in (("low", -math.inf), ("high", math.inf), ("least", -math.inf))})
+    found = _found(vectors, queries, trees, True, 3).select(F.spark_partition_id(), F.col("other") % trees).distinct().collect()
+    assert len(found) == trees and len({task for task, _ in found}) == trees
