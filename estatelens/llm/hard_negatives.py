hard_negatives: send queries down a search tree in blocks

Symptom: Search tasks took seconds for a few thousand vectors, and CPU time grew much faster than the input.
Evidence: In 64 dimensions a query opens nearly every leaf, and each opening was a separate step in Python. The slowest stage spent 34 s in its tasks, the longest of them 4 s (51,282 vectors, 6 cores).
Fix: Up to 256 queries go down a tree together, so that each node is compared with all of them at once. Each query still skips the nodes that cannot hold anything better than what it has.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 330 -> 227 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 11012 -> 1892 s, shuffle 1.98 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 748 -> 8 s, peak JVM execution memory of a task 940 -> 172 MB; with hot keys, at 0.6 GB of input CPU 251 -> 202 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.14 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -4,13 +4,12 @@ Vectors are packed by sort-tile-recursive order: sorted along one coordinate, cu
 sorted along the next one, down to leaves of LEAF vectors.  Spark makes the first cuts, so every task
 holds a tree of bounded size, and each task packs the rest of its own tree.  The bounding box of a node
 gives an interval for every coordinate's share of an inner product, and so bounds on the score of anything
-inside.  A search opens nodes by their highest possible score and skips those outside its score window or
-below the worst of the scores it keeps.
+inside.  Queries go down a tree in blocks, so that a node is compared with many of them at once.  A query
+skips nodes outside its score window or below the worst of the scores it keeps.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Iterator
 
@@ -23,6 +22,8 @@ from estatelens.llm.tables import written
 
 #: Vectors of a leaf, and nodes under an inner node.
 LEAF, FANOUT = 128, 16
+#: Queries that go down a tree together, and the most components that they may have.
+BLOCK, BLOCK_COMPONENTS = 256, 1 << 18
 #: Components of the vectors in one task's tree (8 bytes each), and the fewest vectors worth a tree of their own.
 TREE_COMPONENTS, LEAST_ROWS = 1 << 22, 4096
 
@@ -59,29 +60,58 @@ class _Tree:
         starts = np.arange(0, len(low), size)
         return np.minimum.reduceat(low, starts), np.maximum.reduceat(high, starts)
 
-    def best(self, own: int, vector: np.ndarray, label: int, same_label: bool, low: float, high: float, k: int) -> list[tuple[float, int]]:
-        """(negated score, id) of the k best others with a score from low to high, ties by id."""
-        up, down = np.maximum(vector, 0), np.minimum(vector, 0)
-        found: list[tuple[float, int]] = []
-        queue = [(-math.inf, len(self.levels) - 1, 0)]
-        while queue:
-            bound, level, node = heapq.heappop(queue)
-            if len(found) == k and bound > found[-1][0]:
-                break
-            least = max(low, -found[-1][0]) if len(found) == k else low
-            if level == 0:
-                rows = slice(node * LEAF, (node + 1) * LEAF)
-                scores = self.vectors[rows] @ vector
-                fits = np.flatnonzero((scores >= least) & (scores <= high) & ((self.labels[rows] == label) == same_label) & (self.ids[rows] != own))
-                if len(fits):
-                    found = heapq.nsmallest(k, found + list(zip((-scores[fits]).tolist(), self.ids[rows][fits].tolist())))
-                continue
-            children = slice(node * FANOUT, (node + 1) * FANOUT)
-            lows, highs = (corner[children] for corner in self.levels[level - 1])
-            most, fewest = highs @ up + lows @ down, lows @ up + highs @ down
-            for child in np.flatnonzero((most >= least) & (fewest <= high)).tolist():
-                heapq.heappush(queue, (-float(most[child]), level - 1, node * FANOUT + child))
-        return found
+    def _leaves_for(self, vectors: np.ndarray, least: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Leaves that some query needs, and the highest possible score of each query in them (-inf: not needed)."""
+        up, down = np.maximum(vectors, 0), np.minimum(vectors, 0)
+        nodes = np.zeros(1, np.int64)
+        for level in reversed(range(len(self.levels))):
+            lows, highs = (corner[nodes] for corner in self.levels[level])
+            most, fewest = up @ highs.T + down @ lows.T, up @ lows.T + down @ highs.T
+            most[(most < least[:, None]) | (fewest > high[:, None])] = -math.inf
+            needed = np.isfinite(most).any(axis=0)
+            nodes, most = nodes[needed], most[:, needed]
+            if level:
+                nodes = (nodes[:, None] * FANOUT + np.arange(FANOUT)).ravel()
+                nodes = nodes[nodes < len(self.levels[level - 1][0])]
+        return nodes, most
+
+    def best(self, own: np.ndarray, vectors: np.ndarray, labels: np.ndarray, same_label: bool, least: np.ndarray, high: np.ndarray,
+             k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query number, score and id of the k best others of each query that score from least to high, ties by id."""
+        leaves, most = self._leaves_for(vectors, least, high)
+        query, score, other = np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
+        # The score and id that another vector has to beat.
+        worst, last = least.copy(), np.full(len(own), np.iinfo(np.int64).max)
+
+        def visit(place: int, among: np.ndarray) -> None:
+            nonlocal query, score, other
+            asking = among[np.isfinite(most[among, place]) & (most[among, place] >= worst[among])]
+            if not len(asking):
+                return
+            most[asking, place] = -math.inf
+            rows = slice(leaves[place] * LEAF, (leaves[place] + 1) * LEAF)
+            ids, scores = self.ids[rows], vectors[asking] @ self.vectors[rows].T
+            of = asking[:, None]
+            better = (scores > worst[of]) | ((scores == worst[of]) & (ids <= last[of]))
+            asks, row = np.nonzero(better & (scores <= high[of]) & ((self.labels[rows] == labels[of]) == same_label) & (ids != own[of]))
+            if not len(asks):
+                return
+            query, score, other = np.append(query, asking[asks]), np.append(score, scores[asks, row]), np.append(other, ids[row])
+            order = np.lexsort((other, -score, query))
+            query, score, other = query[order], score[order], other[order]
+            rank = np.arange(len(query)) - np.searchsorted(query, query)
+            kept, kth = rank < k, rank == k - 1
+            worst[query[kth]], last[query[kth]] = score[kth], other[kth]
+            query, score, other = query[kept], score[kept], other[kept]
+
+        if len(leaves):
+            # A query's most promising leaf comes first: where boxes are tight, its scores rule out most other leaves.
+            first = most.argmax(axis=1)
+            for place in np.unique(first).tolist():
+                visit(place, np.flatnonzero(first == place))
+            for place in np.argsort(-most.max(axis=0), kind="stable").tolist():
+                visit(place, np.arange(len(own)))
+        return query, score, other
 
 
 def _matrix(column: pa.Array, size: int) -> np.ndarray:
@@ -147,17 +177,18 @@ def _found(vectors: DataFrame, queries: DataFrame, trees: int, same_label: bool,
                     continue
                 if held:
                     held, trees = [], _forest(held)
-                rows = []
-                asked = [part.column(c).to_pylist() for c in ("vec_id", "label", "size", "low", "high", "least")]
-                for own, label, size, low, high, least, vector in zip(*asked, part.column("vector")):
-                    if size in trees:
-                        best = trees[size].best(own, vector.values.to_numpy(), label, same_label, least, high, k)
-                        rows += [(own, low, high, other, int(-score)) for score, other in best]
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
-                        zip(*rows), (pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.int64()))], ["vec_id", "low", "high", "other", "score"])
-
-    # A task reads the vectors of a tree, then the queries one by one.  Every tree has its own task: hashed
+                sizes = part.column("size").to_numpy()
+                for size in trees.keys() & set(sizes.tolist()):
+                    asked = part.filter(pa.array(sizes == size))
+                    step = max(1, min(BLOCK, BLOCK_COMPONENTS // size))
+                    for first in range(0, asked.num_rows, step):
+                        block = asked.slice(first, step)
+                        own, label, low, high, least = (block.column(c).to_numpy() for c in ("vec_id", "label", "low", "high", "least"))
+                        query, score, other = trees[size].best(own, _matrix(block.column("vector"), size), label, same_label, least, high, k)
+                        yield pa.RecordBatch.from_arrays([*map(pa.array, (own[query], low[query], high[query], other)), pa.array(score).cast("int64")],
+                                                         ["vec_id", "low", "high", "other", "score"])
+
+    # A task reads the vectors of a tree, then the queries block by block.  Every tree has its own task: hashed
     # numbers would put several trees into some tasks, and small ones would be merged although searches are long.
     return both.repartitionById(trees, "tree").sortWithinPartitions("tree", "asks").mapInArrow(search, FOUND)
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from estatelens.llm.hard_negatives import _found, hard_negatives
+from estatelens.llm.hard_negatives import _found, _Tree, hard_negatives
 
 
 def plain(rows, positives=5, negatives=3):
@@ -51,3 +51,21 @@ def test_every_tree_is_searched_by_its_own_task(spark):
     queries = vectors.where(f"vec_id < {trees}").withColumns({c: F.lit(x) for c, x in (("low", -math.inf), ("high", math.inf), ("least", -math.inf))})
     found = _found(vectors, queries, trees, True, 3).select(F.spark_partition_id(), F.col("other") % trees).distinct().collect()
     assert len(found) == trees and len({task for task, _ in found}) == trees
+
+
+@pytest.mark.parametrize("same_label", [True, False])
+def test_queries_that_go_down_a_tree_together_find_what_each_finds_alone(monkeypatch, same_label):
+    monkeypatch.setattr("estatelens.llm.hard_negatives.LEAF", 4)
+    monkeypatch.setattr("estatelens.llm.hard_negatives.FANOUT", 3)
+    rng = np.random.default_rng(5)
+    # Every third vector is the same one, and some ids come twice.
+    vectors = np.where(np.arange(200)[:, None] % 3 == 0, 4.0, rng.integers(-9, 9, (200, 3)))
+    ids, labels = rng.permutation(200) // 2 * 2 % 150, rng.integers(3, size=200)
+    least, high = rng.choice([-math.inf, 0, 20, 48], 200), rng.choice([math.inf, 48, 60, -30], 200)
+    query, score, other = _Tree(ids, labels, vectors).best(ids, vectors, labels, same_label, least, high, 4)
+    expected = []
+    for q in range(200):
+        fits = [(-s, i) for s, i, label in zip((vectors @ vectors[q]).tolist(), ids.tolist(), labels)
+                if i != ids[q] and (label == labels[q]) == same_label and least[q] <= s <= high[q]]
+        expected += [(q, -s, i) for s, i in sorted(fits)[:4]]
+    assert list(zip(query.tolist(), score.tolist(), other.tolist())) == expected
